@@ -220,3 +220,25 @@ def audit_changes(before: DataFrame, after: DataFrame, key: str, columns: Sequen
     numbered = consecutive_ids(logged, ["key_value", "column_name", "audit_type"], "audit_id")
     return numbered.select("audit_id", "audit_type", "table_name", "column_name", "key_value",
                            "old_value", "new_value", "audit_date", "username")
+
+
+def fill_omitted(batch: DataFrame, columns: Sequence[str],
+                 defaults: Mapping[str, Column]) -> DataFrame:
+    """Give an insert batch every table column: omitted ones take their default
+    (or NULL when none is declared); explicit NULLs in the batch stay NULL."""
+    present = set(batch.columns)
+    out = []
+    for c in columns:
+        if c in present:
+            out.append(F.col(c))
+        elif c in defaults:
+            out.append(defaults[c].alias(c))
+        else:
+            out.append(F.lit(None).alias(c))
+    extra = [F.col(c) for c in batch.columns if c not in columns]
+    return batch.select(*extra, *out)
+
+
+def add_computed(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Store computed columns; NULL inputs give NULL."""
+    return df.withColumns(dict(exprs))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.values import as_text
 from farebox.operators import changes as ops
 from farebox.operators.change_feed import latest_images, merge_changes
+from farebox.operators.identity import consecutive_ids
 from farebox.operators.dedup import unique_changes, unique_tickets
 from farebox.plans import model
 from farebox.sources.schemas import TICKET_COLUMNS, TICKET_VALUE_COLUMNS
@@ -192,3 +193,27 @@ def audit_ticket_changes(source, base_dir=None, *, as_of=AUDIT_AS_OF, user=AUDIT
 def audit_ticket_changes_literal(source, base_dir=None, **kwargs) -> DataFrame:
     """The audit as the original triggers logged it: touched rows log I and D rows too."""
     return audit_ticket_changes(source, base_dir, mode="literal", **kwargs)
+
+
+def ticket_inserts_with_defaults(batch: DataFrame, as_of="2018-02-01") -> DataFrame:
+    """Complete an insert batch of tickets: omitted columns take their declared
+    default ("today" is ``as_of``); explicit NULLs stay NULL."""
+    from farebox.sources.schemas import SCHEMAS
+
+    columns = [f.name for f in SCHEMAS["tickets"].fields]
+    return ops.fill_omitted(batch, columns, model.today_defaults("tickets", _date(as_of)))
+
+
+def assign_identity(source, base_dir=None) -> DataFrame:
+    """New ticket ids for the feed's inserts, continuing after the current maximum.
+
+    Inserts are numbered by (changed_at, change_id); the current maximum is
+    a scalar subquery, so the plan stays lazy and the numbering distributed.
+    """
+    t = as_tables(source, base_dir)
+    inserts = unique_changes(t.ticket_changes, F.col("op") == "I").select(
+        "change_id", "changed_at")
+    current_max = t.tickets.select(F.coalesce(F.max("ticket_id"), F.lit(0))).scalar()
+    numbered = consecutive_ids(inserts, ["changed_at", "change_id"], "new_ticket_id",
+                               start_after=current_max)
+    return numbered.select("change_id", "new_ticket_id")

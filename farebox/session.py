@@ -34,18 +34,19 @@ def build_session(master: str | None = None, app_name: str = "farebox",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster names it.
 
-    Jobs that cut lineage (iterative graph work) or keep streaming progress
-    write below this folder.  It must be set by the cluster or the caller.
+    Without that setting, a ``_checkpoints`` folder under the job output
+    root is used.  The folder is also given to the SparkContext when it has
+    none, so ``DataFrame.checkpoint`` writes there.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+        value = sc.getCheckpointDir() or join_path(output_root(spark), "_checkpoints")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value
 
 

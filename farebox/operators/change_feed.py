@@ -127,3 +127,29 @@ def replay_changes(base: DataFrame, changes: DataFrame, key: str, columns: Seque
         ev = ev.withColumn(f"_before_{c}", F.when(F.col("_present_before"), before))
         ev = ev.withColumn(f"_after_{c}", F.when(F.col("_present_after"), after))
     return ev
+
+
+def change_audit_rows(base: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
+                      protected: Sequence[str], text) -> DataFrame:
+    """Per change that alters the row: one row per column with its value before and after.
+
+    audit_type is I when the row was absent before, D when the change removed
+    it, U otherwise.  Changes that alter nothing (ignored, or identical
+    values) log nothing.  ``text(df, col)`` renders values as strings.
+    """
+    ev = replay_changes(base, changes, key, columns, protected)
+    before, after = F.col("_present_before"), F.col("_present_after")
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | ~F.col(f"_before_{c}").eqNullSafe(F.col(f"_after_{c}"))
+    alters = (before != after) | (before & after & differs)
+    kind = F.when(~before & after, "I").when(before & ~after, "D").otherwise("U")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               text(ev, f"_before_{c}").alias("old_value"),
+                               text(ev, f"_after_{c}").alias("new_value")) for c in columns])
+    return (ev.where(alters)
+            .select("change_id", kind.alias("audit_type"),
+                    F.col(key).cast("string").alias("key_value"), "username",
+                    F.col("changed_at").alias("audit_date"), F.inline(pairs))
+            .select("change_id", "audit_type", "column_name", "key_value", "old_value",
+                    "new_value", "username", "audit_date"))

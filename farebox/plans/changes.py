@@ -217,3 +217,12 @@ def assign_identity(source, base_dir=None) -> DataFrame:
     numbered = consecutive_ids(inserts, ["changed_at", "change_id"], "new_ticket_id",
                                start_after=current_max)
     return numbered.select("change_id", "new_ticket_id")
+
+
+def ticket_change_audit(source, base_dir=None) -> DataFrame:
+    """Per change of the feed that alters a ticket: its column values before and after."""
+    from farebox.operators.change_feed import change_audit_rows
+
+    t = as_tables(source, base_dir)
+    return change_audit_rows(unique_tickets(t.tickets), unique_changes(t.ticket_changes),
+                             "ticket_id", TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS, as_text)

@@ -58,3 +58,51 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 def job_root(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else output_root(spark)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> str:
+    """Write one micro-batch's rows; a retried batch writes a new attempt folder.
+
+    Rows carry ``_batch``.  Readers take one completed attempt per batch, so a
+    batch replayed after a failure is neither lost nor counted twice.
+    """
+    path = join_path(root, name, f"batch={batch_id:012d}", f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def completed_batch_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """One completed attempt folder per batch, in batch order."""
+    jvm, table, fs = _fs(spark, join_path(root, name))
+    if not fs.exists(table):
+        return []
+    chosen = []
+    for batch in sorted(fs.listStatus(table), key=lambda s: s.getPath().getName()):
+        if not batch.isDirectory() or not batch.getPath().getName().startswith("batch="):
+            continue
+        attempts = sorted((a.getPath() for a in fs.listStatus(batch.getPath())
+                           if a.isDirectory()), key=lambda p: p.getName())
+        for a in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")):
+                chosen.append(a.toString())
+                break
+    return chosen
+
+
+def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """All completed batches of a batch-written table (empty with ``schema`` if none)."""
+    paths = completed_batch_paths(spark, root, name)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -146,15 +146,14 @@ def start_price_change_alerts(changes: DataFrame, tickets: DataFrame, places: St
     """One alert per insert or update that tries to change a stored ticket's price.
 
     A stream-static join against the stored prices; repeated deliveries are
-    dropped within the watermark, and the file sink's commit log makes the
-    output exactly-once across restarts.
+    dropped by the deduplication state, and the file sink's commit log makes
+    the output exactly-once across restarts.
     """
-    spark = changes.sparkSession
     prices = unique_tickets(tickets, "final_price").withColumnRenamed("final_price", "old_price")
+    # No watermark: a change is alerted however late it arrives; the seen
+    # change ids are kept in the checkpoint's state store.
     alerts = (changes.where(F.col("op").isin("U", "I"))
-              .withColumn("_t", event_time(spark, "changed_at"))
-              .withWatermark("_t", LATE_ROWS)
-              .dropDuplicates(["change_id", "_t"])
+              .dropDuplicates(["change_id"])
               .join(prices, "ticket_id")
               .where(~F.col("final_price").eqNullSafe(F.col("old_price")))
               .select("change_id", "ticket_id", "old_price",

@@ -217,7 +217,8 @@ def audit_changes(before: DataFrame, after: DataFrame, key: str, columns: Sequen
         "audit_type", F.lit(table).alias("table_name"), "column_name",
         F.col(key).cast("string").alias("key_value"), "old_value", "new_value",
         as_of.cast("timestamp_ntz").alias("audit_date"), user.alias("username"))
-    numbered = consecutive_ids(logged, ["key_value", "column_name", "audit_type"], "audit_id")
+    numbered = consecutive_ids(logged, ["key_value", "column_name", "audit_type"], "audit_id",
+                               follow_order=False)
     return numbered.select("audit_id", "audit_type", "table_name", "column_name", "key_value",
                            "old_value", "new_value", "audit_date", "username")
 

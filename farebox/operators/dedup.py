@@ -1,11 +1,13 @@
 """Removing repeated deliveries of the same record.
 
-Repeated rows share a key and are exact copies, so any one may be kept.  The
-deduplication shuffles on the record key, which spreads evenly even when a
-customer, trip or route is hot; grouping by such a hot attribute afterwards
-uses partial (map-side) aggregation, so no task receives a whole hot group.
-Filters must be applied before deduplicating: Catalyst cannot push a filter on
-a non-key column below the deduplication.
+Repeated rows share a key and are exact copies, so removing copies is a
+``distinct`` over the projected columns: a hash aggregation keyed by the whole
+row, whose shuffle spreads evenly even when a customer, trip or route is hot
+(grouping by such a hot attribute afterwards uses partial, map-side
+aggregation, so no task receives a whole hot group).  Keeping other columns
+with ``first()`` instead would force a sort-based aggregation whenever a
+string column is kept.  Filters and semi-joins are applied before removing
+copies, so only qualifying rows are shuffled.
 """
 
 from __future__ import annotations
@@ -23,14 +25,22 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str],
         names = [c for c in columns if isinstance(c, str)]
         extra = [c for c in columns if not isinstance(c, str)]
         df = df.select(*[k for k in keys if k not in names], *names, *extra)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def unique_tickets(tickets: DataFrame, *columns: str | Column,
-                   where: Column | None = None) -> DataFrame:
-    """Tickets with copies of a ticket_id removed, restricted to ``columns``."""
+                   where: Column | None = None, on_trips: DataFrame | None = None) -> DataFrame:
+    """Tickets with copies of a ticket_id removed, restricted to ``columns``.
+
+    ``on_trips`` (a frame with ``trip_id``) keeps only tickets of those trips,
+    as a semi-join before the copies are removed: a broadcast when the trips
+    are few, else a shuffle on trip_id that the deduplication and any per-trip
+    aggregation reuse.
+    """
     if where is not None:
         tickets = tickets.where(where)
+    if on_trips is not None:
+        tickets = tickets.join(on_trips.select("trip_id"), "trip_id", "left_semi")
     return distinct_by_key(tickets, "ticket_id", list(columns) if columns else None)
 
 
@@ -38,4 +48,4 @@ def unique_changes(changes: DataFrame, where: Column | None = None) -> DataFrame
     """Change-feed rows with repeated deliveries of a change_id removed."""
     if where is not None:
         changes = changes.where(where)
-    return changes.dropDuplicates(["change_id"])
+    return changes.distinct()

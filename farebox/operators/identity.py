@@ -20,10 +20,17 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the lo
 
 
 def consecutive_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
-                    start_after: int | Column = 0, partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = start_after + 1, 2, ... following ``order`` (which must be a total order)."""
+                    start_after: int | Column = 0, partitions: int | None = None,
+                    follow_order: bool = True) -> DataFrame:
+    """Add ``id_col`` = start_after + 1, 2, ... following ``order`` (which must be a total order).
+
+    With ``follow_order=False`` the ids are still repeatable but need not
+    follow ``order`` across partitions; rows are then hash-partitioned, which
+    saves the sampling pass a range partitioning needs.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    spread = df.repartitionByRange(n, *order) if follow_order else df.repartition(n, *order)
+    ranged = (spread.sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)))

@@ -176,13 +176,21 @@ AUDIT_AS_OF = dt.datetime(2018, 2, 1)
 def audit_ticket_changes(source, base_dir=None, *, as_of=AUDIT_AS_OF, user=AUDIT_USER,
                          mode: str = "net", out_dir: str | None = None,
                          write: bool = True) -> DataFrame:
-    """Column-level audit of the ticket table before and after the change feed."""
+    """Column-level audit of the ticket table before and after the change feed.
+
+    Only tickets the feed names can differ, so both states are restricted to
+    those tickets before they are compared: the work follows the feed's size,
+    not the ticket table's.
+    """
     t = as_tables(source, base_dir)
-    before = unique_tickets(t.tickets)
-    after = merged_tickets(t)
-    touched = unique_changes(t.ticket_changes).select("ticket_id") if mode == "literal" else None
+    changes = unique_changes(t.ticket_changes)
+    touched = changes.select("ticket_id").distinct()
+    before = unique_tickets(t.tickets.join(touched, "ticket_id", "left_semi"))
+    after = merge_changes(before, changes, "ticket_id", TICKET_VALUE_COLUMNS,
+                          PROTECTED_TICKET_COLUMNS)
     log = ops.audit_changes(before, after, "ticket_id", TICKET_VALUE_COLUMNS, "tickets",
-                            F.lit(as_of), F.lit(user), as_text, mode=mode, touched=touched)
+                            F.lit(as_of), F.lit(user), as_text, mode=mode,
+                            touched=touched if mode == "literal" else None)
     if write:
         name = "tb_audit" if mode == "net" else "tb_audit_literal"
         path = publish(log, job_root(t.spark, out_dir), name)

@@ -46,14 +46,17 @@ def route_days(t: Tables, names: tuple[str, ...] | None = None,
 
 
 def tickets_per_trip(t: Tables, where: Column | None = None,
-                     by: tuple[str, ...] = (), revenue: bool = False) -> DataFrame:
+                     by: tuple[str, ...] = (), revenue: bool = False,
+                     on_trips: DataFrame | None = None) -> DataFrame:
     """Distinct tickets per trip (and optional ticket attributes), optionally with revenue.
 
-    Copies are removed first on the evenly spread ticket key; the count per
-    trip is then a partial aggregation, so joins to trips see one row per trip.
+    Tickets are filtered (and semi-joined to ``on_trips``) first, copies are
+    removed, and the count per trip is a partial aggregation, so joins to
+    trips see one row per trip.
     """
     cols = ["trip_id", *by] + (["final_price"] if revenue else [])
     aggs = [F.count("*").alias("n")]
     if revenue:
         aggs.append(F.sum("final_price").alias("revenue"))
-    return unique_tickets(t.tickets, *cols, where=where).groupBy("trip_id", *by).agg(*aggs)
+    return (unique_tickets(t.tickets, *cols, where=where, on_trips=on_trips)
+            .groupBy("trip_id", *by).agg(*aggs))

@@ -33,7 +33,7 @@ def trips_in_occupancy_band(source, base_dir=None, *, years=(2016, 2017),
     trips = t.trips.where(in_months("date", years)).select("trip_id", "bus_id")
     q = F.col("quantity")
     cap = F.col("capacity")
-    return (tickets_per_trip(t).withColumnRenamed("n", "quantity")
+    return (tickets_per_trip(t, on_trips=trips).withColumnRenamed("n", "quantity")
             .join(trips, "trip_id")
             .join(t.buses.select("bus_id", "capacity"), "bus_id")
             .where((q >= cap * dec(lo)) & (q <= cap * dec(hi)))
@@ -47,7 +47,7 @@ def top_trips_by_revenue(source, base_dir=None, *, year=2016, months=(1, 2, 3),
     t = as_tables(source, base_dir)
     trips = (t.trips.where(in_months("date", year, months) & ~is_calendar_weekend("date"))
              .select("trip_id"))
-    per_trip = tickets_per_trip(t, revenue=True).join(trips, "trip_id")
+    per_trip = tickets_per_trip(t, revenue=True, on_trips=trips).join(trips, "trip_id")
     return top_k(per_trip.select(F.col("revenue").alias("max_revenue"), "trip_id"), k,
                  [F.desc_nulls_last("max_revenue"), F.asc("trip_id")])
 
@@ -100,7 +100,8 @@ def monthly_registered_ratio(source, base_dir=None, *, year=2017, after=39600) -
              .select("trip_id", "date", "route_id")
              .join(route_days(t, names=WEEKEND_NAMES).select("route_id"), "route_id"))
     per_trip = (unique_tickets(t.tickets, "trip_id",
-                               F.col("customer_id").isNotNull().alias("registered"))
+                               F.col("customer_id").isNotNull().alias("registered"),
+                               on_trips=trips)
                 .groupBy("trip_id").agg(count_if(F.col("registered")).alias("reg"),
                                         count_if(~F.col("registered")).alias("guest")))
     per_month = (per_trip.join(trips, "trip_id")
@@ -121,7 +122,7 @@ def busiest_route_per_weekday(source, base_dir=None, *, year=2016, months=(6, 7,
                            & F.col("start_time_actual").between(start, end))
              .select("trip_id", "route_id")
              .join(route_days(t, names=WEEKDAY_NAMES), "route_id"))
-    per_route = (tickets_per_trip(t).join(trips, "trip_id")
+    per_route = (tickets_per_trip(t, on_trips=trips).join(trips, "trip_id")
                  .groupBy("route_id", "weekday_name").agg(F.sum("n").alias("tickets_sold")))
     best = top_k_per_group(per_route, ["weekday_name"],
                            [F.desc("tickets_sold"), F.asc("route_id")])
@@ -137,9 +138,9 @@ def best_departure_per_weekday(source, base_dir=None, *, origin=1,
               .select("route_id", "weekday_id", "scheduled_start_time")
               .join(t.weekdays.select("weekday_id", F.col("name").alias("weekday_name")),
                     "weekday_id"))
-    per_slot = (tickets_per_trip(t, revenue=True)
-                .join(t.trips.select("trip_id", "route_id"), "trip_id")
-                .join(routes, "route_id")
+    trips = t.trips.select("trip_id", "route_id").join(routes, "route_id")
+    per_slot = (tickets_per_trip(t, revenue=True, on_trips=trips)
+                .join(trips, "trip_id")
                 .groupBy("weekday_id", "weekday_name", "scheduled_start_time")
                 .agg(F.sum("revenue").alias("Generated_Revenue")))
     best = top_k_per_group(per_slot, ["weekday_id"],
@@ -157,7 +158,7 @@ def underfilled_trips(source, base_dir=None, *, years=(2016, 2017),
              .join(t.buses.select("bus_id", "capacity"), "bus_id"))
     sold = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     minimum = F.ceil(F.col("capacity") * dec(share)).cast("int")
-    return (trips.join(tickets_per_trip(t), "trip_id", "left")
+    return (trips.join(tickets_per_trip(t, on_trips=trips), "trip_id", "left")
             .select("trip_id", "date", "bus_id", sold.alias("tickets_sold"), "capacity",
                     minimum.alias("minimum_required_passengers"))
             .where(F.col("tickets_sold") < F.col("minimum_required_passengers")))
@@ -169,7 +170,7 @@ def weekend_load_by_week(source, base_dir=None, *, year=2016, lo=0.10, hi=0.30)
     trips = (t.trips.where(in_months("date", year) & is_calendar_weekend("date"))
              .select("trip_id", "date", "bus_id")
              .join(t.buses.select("bus_id", "capacity"), "bus_id"))
-    per_week = (tickets_per_trip(t).join(trips, "trip_id")
+    per_week = (tickets_per_trip(t, on_trips=trips).join(trips, "trip_id")
                 .groupBy(week_of_year_sunday("date").alias("week_number"))
                 .agg(F.sum("n").alias("tickets"), F.sum("capacity").alias("seats")))
     load = ratio("tickets", "seats")
@@ -253,12 +254,13 @@ def registered_majority_trips(source, base_dir=None, *, year=2017,
                               months=(7, 8, 9, 10, 11, 12)) -> DataFrame:
     """Trips carrying more registered than guest tickets."""
     t = as_tables(source, base_dir)
+    trips = t.trips.where(in_months("date", year, months)).select("trip_id")
     per_trip = (unique_tickets(t.tickets, "trip_id",
-                               F.col("customer_id").isNotNull().alias("registered"))
+                               F.col("customer_id").isNotNull().alias("registered"),
+                               on_trips=trips)
                 .groupBy("trip_id")
                 .agg(count_if(F.col("registered")).alias("registered_count"),
                      count_if(~F.col("registered")).alias("non_registered_count")))
-    trips = t.trips.where(in_months("date", year, months)).select("trip_id")
     return (per_trip.join(trips, "trip_id")
             .where(F.col("registered_count") > F.col("non_registered_count"))
             .select("trip_id", "registered_count", "non_registered_count"))
@@ -287,7 +289,7 @@ def peak_guest_hour_per_weekday(source, base_dir=None, *, year=2017, after=39600
     trips = (t.trips.where(in_months("date", year) & (F.col("start_time_actual") > after))
              .select("trip_id", "route_id", hour_of("start_time_actual").alias("DepartureHour"))
              .join(route_days(t, names=WEEKEND_NAMES, exclude=True), "route_id"))
-    per_hour = (tickets_per_trip(t, where=F.col("customer_id").isNull())
+    per_hour = (tickets_per_trip(t, where=F.col("customer_id").isNull(), on_trips=trips)
                 .join(trips, "trip_id")
                 .groupBy(F.col("weekday_name").alias("WeekdayName"), "DepartureHour")
                 .agg(F.sum("n").alias("TicketsSold")))
@@ -333,12 +335,12 @@ def top_customers(source, base_dir=None, *, year=2016, months=(1, 2, 3, 4), afte
                   k=3) -> DataFrame:
     """The k customers who boarded most tickets on trips leaving after ``after``."""
     t = as_tables(source, base_dir)
+    trips = t.trips.where(F.col("start_time_actual") > after).select("trip_id")
     per_trip = (unique_tickets(t.tickets, "trip_id", "customer_id", "final_price",
                                where=F.col("customer_id").isNotNull()
-                               & in_months("boarding_date", year, months))
+                               & in_months("boarding_date", year, months), on_trips=trips)
                 .groupBy("trip_id", "customer_id")
                 .agg(F.count("*").alias("n"), F.sum("final_price").alias("revenue")))
-    trips = t.trips.where(F.col("start_time_actual") > after).select("trip_id")
     per_customer = (per_trip.join(trips, "trip_id").groupBy("customer_id")
                     .agg(F.sum("n").alias("tickets_bought"),
                          F.sum("revenue").alias("total_revenue"))
@@ -367,9 +369,10 @@ def fewest_missed_routes(source, base_dir=None, *, year=2017, months=(1, 2, 3, 4
                          k=3) -> DataFrame:
     """The k routes with fewest missed registered tickets; routes with none are not listed."""
     t = as_tables(source, base_dir)
-    per_trip = tickets_per_trip(t, where=F.col("customer_id").isNotNull() & missed())
     trips = (t.trips.where(in_months("date", year, months)).select("trip_id", "route_id")
              .join(t.routes.select("route_id"), "route_id"))
+    per_trip = tickets_per_trip(t, where=F.col("customer_id").isNotNull() & missed(),
+                                on_trips=trips)
     per_route = (per_trip.join(trips, "trip_id").groupBy("route_id")
                  .agg(F.sum("n").alias("missed_trips")))
     return top_k(per_route, k, [F.asc("missed_trips"), F.asc("route_id")])

@@ -51,10 +51,10 @@ def top_routes_by_weekday(source, base_dir=None, *, year=2016, k=5) -> DataFrame
 
 def _travel_per_customer(t, year) -> DataFrame:
     """Distinct tickets per customer on trips dated in ``year``."""
+    trips = t.trips.where(in_months("date", year)).select("trip_id")
     per_trip = (unique_tickets(t.tickets, "trip_id", "customer_id",
-                               where=F.col("customer_id").isNotNull())
+                               where=F.col("customer_id").isNotNull(), on_trips=trips)
                 .groupBy("trip_id", "customer_id").agg(F.count("*").alias("n")))
-    trips = t.trips.where(in_months("date", year)).select("trip_id")
     return (per_trip.join(trips, "trip_id").groupBy("customer_id")
             .agg(F.sum("n").alias("n")))
 

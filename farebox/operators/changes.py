@@ -243,3 +243,53 @@ def fill_omitted(batch: DataFrame, columns: Sequence[str],
 def add_computed(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Store computed columns; NULL inputs give NULL."""
     return df.withColumns(dict(exprs))
+
+
+@dataclass
+class DeleteResult:
+    """Next state of every table, the keys deleted per table, and any blocking rows."""
+
+    next_tables: dict[str, DataFrame]
+    deleted: dict[str, DataFrame]
+    blocking: DataFrame
+
+
+def delete_with_references(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
+                           roots: Mapping[str, DataFrame], edges: Sequence[Edge]) -> DeleteResult:
+    """Delete root rows following every reference's delete action.
+
+    Cascading references delete children (parent-first order); set-null
+    references keep children and clear the reference; restricting references
+    refuse the whole delete when a child that survives the cascades still
+    names a deleted parent.  ``blocking`` lists such children as
+    (child_table, child_key, parent_table, parent_key); when it has rows,
+    ``next_tables`` equals ``tables``.
+    """
+    deleted = delete_cascade(tables, keys, roots, edges)
+    blocking_parts = []
+    for e in edges:
+        if e.action != "restrict" or e.parent not in deleted:
+            continue
+        gone = deleted[e.parent].select(F.col(keys[e.parent]).alias(e.fk))
+        child = tables[e.child]
+        if e.child in deleted:
+            child = remove_keys(child, keys[e.child], deleted[e.child])
+        blocking_parts.append(
+            child.join(gone, e.fk).select(F.lit(e.child).alias("child_table"),
+                                          F.col(keys[e.child]).cast("string").alias("child_key"),
+                                          F.lit(e.parent).alias("parent_table"),
+                                          F.col(e.fk).cast("string").alias("parent_key")))
+    spark = next(iter(tables.values())).sparkSession
+    blocking = spark.createDataFrame(
+        [], "child_table string, child_key string, parent_table string, parent_key string")
+    for part in blocking_parts:
+        blocking = blocking.unionByName(part)
+    proposed = {}
+    for name, df in tables.items():
+        out = remove_keys(df, keys[name], deleted[name]) if name in deleted else df
+        for e in edges:
+            if e.action == "set_null" and e.child == name and e.parent in deleted:
+                out = delete_set_null(out, e.fk, deleted[e.parent]).drop("_cleared")
+        proposed[name] = out
+    next_tables = {name: choose(proposed[name], tables[name], blocking) for name in tables}
+    return DeleteResult(next_tables, deleted, blocking)

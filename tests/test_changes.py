@@ -155,3 +155,44 @@ def test_replaying_the_net_audit_gives_the_state_after(spark, sf_small):
     assert set(state.values()) == as_rows(after)
     ids = [r.audit_id for r in log.collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def _schema_tables(spark):
+    # A small made-up booking schema: customers own tickets, tickets own
+    # payments, exchanges restrict deleting tickets, cancellations clear theirs.
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    tickets = spark.createDataFrame([(10, 1), (11, 1), (20, 2)], "ticket_id long, customer_id long")
+    payments = spark.createDataFrame([(100, 10), (101, 20)], "payment_id long, ticket_id long")
+    exchanges = spark.createDataFrame([(7, 20, 11)],
+                                      "exchange_id long, old_ticket_id long, new_ticket_id long")
+    cancels = spark.createDataFrame([(5, 10, None), (6, 11, 3)],
+                                    "cancellation_id long, ticket_id long, trip_id long")
+    tables = {"customers": customers, "tickets": tickets, "payments": payments,
+              "exchanges": exchanges, "cancellations": cancels}
+    keys = {"customers": "customer_id", "tickets": "ticket_id", "payments": "payment_id",
+            "exchanges": "exchange_id", "cancellations": "cancellation_id"}
+    edges = [ops.Edge("customers", "customer_id", "tickets", "customer_id"),
+             ops.Edge("tickets", "ticket_id", "payments", "ticket_id"),
+             ops.Edge("tickets", "ticket_id", "exchanges", "old_ticket_id", "restrict"),
+             ops.Edge("tickets", "ticket_id", "exchanges", "new_ticket_id", "restrict"),
+             ops.Edge("tickets", "ticket_id", "cancellations", "ticket_id", "set_null")]
+    return tables, keys, edges
+
+
+def test_cascade_through_levels_with_restrict_and_set_null(spark):
+    tables, keys, edges = _schema_tables(spark)
+    roots = {"customers": tables["customers"].where("customer_id = 1")}
+    refused = ops.delete_with_references(tables, keys, roots, edges)
+    assert [(r.child_table, r.child_key) for r in refused.blocking.collect()] == [("exchanges", "7")]
+    assert refused.next_tables["tickets"].count() == 3
+    free_tables = dict(tables, exchanges=tables["exchanges"].limit(0))
+    done = ops.delete_with_references(free_tables, keys, roots, edges)
+    assert done.blocking.count() == 0
+    assert sorted(r.ticket_id for r in done.next_tables["tickets"].collect()) == [20]
+    assert sorted(r.payment_id for r in done.next_tables["payments"].collect()) == [101]
+    cancels = {r.cancellation_id: (r.ticket_id, r.trip_id)
+               for r in done.next_tables["cancellations"].collect()}
+    assert cancels == {5: (None, None), 6: (None, 3)}
+    # A cancellation needs a trip or a ticket: clearing the only reference breaks it.
+    broken = done.next_tables["cancellations"].where("ticket_id IS NULL AND trip_id IS NULL")
+    assert [r.cancellation_id for r in broken.collect()] == [5]

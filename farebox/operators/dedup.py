@@ -29,18 +29,25 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str],
 
 
 def unique_tickets(tickets: DataFrame, *columns: str | Column,
-                   where: Column | None = None, on_trips: DataFrame | None = None) -> DataFrame:
+                   where: Column | None = None, on_trips: DataFrame | None = None,
+                   by_key: bool = False) -> DataFrame:
     """Tickets with copies of a ticket_id removed, restricted to ``columns``.
 
     ``on_trips`` (a frame with ``trip_id``) keeps only tickets of those trips,
     as a semi-join before the copies are removed: a broadcast when the trips
     are few, else a shuffle on trip_id that the deduplication and any per-trip
     aggregation reuse.
+
+    ``by_key`` hash-partitions on ticket_id first: the deduplication accepts
+    that partitioning, and so does a following join or merge on ticket_id,
+    which then needs no second shuffle of the ticket table.
     """
     if where is not None:
         tickets = tickets.where(where)
     if on_trips is not None:
         tickets = tickets.join(on_trips.select("trip_id"), "trip_id", "left_semi")
+    if by_key:
+        tickets = tickets.repartition("ticket_id")
     return distinct_by_key(tickets, "ticket_id", list(columns) if columns else None)
 
 

@@ -58,7 +58,7 @@ def guarded_customer_write(source, base_dir=None, *, column="first_name",
 def update_tickets_from_changes(source, base_dir=None) -> DataFrame:
     """Overwrite matching tickets with the latest update image; NULLs overwrite."""
     t = as_tables(source, base_dir)
-    target = unique_tickets(t.tickets)
+    target = unique_tickets(t.tickets, by_key=True)
     updates = latest_images(unique_changes(t.ticket_changes, F.col("op") == "U"),
                             "ticket_id", TICKET_VALUE_COLUMNS)
     return ops.update_from(target, updates, "ticket_id", TICKET_VALUE_COLUMNS)
@@ -133,7 +133,7 @@ def restrict_delete_routes(source, base_dir=None) -> DataFrame:
 
 def merged_tickets(t) -> DataFrame:
     """The ticket table after the whole change feed, sale price protected."""
-    return merge_changes(unique_tickets(t.tickets), unique_changes(t.ticket_changes),
+    return merge_changes(unique_tickets(t.tickets, by_key=True), unique_changes(t.ticket_changes),
                          "ticket_id", TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS)
 
 

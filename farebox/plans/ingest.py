@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.dedup import unique_tickets
 from farebox.operators.quality import Rule
 from farebox.plans import model
 from farebox.sources.schemas import SCHEMAS
@@ -36,22 +35,32 @@ def broken_rules(rules: list[Rule]) -> Column:
 
 
 def _ingest(t, name: str, rows: DataFrame, rules: list[Rule], month_of: str | None,
-            out_dir: str | None) -> IngestResult:
+            out_dir: str | None, key: str | None = None) -> IngestResult:
+    """Flag, split and publish ``rows``.
+
+    With ``month_of``, rows are range-partitioned on (month, key) and copies
+    are removed after that (``key`` given): the deduplication accepts the
+    range partitioning, so one shuffle both removes copies and leaves each
+    task with one or two months, which keeps the written files few.
+    """
     columns = [f.name for f in SCHEMAS[name].fields]
+    if month_of:
+        rows = rows.withColumn("month", F.date_format(month_of, "yyyy-MM"))
+        n = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(n, "month", key or columns[0])
+    if key:
+        rows = rows.distinct()
     flagged = rows.withColumn("broken_rules", broken_rules(rules))
     # Both outputs come from the same flagged rows: keep them once instead of
     # reading and deduplicating the extract twice.
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = flagged.where(F.size("broken_rules") == 0).select(*columns)
+        extra = ["month"] if month_of else []
+        clean = flagged.where(F.size("broken_rules") == 0).select(*columns, *extra)
         quarantine = flagged.where(F.size("broken_rules") > 0).select(*columns, "broken_rules")
         root = job_root(t.spark, out_dir)
         run = new_run_id()
-        parts = ()
-        if month_of:
-            clean = clean.withColumn("month", F.date_format(month_of, "yyyy-MM"))
-            parts = ("month",)
-        clean_path = publish(clean, root, f"{name}_clean", run=run, partition_by=parts)
+        clean_path = publish(clean, root, f"{name}_clean", run=run, partition_by=extra)
         quarantine_path = publish(quarantine, root, f"{name}_quarantine", run=run)
     finally:
         flagged.unpersist()
@@ -62,8 +71,8 @@ def _ingest(t, name: str, rows: DataFrame, rules: list[Rule], month_of: str | No
 def ingest_tickets(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:
     """Clean ticket table: one row per ticket_id that breaks no ticket rule."""
     t = as_tables(source, base_dir)
-    return _ingest(t, "tickets", unique_tickets(t.tickets), model.ticket_rules(),
-                   "purchase_date", out_dir).clean
+    return _ingest(t, "tickets", t.tickets, model.ticket_rules(), "purchase_date", out_dir,
+                   key="ticket_id").clean
 
 
 def ingest_trips(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:

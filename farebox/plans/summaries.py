@@ -7,7 +7,7 @@ the key it joins by, so dimension joins see one row per trip or customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import hour_of, iso_weekday, minute_boundaries, month_start
@@ -165,3 +165,53 @@ def guest_share_by_location(source, base_dir=None) -> DataFrame:
     return (per_location.join(t.locations.select("location_id", "name"), "location_id")
             .select("location_id", "name", "tickets", "guest_tickets",
                     ratio("guest_tickets", "tickets").alias("guest_share")))
+
+
+def route_pair_demand(source, base_dir=None) -> DataFrame:
+    """Demand between cities: trips with tickets, tickets and revenue per
+    origin city, destination city and month of travel."""
+    t = as_tables(source, base_dir)
+    per_trip = (unique_tickets(t.tickets, "trip_id", "final_price").groupBy("trip_id")
+                .agg(F.count("*").alias("n"), F.sum("final_price").alias("revenue")))
+    routes = t.routes.select("route_id", F.col("city_state_id_origin").alias("origin_city_id"),
+                             F.col("city_state_id_destination").alias("destination_city_id"))
+    trips = t.trips.select("trip_id", "route_id", "date").join(routes, "route_id")
+    return (per_trip.join(trips, "trip_id")
+            .groupBy("origin_city_id", "destination_city_id", month_start("date").alias("month"))
+            .agg(F.count("*").alias("trips"), F.sum("n").alias("tickets"),
+                 F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
+
+
+def customer_cohort_retention(source, base_dir=None) -> DataFrame:
+    """Per registration quarter (cohort) and purchase quarter: how many of the
+    cohort's customers bought a ticket, and that share of the cohort."""
+    t = as_tables(source, base_dir)
+    active = (unique_tickets(t.tickets, "customer_id", "purchase_date",
+                             where=F.col("customer_id").isNotNull())
+              .groupBy("customer_id", F.trunc("purchase_date", "quarter").alias("activity_quarter"))
+              .agg(F.count("*").alias("_n")))
+    customers = t.customers.select(
+        "customer_id", F.trunc("registration_date", "quarter").alias("cohort_quarter"))
+    sizes = customers.groupBy("cohort_quarter").agg(F.count("*").alias("cohort_size"))
+    per_cell = (active.join(customers, "customer_id")
+                .groupBy("cohort_quarter", "activity_quarter")
+                .agg(F.count("*").alias("active_customers")))
+    return (per_cell.join(sizes, "cohort_quarter")
+            .select("cohort_quarter", "activity_quarter", "cohort_size", "active_customers",
+                    ratio("active_customers", "cohort_size").alias("retention")))
+
+
+def top_sellers_per_month(source, base_dir=None, *, k: int = 3) -> DataFrame:
+    """Per purchase month, the k employees with most ticket revenue (ties: lower id)."""
+    t = as_tables(source, base_dir)
+    per_employee = (unique_tickets(t.tickets, "employee_id", "purchase_date", "final_price")
+                    .groupBy(month_start("purchase_date").alias("month"), "employee_id")
+                    .agg(F.count("*").alias("tickets"),
+                         F.sum("final_price").cast("decimal(20,2)").alias("revenue")))
+    named = per_employee.join(t.employees.select("employee_id", "first_name", "last_name"),
+                              "employee_id")
+    ranked = named.withColumn("rank", F.row_number().over(
+        Window.partitionBy("month").orderBy(F.desc_nulls_last("revenue"), "employee_id")))
+    return (ranked.where(F.col("rank") <= k)
+            .select("month", "rank", "employee_id", "first_name", "last_name", "tickets",
+                    "revenue"))

@@ -27,6 +27,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from farebox.session import checkpoint_dir
 
 
 def change_order() -> Column:
@@ -82,50 +85,105 @@ def merge_changes(base: DataFrame, changes: DataFrame, key: str, columns: Sequen
 
 
 def replay_changes(base: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
-                   protected: Sequence[str] = ()) -> DataFrame:
+                   protected: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
     """Each change with the row state just before and just after it.
 
     Adds ``_present_before``, ``_present_after`` and, for every column c,
-    ``_before_c`` and ``_after_c``.  The state before a change depends on all
-    earlier changes of its key, so this is a window over the key's history in
-    change order (per-key histories are short; the window spills if not).
+    ``_before_c`` and ``_after_c``.
+
+    The state before a change depends on every earlier change of its key, a
+    prefix computation.  It is done as a blocked parallel prefix so that no
+    key's history has to sit in one task:
+
+    1. the feed is range-partitioned on (key, changed_at, change_id) into
+       ``blocks`` partitions; each partition is a block, so a hot key spans
+       many blocks of bounded size (the numbered feed is checkpointed to the
+       shared checkpoint folder, so every use sees the same blocks);
+    2. inside a block, states are computed for both possible incoming states
+       (row present or absent); values not set inside the block are carried in;
+    3. per key, the block summaries (at most one per partition, a bounded
+       array) are folded in order from the key's starting row, giving each
+       block's actual incoming state;
+    4. each change picks its state for that incoming state and fills carried
+       values from it.
     """
+    spark = changes.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     unprotected = [c for c in columns if c not in protected]
-    start = base.select(key, F.lit(True).alias("_at_start"),
-                        *[F.col(c).alias(f"_start_{c}") for c in columns])
-    ev = changes.join(start, key, "left").withColumn(
-        "_at_start", F.coalesce("_at_start", F.lit(False)))
-    w = Window.partitionBy(key).orderBy("changed_at", "change_id")
+    # Block numbers come from a sampled range partitioning; checkpointing the
+    # numbered feed fixes them once, for both uses below and for any recovery.
+    checkpoint_dir(spark)
+    ev = (changes.repartitionByRange(n, key, "changed_at", "change_id")
+          .withColumn("_block", F.spark_partition_id())
+          .checkpoint(eager=True))
+    w = Window.partitionBy(key, "_block").orderBy("changed_at", "change_id")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    presence_mark = F.when(F.col("op") == "I", True).when(F.col("op") == "D", False)
-    ev = ev.withColumn("_present_before",
-                       F.coalesce(F.last(presence_mark, ignorenulls=True).over(earlier),
-                                  F.col("_at_start")))
-    ev = ev.withColumn("_present_after",
-                       F.coalesce(presence_mark, F.col("_present_before")))
-    applies = (F.col("op") == "I") | ((F.col("op") == "U") & F.col("_present_before"))
-    born = (F.col("op") == "I") & ~F.col("_present_before")
-    vals = F.when(applies, F.struct(*unprotected))
-    prot = F.when(born, F.struct(*protected)) if protected else None
-    ev = ev.withColumn("_vals_upto", F.last(vals, ignorenulls=True).over(upto))
-    ev = ev.withColumn("_vals_before", F.last(vals, ignorenulls=True).over(earlier))
-    if protected:
-        ev = ev.withColumn("_prot_upto", F.last(prot, ignorenulls=True).over(upto))
-        ev = ev.withColumn("_prot_before", F.last(prot, ignorenulls=True).over(earlier))
+    mark = F.when(F.col("op") == "I", True).when(F.col("op") == "D", False)
+    ev = ev.withColumn("_mark_prev", F.last(mark, ignorenulls=True).over(earlier))
+    vals_img = F.struct(*unprotected)
+    prot_img = F.struct(*protected) if protected else F.struct(F.lit(None).alias("_none"))
+    for p, tag in ((True, "t"), (False, "f")):
+        before = F.coalesce(F.col("_mark_prev"), F.lit(p))
+        ev = ev.withColumn(f"_pb_{tag}", before)
+        ev = ev.withColumn(f"_pa_{tag}", F.coalesce(mark, F.col(f"_pb_{tag}")))
+        applies = (F.col("op") == "I") | ((F.col("op") == "U") & F.col(f"_pb_{tag}"))
+        born = (F.col("op") == "I") & ~F.col(f"_pb_{tag}")
+        ev = ev.withColumn(f"_vb_{tag}", F.last(F.when(applies, vals_img), True).over(earlier))
+        ev = ev.withColumn(f"_va_{tag}", F.last(F.when(applies, vals_img), True).over(upto))
+        ev = ev.withColumn(f"_rb_{tag}", F.last(F.when(born, prot_img), True).over(earlier))
+        ev = ev.withColumn(f"_ra_{tag}", F.last(F.when(born, prot_img), True).over(upto))
+    # Block summaries: the state after the block's last change, for each incoming state.
+    order = F.struct("changed_at", "change_id")
+    summary = (ev.groupBy(key, "_block").agg(F.max_by(F.struct(
+        *[F.col(f"_{x}_{tag}").alias(f"{x}_{tag}") for tag in ("t", "f")
+          for x in ("pa", "va", "ra")]), order).alias("s")))
+    start = base.select(key, F.lit(True).alias("present"), vals_img.alias("vals"),
+                        prot_img.alias("prot"))
+    null_vals = F.lit(None).cast(start.schema["vals"].dataType)
+    null_prot = F.lit(None).cast(start.schema["prot"].dataType)
+    per_key = (summary.groupBy(key)
+               .agg(F.array_sort(F.collect_list(F.struct("_block", "s"))).alias("blocks"))
+               .join(start, key, "left"))
+    init = F.struct(F.coalesce("present", F.lit(False)).alias("present"),
+                    F.coalesce(F.col("vals"), null_vals).alias("vals"),
+                    F.coalesce(F.col("prot"), null_prot).alias("prot"),
+                    F.array().cast(T.ArrayType(T.StructType([
+                        T.StructField("_block", T.IntegerType()),
+                        T.StructField("present", T.BooleanType()),
+                        T.StructField("vals", start.schema["vals"].dataType),
+                        T.StructField("prot", start.schema["prot"].dataType)]))).alias("seen"))
+
+    def step(acc, blk):
+        s = blk["s"]
+        here = acc["present"]
+        seen = F.concat(acc["seen"], F.array(F.struct(
+            blk["_block"].alias("_block"), here.alias("present"), acc["vals"].alias("vals"),
+            acc["prot"].alias("prot"))))
+        return F.struct(
+            F.when(here, s["pa_t"]).otherwise(s["pa_f"]).alias("present"),
+            F.coalesce(F.when(here, s["va_t"]).otherwise(s["va_f"]), acc["vals"]).alias("vals"),
+            F.coalesce(F.when(here, s["ra_t"]).otherwise(s["ra_f"]), acc["prot"]).alias("prot"),
+            seen.alias("seen"))
+
+    incoming = (per_key.select(key, F.explode(F.aggregate("blocks", init, step)["seen"])
+                               .alias("i"))
+                .select(key, F.col("i._block").alias("_block"),
+                        F.col("i.present").alias("_in_present"),
+                        F.col("i.vals").alias("_in_vals"), F.col("i.prot").alias("_in_prot")))
+    ev = ev.join(incoming, [key, "_block"])
+    pick = lambda name: F.when(F.col("_in_present"), F.col(f"{name}_t")).otherwise(
+        F.col(f"{name}_f"))
+    ev = (ev.withColumn("_present_before", pick("_pb"))
+            .withColumn("_present_after", pick("_pa")))
+    vb = F.coalesce(pick("_vb"), F.col("_in_vals"))
+    va = F.coalesce(pick("_va"), F.col("_in_vals"))
+    rb = F.coalesce(pick("_rb"), F.col("_in_prot"))
+    ra = F.coalesce(pick("_ra"), F.col("_in_prot"))
     for c in columns:
-        if c in protected:
-            b = F.coalesce(F.col("_prot_before").isNotNull(), F.lit(False))
-            before = F.when(b, F.col(f"_prot_before.{c}")).otherwise(F.col(f"_start_{c}"))
-            a = F.coalesce(F.col("_prot_upto").isNotNull(), F.lit(False))
-            after = F.when(a, F.col(f"_prot_upto.{c}")).otherwise(F.col(f"_start_{c}"))
-        else:
-            b = F.coalesce(F.col("_vals_before").isNotNull(), F.lit(False))
-            before = F.when(b, F.col(f"_vals_before.{c}")).otherwise(F.col(f"_start_{c}"))
-            a = F.coalesce(F.col("_vals_upto").isNotNull(), F.lit(False))
-            after = F.when(a, F.col(f"_vals_upto.{c}")).otherwise(F.col(f"_start_{c}"))
-        ev = ev.withColumn(f"_before_{c}", F.when(F.col("_present_before"), before))
-        ev = ev.withColumn(f"_after_{c}", F.when(F.col("_present_after"), after))
+        b_src, a_src = (rb, ra) if c in protected else (vb, va)
+        ev = ev.withColumn(f"_before_{c}", F.when(F.col("_present_before"), b_src[c]))
+        ev = ev.withColumn(f"_after_{c}", F.when(F.col("_present_after"), a_src[c]))
     return ev
 
 

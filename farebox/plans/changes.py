@@ -199,7 +199,8 @@ def audit_ticket_changes(source, base_dir=None, *, as_of=AUDIT_AS_OF, user=AUDIT
 
 
 def audit_ticket_changes_literal(source, base_dir=None, **kwargs) -> DataFrame:
-    """The audit as the original triggers logged it: touched rows log I and D rows too."""
+    """The audit in its literal form: every touched ticket logs I and D rows for all
+    columns, and U rows only when a column changed between two non-NULL values."""
     return audit_ticket_changes(source, base_dir, mode="literal", **kwargs)
 
 

@@ -71,3 +71,65 @@ def test_arrival_order_does_not_matter(spark):
     b = merge_changes(base, backward, "ticket_id", COLS, ["final_price"]).collect()
     assert a == b == [(7, 2, 2, Decimal("5.00"))]
     assert SCHEMAS["tickets"]["final_price"].dataType.simpleString() == "decimal(10,2)"
+
+
+def replay_states(base, changes):
+    """Per change: (present before, values before, present after, values after)."""
+    state = {k: dict(v) for k, v in base.items()}
+    out = {}
+    for ch in sorted(changes, key=lambda c: (c["changed_at"], c["change_id"])):
+        key = ch["ticket_id"]
+        before = state.get(key)
+        nxt = replay({key: before} if before is not None else {}, [ch]).get(key)
+        out[ch["change_id"]] = (before is not None, before, nxt is not None, nxt)
+        if nxt is None:
+            state.pop(key, None)
+        else:
+            state[key] = nxt
+    return out
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(base=st.dictionaries(st.integers(1, 3), start_row, max_size=3),
+       feed=st.lists(change, max_size=14))
+def test_replay_states_equal_one_by_one_replay(spark, base, feed):
+    from farebox.operators.change_feed import replay_changes
+
+    changes = [dict(c, change_id=i, changed_at=dt.datetime(2018, 1, 1, 0, c["minute"]))
+               for i, c in enumerate(feed)]
+    base_df = spark.createDataFrame(
+        [(k, v["trip_id"], v["customer_id"], v["final_price"]) for k, v in base.items()],
+        SCHEMA_BASE)
+    ch_df = spark.createDataFrame(
+        [(c["change_id"], c["op"], c["changed_at"], c["ticket_id"], c["trip_id"],
+          c["customer_id"], c["final_price"]) for c in changes], SCHEMA_CHANGES)
+    rows = replay_changes(base_df, ch_df, "ticket_id", COLS, ["final_price"], blocks=3).collect()
+    got = {}
+    for r in rows:
+        b = {c: r[f"_before_{c}"] for c in COLS} if r["_present_before"] else None
+        a = {c: r[f"_after_{c}"] for c in COLS} if r["_present_after"] else None
+        got[r["change_id"]] = (r["_present_before"], b, r["_present_after"], a)
+    assert got == replay_states(base, changes)
+
+
+def test_one_hot_ticket_spread_over_blocks(spark):
+    from farebox.operators.change_feed import replay_changes
+
+    ops = ["I", "U", "U", "D", "U", "I", "U", "I", "D", "D", "I", "U"] * 5
+    changes = [dict(change_id=i, op=op, ticket_id=1, changed_at=dt.datetime(2018, 1, 1, i // 7),
+                    trip_id=i, customer_id=None if i % 3 else i, final_price=Decimal(i))
+               for i, op in enumerate(ops)]
+    base = {1: {"trip_id": 0, "customer_id": 0, "final_price": Decimal("9.00")}}
+    base_df = spark.createDataFrame([(1, 0, 0, Decimal("9.00"))], SCHEMA_BASE)
+    ch_df = spark.createDataFrame(
+        [(c["change_id"], c["op"], c["changed_at"], 1, c["trip_id"], c["customer_id"],
+          c["final_price"]) for c in changes], SCHEMA_CHANGES)
+    ev = replay_changes(base_df, ch_df, "ticket_id", COLS, ["final_price"], blocks=6)
+    rows = ev.collect()
+    assert len({r["_block"] for r in rows}) > 1
+    got = {r["change_id"]: (r["_present_before"],
+                            {c: r[f"_before_{c}"] for c in COLS} if r["_present_before"] else None,
+                            r["_present_after"],
+                            {c: r[f"_after_{c}"] for c in COLS} if r["_present_after"] else None)
+           for r in rows}
+    assert got == replay_states(base, changes)

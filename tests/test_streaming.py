@@ -33,7 +33,7 @@ def _landing(sf_small, name, parts, reverse=False):
 
 
 def _base_with(sf_small, folder, name):
-    """A data folder whose ``name`` table is the landing folder and the rest the originals."""
+    """A data folder whose ``name`` table is the landing folder; the other tables are linked as they are."""
     base = tempfile.mkdtemp(prefix="farebox-base-")
     for f in os.listdir(sf_small):
         os.symlink(os.path.join(sf_small, f), os.path.join(base, f))

@@ -6,7 +6,8 @@ partition; a row's position inside its partition comes from
 partition's offset is the running total of the partition sizes before it.
 The offsets table has one row per partition, a number this operator sets,
 so broadcasting it is bounded.  The ids are repeatable: the same input and
-ordering give the same ids, because the ordering key is total.
+ordering give the same ids, because the ordering key is total and a sampled
+range partitioning is checkpointed before it is used twice.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -28,8 +31,15 @@ def consecutive_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
     follow ``order`` across partitions; rows are then hash-partitioned, which
     saves the sampling pass a range partitioning needs.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(n, *order) if follow_order else df.repartition(n, *order)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if follow_order:
+        # Range bounds are sampled; checkpointing the partitioned rows fixes
+        # them once, so the partition sizes and the rows always agree.
+        checkpoint_dir(spark)
+        spread = df.repartitionByRange(n, *order).checkpoint(eager=True)
+    else:
+        spread = df.repartition(n, *order)
     ranged = (spread.sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()

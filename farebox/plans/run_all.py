@@ -3,14 +3,19 @@
 Each report is written to its own table folder (a new run folder per run,
 so the newest run replaces what readers see), and a manifest of the run
 records which reports were written and how many rows each has.
+
+Repeated ticket deliveries are removed once for all reports: the unique
+tickets are written bucketed by ticket_id, and every report's own
+deduplication then runs on the bucketed table without a shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from farebox.operators.dedup import unique_tickets
 from farebox.plans import reports, views
-from farebox.sources.store import job_root, new_run_id, publish
+from farebox.sources.store import job_root, new_run_id, publish, publish_bucketed
 from farebox.sources.tables import as_tables
 
 REPORTS = {
@@ -44,6 +49,10 @@ def run_all_reports(source, base_dir=None, *, out_dir: str | None = None) -> Dat
     t = as_tables(source, base_dir)
     root = job_root(t.spark, out_dir)
     run = new_run_id()
+    buckets = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    tickets = publish_bucketed(unique_tickets(t.tickets), root, "reports/_unique_tickets",
+                               "ticket_id", buckets, run=run)
+    t = t.with_table("tickets", tickets)
     written = []
     for name, report in REPORTS.items():
         path = publish(report(t), root, f"reports/{name}", run=run)

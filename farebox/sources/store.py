@@ -106,3 +106,18 @@ def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def publish_bucketed(df: DataFrame, root: str, name: str, key: str, buckets: int,
+                     run: str | None = None) -> DataFrame:
+    """Write ``df`` as a new run, bucketed by ``key``, and return it as a table.
+
+    Reading a bucketed table keeps its hash partitioning on ``key``, so a later
+    deduplication, aggregation or join on that key needs no shuffle.
+    """
+    run = run or new_run_id()
+    path = join_path(root, name, f"run={run}")
+    table = f"{name}_{run}".replace("-", "_").replace("/", "_")
+    (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -30,13 +30,19 @@ LATE_ROWS = "72 hours"
 
 
 class StreamPlaces:
-    """Where a stream keeps its checkpoint and its output, per source folder."""
+    """Where a stream keeps its output and its checkpoint.
+
+    The checkpoint records what has been written to the output, so the two
+    belong together: its default location is keyed by the source folder and
+    by the output folder, and a new output folder starts from the beginning.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, job: str,
                  out_dir: str | None = None, checkpoint: str | None = None):
-        fid = feed_id(base_dir.rstrip("/"), job)
-        self.sink = join_path(job_root(spark, out_dir), "streams", job, fid)
-        self.checkpoint = checkpoint or join_path(checkpoint_dir(spark), "streams", job, fid)
+        root = job_root(spark, out_dir)
+        self.sink = join_path(root, "streams", job, feed_id(base_dir.rstrip("/"), job))
+        self.checkpoint = checkpoint or join_path(
+            checkpoint_dir(spark), "streams", job, feed_id(base_dir.rstrip("/"), job, self.sink))
 
 
 def _run(writer, trigger: dict | None) -> StreamingQuery:
@@ -188,7 +194,7 @@ _AUDIT_SCHEMA = T.StructType([
     T.StructField("_batch", T.LongType())])
 
 
-def process_change_batch(batch: DataFrame, batch_id: int, base: DataFrame, sink: str) -> None:
+def process_change_batch(batch: DataFrame, batch_id: int, tickets: DataFrame, sink: str) -> None:
     """Apply one micro-batch of the change feed.
 
     New changes (not seen in earlier batches) are appended to the change log.
@@ -204,11 +210,14 @@ def process_change_batch(batch: DataFrame, batch_id: int, base: DataFrame, sink:
         F.col("_batch") < batch_id)
     new = (batch.dropDuplicates(["change_id"])
            .join(earlier.select("change_id"), "change_id", "left_anti")).persist()
+    history = start = None
     try:
         touched = new.select("ticket_id").distinct()
         history = (earlier.drop("_batch").unionByName(new)
-                   .join(touched, "ticket_id", "left_semi"))
-        start = base.join(touched, "ticket_id", "left_semi")
+                   .join(touched, "ticket_id", "left_semi")).persist()
+        # Only the touched tickets are read and freed of copies, so a batch
+        # costs in proportion to its own size, not the ticket table's.
+        start = unique_tickets(tickets.join(touched, "ticket_id", "left_semi")).persist()
         state = merge_changes(start, history, "ticket_id", TICKET_VALUE_COLUMNS,
                               PROTECTED_TICKET_COLUMNS).withColumn("_present", F.lit(True))
         patches = (touched.join(state, "ticket_id", "left")
@@ -223,14 +232,15 @@ def process_change_batch(batch: DataFrame, batch_id: int, base: DataFrame, sink:
                     "change_log", batch_id)
     finally:
         new.unpersist()
+        for df in (history, start):
+            if df is not None:
+                df.unpersist()
 
 
 def start_change_feed(changes: DataFrame, tickets: DataFrame, places: StreamPlaces,
                       trigger: dict | None = None) -> StreamingQuery:
-    base = unique_tickets(tickets)
-
     def sink(df: DataFrame, batch_id: int):
-        process_change_batch(df, batch_id, base, places.sink)
+        process_change_batch(df, batch_id, tickets, places.sink)
 
     return _run(changes.writeStream.foreachBatch(sink)
                 .option("checkpointLocation", places.checkpoint), trigger)

@@ -100,3 +100,11 @@ def test_alerts_keep_changes_that_arrive_very_late(spark, sf_small):
     alerts = jobs.stream_price_change_alerts(spark, base_dir, out_dir=out, max_files_per_trigger=1)
     expected = changes.price_change_attempts(Tables(spark, sf_small)).select("change_id")
     assert _rows(alerts.select("change_id")) == _rows(expected)
+
+
+def test_rerun_resumes_and_a_new_output_folder_starts_over(spark, sf_small, scratch):
+    want = _rows(changes.apply_ticket_changes(Tables(spark, sf_small), write=False))
+    first = tempfile.mkdtemp(prefix="farebox-out-")
+    second = tempfile.mkdtemp(prefix="farebox-out-")
+    for out in (first, first, second):
+        assert _rows(jobs.stream_ticket_changes(spark, sf_small, out_dir=out)) == want

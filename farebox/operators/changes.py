@@ -247,11 +247,13 @@ def add_computed(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 
 @dataclass
 class DeleteResult:
-    """Next state of every table, the keys deleted per table, and any blocking rows."""
+    """Next state of every table, the keys deleted per table, any blocking rows,
+    and the state the delete would give if nothing blocked it."""
 
     next_tables: dict[str, DataFrame]
     deleted: dict[str, DataFrame]
     blocking: DataFrame
+    proposed: dict[str, DataFrame]
 
 
 def delete_with_references(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
@@ -292,4 +294,4 @@ def delete_with_references(tables: Mapping[str, DataFrame], keys: Mapping[str, s
                 out = delete_set_null(out, e.fk, deleted[e.parent]).drop("_cleared")
         proposed[name] = out
     next_tables = {name: choose(proposed[name], tables[name], blocking) for name in tables}
-    return DeleteResult(next_tables, deleted, blocking)
+    return DeleteResult(next_tables, deleted, blocking, proposed)

@@ -1,0 +1,186 @@
+"""Quality checks, inserts and deletes for the operational model.
+
+Every function takes the tables it is given as DataFrames keyed by table
+name (any subset of the model) and works from the rule set in
+``operations_model``; nothing here depends on a particular storage layout.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from farebox.operators import changes as ops
+from farebox.operators.identity import consecutive_ids
+from farebox.plans.operations_model import BY_NAME, REFERENCES, Table
+
+DAY_SECONDS = 86400
+
+
+def spark_type(type_: str) -> str:
+    return "int" if type_ == "tod" else type_
+
+
+def schema(table: str) -> T.StructType:
+    """The declared schema of a table (every column nullable in Spark terms;
+    required columns are checked by ``validate``)."""
+    spec = BY_NAME[table]
+    return T.StructType.fromDDL(", ".join(f"`{c.name}` {spark_type(c.type)}" for c in spec.columns))
+
+
+def _predicate(sql: str, as_of: dt.date) -> Column:
+    return F.expr(sql.replace("{today}", f"DATE'{as_of.isoformat()}'"))
+
+
+def _failed(pred: Column) -> Column:
+    """A check fails only when its predicate is FALSE; NULL passes."""
+    return F.coalesce(~pred, F.lit(False))
+
+
+def _row_checks(spec: Table, as_of: dt.date) -> list[tuple[str, Column]]:
+    """(check name, failure flag) for every check decided row by row."""
+    found = []
+    for col in spec.columns:
+        if not col.nullable:
+            found.append((f"not_null:{col.name}", F.col(col.name).isNull()))
+        if col.width is not None:
+            found.append((f"too_long:{col.name}", F.coalesce(F.length(col.name) > col.width,
+                                                             F.lit(False))))
+        if col.type == "tod":
+            found.append((f"out_of_range:{col.name}",
+                          _failed(F.col(col.name).between(0, DAY_SECONDS - 1))))
+    for name, values in spec.allowed.items():
+        found.append((f"allowed:{name}", _failed(F.col(name).isin(list(values)))))
+    for name, sql in spec.checks:
+        found.append((f"rule:{name}", _failed(_predicate(sql, as_of))))
+    return found
+
+
+def _counted(table: str, counts: DataFrame, names: list[str]) -> DataFrame:
+    return (counts.unpivot([], names, "check", "violations")
+            .select(F.lit(table).alias("table_name"), "check",
+                    F.col("violations").cast("bigint")))
+
+
+def _repeated_rows(df: DataFrame, cols: tuple[str, ...], check: str, table: str,
+                   null_key_counts: bool = False) -> DataFrame:
+    """Rows whose value set occurs more than once (NULLs compare equal)."""
+    groups = df.groupBy(*cols).agg(F.count("*").alias("n"))
+    bad = F.col("n") > 1
+    if null_key_counts:
+        for c in cols:
+            bad = bad | F.col(c).isNull()
+    return groups.where(bad).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+                                 .alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(check).alias("check"), "violations")
+
+
+def validate(tables: Mapping[str, DataFrame], as_of: dt.date | None = None) -> DataFrame:
+    """Violations per table and check for the given tables, zero counts included.
+
+    Checks: required values, key (NULL or repeated), unique column sets
+    (NULLs equal, so two NULLs repeat), references (rows whose non-NULL key
+    has no parent, when both tables are given), allowed values, row rules,
+    declared widths and times of day.  Row-by-row checks for a table are one
+    aggregation; key, unique and reference checks aggregate before joining.
+    """
+    as_of = as_of or dt.date.today()
+    parts = []
+    for name, df in tables.items():
+        spec = BY_NAME[name]
+        flags = _row_checks(spec, as_of)
+        counts = df.agg(*[F.count_if(flag).alias(check) for check, flag in flags])
+        parts.append(_counted(name, counts, [check for check, _ in flags]))
+        parts.append(_repeated_rows(df, spec.key, "key", name, null_key_counts=True))
+        for cols in spec.unique:
+            parts.append(_repeated_rows(df, cols, "unique:" + ",".join(cols), name))
+    for ref in REFERENCES:
+        if ref.child in tables and ref.parent in tables:
+            per_value = (tables[ref.child].where(F.col(ref.fk).isNotNull()).groupBy(ref.fk)
+                         .agg(F.count("*").alias("n")))
+            parents = tables[ref.parent].select(F.col(ref.pk).alias(ref.fk))
+            orphans = (per_value.join(parents, ref.fk, "left_anti")
+                       .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")))
+            parts.append(orphans.select(F.lit(ref.child).alias("table_name"),
+                                        F.lit(f"reference:{ref.fk}->{ref.parent}").alias("check"),
+                                        "violations"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def complete_insert(table: str, batch: DataFrame, as_of: dt.datetime,
+                    user: str | None = None) -> DataFrame:
+    """An insert batch with every column of ``table``: omitted columns take their
+    declared default ("today", "now", the user, or a constant), explicit NULLs
+    stay NULL, and computed columns are derived (NULL inputs give NULL)."""
+    spec = BY_NAME[table]
+    defaults = {}
+    for col in spec.columns:
+        if col.default is None:
+            continue
+        if col.default == "today":
+            value = F.lit(as_of.date() if isinstance(as_of, dt.datetime) else as_of)
+        elif col.default == "now":
+            value = F.lit(as_of).cast("timestamp_ntz")
+        elif col.default == "user":
+            value = F.lit(user)
+        else:
+            value = F.lit(col.default)
+        defaults[col.name] = value.cast(spark_type(col.type))
+    names = [c.name for c in spec.columns]
+    filled = ops.fill_omitted(batch, names, defaults)
+    typed = filled.select(*[F.col(c.name).cast(spark_type(c.type)).alias(c.name)
+                            for c in spec.columns])
+    exprs = {c: F.expr(sql).cast(spark_type(next(x.type for x in spec.columns if x.name == c)))
+             for c, sql in spec.computed.items()}
+    return ops.add_computed(typed, exprs)
+
+
+def assign_keys(table: str, batch: DataFrame, existing: DataFrame,
+                order: list[str] | None = None) -> DataFrame:
+    """Give a batch new surrogate keys continuing after the table's current maximum.
+
+    The batch is numbered in ``order`` (default: all its other columns), which
+    must identify rows, so the same batch always gets the same keys.
+    """
+    spec = BY_NAME[table]
+    key = next(c.name for c in spec.columns if c.identity)
+    order = order or [c for c in batch.columns if c != key]
+    current = existing.select(F.coalesce(F.max(key), F.lit(0))).scalar()
+    rows = batch.drop(key) if key in batch.columns else batch
+    return consecutive_ids(rows, order, key, start_after=current).select(
+        *[c.name for c in spec.columns if c.name in rows.columns or c.name == key])
+
+
+def delete(tables: Mapping[str, DataFrame], roots: Mapping[str, DataFrame],
+           as_of: dt.date | None = None) -> ops.DeleteResult:
+    """Delete root rows through every reference of the model.
+
+    Cascades remove children, set-null references clear them, restricting
+    references refuse while a surviving child names a deleted parent, and a
+    child whose cleared reference breaks one of its rules (a cancellation
+    left with neither trip nor ticket) also refuses the delete.
+    """
+    as_of = as_of or dt.date.today()
+    keys = {name: BY_NAME[name].key[0] for name in tables}
+    edges = [ops.Edge(r.parent, r.pk, r.child, r.fk, r.on_delete) for r in REFERENCES
+             if r.parent in tables and r.child in tables]
+    result = ops.delete_with_references(tables, keys, roots, edges)
+    cleared = {e.child for e in edges if e.action == "set_null"}
+    broken = []
+    for name in cleared:
+        proposed = result.proposed[name]
+        for rule, sql in BY_NAME[name].checks:
+            bad = proposed.where(_failed(_predicate(sql, as_of)))
+            broken.append(bad.select(F.lit(name).alias("child_table"),
+                                     F.col(keys[name]).cast("string").alias("child_key"),
+                                     F.lit(f"rule:{rule}").alias("parent_table"),
+                                     F.lit(None).cast("string").alias("parent_key")))
+    blocking = reduce(DataFrame.unionByName, [result.blocking, *broken])
+    next_tables = {name: ops.choose(result.proposed[name], tables[name], blocking)
+                   for name in tables}
+    return ops.DeleteResult(next_tables, result.deleted, blocking, result.proposed)

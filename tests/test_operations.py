@@ -1,0 +1,131 @@
+"""The operational model's checks, inserts and deletes on small made-up tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from farebox.plans import operations
+from farebox.plans.operations_model import TABLES
+
+D = dt.date
+AS_OF = dt.datetime(2018, 2, 1, 9, 30)
+
+
+def _df(spark, table, rows):
+    sch = operations.schema(table)
+    return spark.createDataFrame([tuple(r.get(f.name) for f in sch.fields) for r in rows], sch)
+
+
+def _violations(df):
+    return {(r.table_name, r.check): r.violations for r in df.collect() if r.violations}
+
+
+def test_every_table_has_a_schema_and_a_key(spark):
+    for t in TABLES:
+        names = [f.name for f in operations.schema(t.name).fields]
+        assert set(t.key) <= set(names)
+
+
+def test_validate_finds_planted_problems_and_nothing_else(spark):
+    payments = _df(spark, "Payments", [
+        dict(payment_id=1, ticket_id=10, amount=Decimal("5.00"), payment_date=D(2017, 1, 1),
+             method_id=1, transaction_id=None, status="Completed"),
+        dict(payment_id=2, ticket_id=10, amount=Decimal("0.00"), payment_date=D(2017, 1, 1),
+             method_id=9, transaction_id=None, status="Pending"),
+        dict(payment_id=3, ticket_id=10, amount=Decimal("1.00"), payment_date=D(2017, 1, 1),
+             method_id=1, transaction_id="T1", status="Lost")])
+    methods = _df(spark, "PaymentMethods", [dict(method_id=1, method_name="Cash", active=True)])
+    got = _violations(operations.validate({"Payments": payments, "PaymentMethods": methods},
+                                          AS_OF.date()))
+    assert got == {("Payments", "unique:transaction_id"): 2,
+                   ("Payments", "rule:amount_positive"): 1,
+                   ("Payments", "allowed:status"): 1,
+                   ("Payments", "reference:method_id->PaymentMethods"): 1}
+
+
+def test_widths_times_and_expiry(spark):
+    drivers = _df(spark, "Drivers", [
+        dict(driver_id=1, employee_id=1, license_number="L" * 51, license_expiration=D(2018, 1, 1)),
+        dict(driver_id=2, employee_id=2, license_number="L2", license_expiration=D(2019, 1, 1))])
+    trips = _df(spark, "Trips", [dict(trip_id=1, route_id=1, bus_id=1, trip_date=D(2017, 1, 1),
+                                      departure_time=86400, arrival_time=3600, status="Completed")])
+    got = _violations(operations.validate({"Drivers": drivers, "Trips": trips}, AS_OF.date()))
+    assert got == {("Drivers", "too_long:license_number"): 1,
+                   ("Drivers", "rule:license_not_expired"): 1,
+                   ("Trips", "out_of_range:departure_time"): 1,
+                   ("Trips", "rule:arrives_after_departure"): 1}
+
+
+def test_defaults_fill_omitted_columns_only_and_computed_columns_follow(spark):
+    omitted = spark.createDataFrame([(7, "M", 40, "P7", D(2015, 1, 1))],
+                                    "bus_id int, model string, capacity int, license_plate string, "
+                                    "purchase_date date")
+    row = operations.complete_insert("Buses", omitted, AS_OF).collect()[0]
+    assert row.status == "Active" and row.last_service_date is None
+    from pyspark.sql import functions as F
+    explicit = omitted.withColumn("status", F.lit(None).cast("string"))
+    explicit_row = operations.complete_insert("Buses", explicit, AS_OF)
+    assert explicit_row.collect()[0].status is None
+    got = _violations(operations.validate({"Buses": explicit_row}, AS_OF.date()))
+    assert got == {("Buses", "not_null:status"): 1}
+    fuel = spark.createDataFrame([(1, 3, Decimal("2.50"), Decimal("4.00")),
+                                  (2, 3, None, Decimal("4.00"))],
+                                 "fuel_id int, bus_id int, cost_per_gallon decimal(10,2), "
+                                 "fuel_used decimal(10,2)")
+    costs = {r.fuel_id: r.total_cost for r in operations.complete_insert("Fuel_Gas", fuel, AS_OF)
+             .collect()}
+    assert costs == {1: Decimal("10.0000"), 2: None}
+    log = spark.createDataFrame([(3,)], "bus_id int")
+    stamped = operations.complete_insert("LifetimeBusCost", log, AS_OF).collect()[0]
+    assert stamped.last_updated == AS_OF and stamped.total_cost == Decimal("0.00")
+
+
+def test_new_keys_continue_after_the_maximum(spark):
+    existing = _df(spark, "Roles", [dict(role_id=4, role_name="Driver")])
+    batch = spark.createDataFrame([("Mechanic",), ("Cleaner",)], "role_name string")
+    got = sorted((r.role_id, r.role_name) for r in
+                 operations.assign_keys("Roles", batch, existing).collect())
+    assert got == [(5, "Cleaner"), (6, "Mechanic")]
+
+
+def _booking(spark, exchanged: bool):
+    customers = _df(spark, "Customers", [dict(customer_id=i, first_name="F", last_name="L",
+                                              email=f"{i}@x", phone=str(i),
+                                              customer_type="Individual") for i in (1, 2)])
+    trips = _df(spark, "Trips", [dict(trip_id=1, route_id=1, bus_id=1), dict(trip_id=2, route_id=1,
+                                                                          bus_id=1)])
+    tickets = _df(spark, "Tickets", [dict(ticket_id=10, customer_id=1, trip_id=1),
+                                     dict(ticket_id=20, customer_id=2, trip_id=2)])
+    payments = _df(spark, "Payments", [dict(payment_id=100, ticket_id=10),
+                                       dict(payment_id=200, ticket_id=20)])
+    exchanges = _df(spark, "Exchanges", [dict(exchange_id=1, old_ticket_id=10, new_ticket_id=20)]
+                    if exchanged else [])
+    cancels = _df(spark, "Cancellations", [dict(cancellation_id=5, trip_id=2, ticket_id=None,
+                                                initiated_by="Company")])
+    return {"Customers": customers, "Trips": trips, "Tickets": tickets, "Payments": payments,
+            "Exchanges": exchanges, "Cancellations": cancels}
+
+
+def test_deleting_a_customer_whose_ticket_was_exchanged_is_refused(spark):
+    tables = _booking(spark, exchanged=True)
+    out = operations.delete(tables, {"Customers": tables["Customers"].where("customer_id = 1")})
+    assert [r.child_table for r in out.blocking.collect()] == ["Exchanges"]
+    assert out.next_tables["Tickets"].count() == 2
+
+
+def test_deleting_a_customer_cascades_to_tickets_and_payments(spark):
+    tables = _booking(spark, exchanged=False)
+    out = operations.delete(tables, {"Customers": tables["Customers"].where("customer_id = 1")})
+    assert out.blocking.count() == 0
+    assert [r.ticket_id for r in out.next_tables["Tickets"].collect()] == [20]
+    assert [r.payment_id for r in out.next_tables["Payments"].collect()] == [200]
+
+
+def test_clearing_a_cancellations_only_reference_refuses_the_delete(spark):
+    tables = _booking(spark, exchanged=False)
+    tables.pop("Exchanges")
+    out = operations.delete(tables, {"Trips": tables["Trips"].where("trip_id = 2")})
+    assert [(r.child_table, r.parent_table) for r in out.blocking.collect()] == \
+        [("Cancellations", "rule:trip_or_ticket")]
+    assert out.next_tables["Trips"].count() == 2

@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, skew-join splitting covers the hot
-# customer and route keys, and a fixed session time zone keeps dates stable.
+# customer and route keys, a fixed session time zone keeps dates stable, and
+# streaming state (seen ticket and change ids) lives in RocksDB, which spills
+# to local disk and checkpoints incrementally instead of holding it in memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -29,16 +29,32 @@ def _date(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
+def publish_if_accepted(outcome: ops.Outcome, spark, out_dir: str | None, name: str) -> str | None:
+    """Publish the next state when nothing refused the change; otherwise write
+    nothing, so readers keep the previous table.  Returns the new run folder."""
+    if not outcome.violations.isEmpty():
+        return None
+    return publish(outcome.next_state, job_root(spark, out_dir), name)
+
+
 def insert_trips_guarded(target: DataFrame, batch: DataFrame, lo=2016, hi=2017) -> ops.Outcome:
     """Insert a trip batch unless a trip date's year lies outside lo..hi."""
     return ops.guard_year_range(target, batch, "trip_id", "date", lo, hi)
 
 
-def guard_trip_year_range(source, base_dir=None, *, lo=2016, hi=2017) -> DataFrame:
-    """Offer all trips as one insert into a new trip table; list the trips that refuse it."""
+def guard_trip_year_range(source, base_dir=None, *, lo=2016, hi=2017,
+                          out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Offer all trips as one insert into a new trip table; list the trips that refuse it.
+
+    When no trip refuses, the new trip table is published; otherwise nothing
+    is written.
+    """
     t = as_tables(source, base_dir)
     empty = t.trips.limit(0)
-    return insert_trips_guarded(empty, t.trips, lo, hi).violations
+    outcome = insert_trips_guarded(empty, t.trips, lo, hi)
+    if write:
+        publish_if_accepted(outcome, t.spark, out_dir, "trips_guarded")
+    return outcome.violations
 
 
 def refuse_bus_changes(buses: DataFrame, attempts: DataFrame) -> ops.Outcome:
@@ -46,12 +62,18 @@ def refuse_bus_changes(buses: DataFrame, attempts: DataFrame) -> ops.Outcome:
     return ops.guard_read_only(buses, attempts, "buses", "bus_id")
 
 
-def guarded_customer_write(source, base_dir=None, *, column="first_name",
-                           max_len=20) -> DataFrame:
-    """Offer all customers as one update by key; list the names that are too long."""
+def guarded_customer_write(source, base_dir=None, *, column="first_name", max_len=20,
+                           out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Offer all customers as one update by key; list the names that are too long.
+
+    When no name is too long, the updated customer table is published;
+    otherwise nothing is written.
+    """
     t = as_tables(source, base_dir)
     outcome = ops.guarded_write(t.customers, t.customers, "customer_id", column, max_len,
                                 mode="update")
+    if write:
+        publish_if_accepted(outcome, t.spark, out_dir, "customers_guarded")
     return outcome.violations
 
 
@@ -122,12 +144,19 @@ def delete_set_null(source, base_dir=None, *, parent="buses") -> DataFrame:
                     F.array_join(broken, ",").alias("broken_rules")))
 
 
-def restrict_delete_routes(source, base_dir=None) -> DataFrame:
-    """Try to delete routes without a weekday or with origin = destination; list blocking trips."""
+def restrict_delete_routes(source, base_dir=None, *, out_dir: str | None = None,
+                           write: bool = True) -> DataFrame:
+    """Try to delete routes without a weekday or with origin = destination; list blocking trips.
+
+    When no trip blocks, the route table without those routes is published;
+    otherwise nothing is deleted or written.
+    """
     t = as_tables(source, base_dir)
     roots = t.routes.where(F.col("weekday_id").isNull()
                            | (F.col("city_state_id_origin") == F.col("city_state_id_destination")))
     outcome = ops.restrict_delete(t.routes, "route_id", roots, t.trips, "trip_id", "route_id")
+    if write:
+        publish_if_accepted(outcome, t.spark, out_dir, "routes_after_delete")
     return outcome.violations
 
 

@@ -196,3 +196,19 @@ def test_cascade_through_levels_with_restrict_and_set_null(spark):
     # A cancellation needs a trip or a ticket: clearing the only reference breaks it.
     broken = done.next_tables["cancellations"].where("ticket_id IS NULL AND trip_id IS NULL")
     assert [r.cancellation_id for r in broken.collect()] == [5]
+
+
+def test_guard_jobs_write_only_accepted_batches(spark, odd_dir):
+    import tempfile
+
+    from farebox.sources.store import runs
+    from farebox.sources.tables import Tables
+
+    out = tempfile.mkdtemp(prefix="farebox-guard-")
+    t = Tables(spark, odd_dir)
+    assert changes.guard_trip_year_range(t, out_dir=out).count() > 0
+    assert runs(spark, out, "trips_guarded") == []
+    good = t.with_table("trips", t.trips.where("year(date) BETWEEN 2016 AND 2017"))
+    assert changes.guard_trip_year_range(good, out_dir=out).count() == 0
+    written = runs(spark, out, "trips_guarded")
+    assert len(written) == 1 and spark.read.parquet(written[0]).count() == good.trips.count()

@@ -147,25 +147,43 @@ def stream_change_counts_by_hour(spark: SparkSession, base_dir: str, *,
 
 # --- price change alerts ------------------------------------------------------------------
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("ticket_id", T.LongType()),
+    T.StructField("old_price", T.DecimalType(10, 2)),
+    T.StructField("attempted_price", T.DecimalType(10, 2)),
+    T.StructField("changed_at", T.TimestampNTZType()), T.StructField("username", T.StringType()),
+    T.StructField("_batch", T.LongType())])
+
+
+def price_alerts_for(changes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Inserts and updates of stored tickets whose price differs (NULL-safely)."""
+    tried = changes.where(F.col("op").isin("U", "I"))
+    keys = tried.select("ticket_id").distinct()
+    # Only the tickets this batch names are read and freed of copies.
+    prices = (unique_tickets(tickets.join(keys, "ticket_id", "left_semi"), "final_price")
+              .withColumnRenamed("final_price", "old_price"))
+    return (tried.join(prices, "ticket_id")
+            .where(~F.col("final_price").eqNullSafe(F.col("old_price")))
+            .select("change_id", "ticket_id", "old_price",
+                    F.col("final_price").alias("attempted_price"), "changed_at", "username"))
+
+
 def start_price_change_alerts(changes: DataFrame, tickets: DataFrame, places: StreamPlaces,
                               trigger: dict | None = None) -> StreamingQuery:
     """One alert per insert or update that tries to change a stored ticket's price.
 
-    A stream-static join against the stored prices; repeated deliveries are
-    dropped by the deduplication state, and the file sink's commit log makes
-    the output exactly-once across restarts.
+    Repeated deliveries are dropped by the stream's deduplication state (no
+    watermark: a change is alerted however late it arrives).  Each micro-batch
+    then looks up only the tickets it names, so the ticket table is never
+    shuffled whole per batch, and writes its alerts as one batch attempt.
     """
-    prices = unique_tickets(tickets, "final_price").withColumnRenamed("final_price", "old_price")
-    # No watermark: a change is alerted however late it arrives; the seen
-    # change ids are kept in the checkpoint's state store.
-    alerts = (changes.where(F.col("op").isin("U", "I"))
-              .dropDuplicates(["change_id"])
-              .join(prices, "ticket_id")
-              .where(~F.col("final_price").eqNullSafe(F.col("old_price")))
-              .select("change_id", "ticket_id", "old_price",
-                      F.col("final_price").alias("attempted_price"), "changed_at", "username"))
-    return _run(alerts.writeStream.outputMode("append").format("parquet")
-                .option("path", join_path(places.sink, "alerts"))
+    fresh = changes.dropDuplicates(["change_id"])
+
+    def sink(df: DataFrame, batch_id: int):
+        alerts = price_alerts_for(df, tickets).withColumn("_batch", F.lit(batch_id).cast("long"))
+        write_batch(alerts, places.sink, "alerts", batch_id)
+
+    return _run(fresh.writeStream.outputMode("append").foreachBatch(sink)
                 .option("checkpointLocation", places.checkpoint), trigger)
 
 
@@ -176,7 +194,7 @@ def stream_price_change_alerts(spark: SparkSession, base_dir: str, *,
     stream = table_stream(spark, base_dir, "ticket_changes", max_files_per_trigger)
     tickets = Tables(spark, base_dir).tickets
     _finish(start_price_change_alerts(stream, tickets, places), True)
-    return spark.read.parquet(join_path(places.sink, "alerts"))
+    return read_batches(spark, places.sink, "alerts", ALERT_SCHEMA).drop("_batch")
 
 
 # --- change-feed processor: current ticket table and per-change audit ------------------------

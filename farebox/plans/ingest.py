@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from farebox.operators.quality import Rule
 from farebox.plans import model
 from farebox.sources.schemas import SCHEMAS
-from farebox.sources.store import job_root, new_run_id, publish
-from farebox.sources.tables import as_tables
+from farebox.sources.store import job_root, new_run_id, publish, runs
+from farebox.sources.tables import Tables, as_tables
 
 
 @dataclass
@@ -38,16 +38,16 @@ def _ingest(t, name: str, rows: DataFrame, rules: list[Rule], month_of: str | No
             out_dir: str | None, key: str | None = None) -> IngestResult:
     """Flag, split and publish ``rows``.
 
-    With ``month_of``, rows are range-partitioned on (month, key) and copies
+    With ``month_of``, rows are range-partitioned on (date, key) and copies
     are removed after that (``key`` given): the deduplication accepts the
     range partitioning, so one shuffle both removes copies and leaves each
-    task with one or two months, which keeps the written files few.
+    task with a short run of dates, which keeps the written files few.
     """
     columns = [f.name for f in SCHEMAS[name].fields]
     if month_of:
         rows = rows.withColumn("month", F.date_format(month_of, "yyyy-MM"))
         n = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartitionByRange(n, "month", key or columns[0])
+        rows = rows.repartitionByRange(n, month_of, key or columns[0])
     if key:
         rows = rows.distinct()
     flagged = rows.withColumn("broken_rules", broken_rules(rules))
@@ -60,12 +60,36 @@ def _ingest(t, name: str, rows: DataFrame, rules: list[Rule], month_of: str | No
         quarantine = flagged.where(F.size("broken_rules") > 0).select(*columns, "broken_rules")
         root = job_root(t.spark, out_dir)
         run = new_run_id()
-        clean_path = publish(clean, root, f"{name}_clean", run=run, partition_by=extra)
+        # Month folders, then one folder per date: a filter on the date column
+        # is then a partition filter, so readers skip whole folders.
+        parts = ["month", month_of] if month_of else []
+        clean_path = publish(clean, root, f"{name}_clean", run=run, partition_by=parts)
         quarantine_path = publish(quarantine, root, f"{name}_quarantine", run=run)
     finally:
         flagged.unpersist()
-    result = t.spark.read.schema(SCHEMAS[name]).parquet(clean_path).select(*columns)
-    return IngestResult(clean_path, quarantine_path, result)
+    return IngestResult(clean_path, quarantine_path, read_clean(t.spark, clean_path, name))
+
+
+def read_clean(spark, path: str, name: str) -> DataFrame:
+    """A published clean table with its declared column types (partition
+    folders supply the month and date columns)."""
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
+def clean_tables(spark, out_dir: str, base_dir: str) -> Tables:
+    """Tables whose tickets, trips and customers are the newest published clean
+    runs under ``out_dir``; the other tables come from ``base_dir``.
+
+    Reports run on these tables read only the date folders their filters
+    select.
+    """
+    frames = {}
+    for name in ("tickets", "trips", "customers"):
+        found = runs(spark, out_dir, f"{name}_clean")
+        if found:
+            frames[name] = read_clean(spark, found[-1], name)
+    return Tables(spark, base_dir, frames)
 
 
 def ingest_tickets(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:

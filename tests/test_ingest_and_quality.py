@@ -45,3 +45,22 @@ def test_null_counts_match_a_direct_count(spark, odd_dir):
         for col in model.required_columns(table):
             assert got[(table, col)] == int(pdf[col].isna().sum()), (table, col)
     assert ("tickets", "customer_id") not in got
+
+
+def test_reports_on_clean_tables_read_only_the_dates_they_need(spark, odd_dir):
+    from farebox.plans import reports
+    from tests.oracle import normalize
+
+    out = tempfile.mkdtemp(prefix="farebox-ingest-")
+    raw = Tables(spark, odd_dir)
+    ingest.ingest_tickets(raw, out_dir=out)
+    clean = ingest.clean_tables(spark, out, odd_dir)
+    df = reports.top_sellers_full_fare(clean)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_date" in plan
+    assert "(purchase_date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    same_rows = raw.with_table("tickets", raw.tickets.join(
+        clean.tickets.select("ticket_id"), "ticket_id", "left_semi"))
+    assert normalize([tuple(r) for r in df.collect()]) == normalize(
+        [tuple(r) for r in reports.top_sellers_full_fare(same_rows).collect()])

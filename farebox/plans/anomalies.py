@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.dates import iso_weekday
 from farebox.operators.dedup import unique_changes, unique_tickets
+from farebox.session import checkpoint_dir
 from farebox.sources.tables import as_tables
 
 
@@ -34,21 +35,26 @@ def overbooked_trips(source, base_dir=None) -> DataFrame:
                     (F.col("tickets_sold") - F.col("capacity")).alias("excess")))
 
 
-def late_change_rows(source, base_dir=None, *, ids_per_block: int = 1 << 20) -> DataFrame:
+def late_change_rows(source, base_dir=None, *, blocks: int | None = None) -> DataFrame:
     """Change-feed rows whose change time is earlier than a row delivered before them.
 
-    The running maximum of ``changed_at`` in arrival order is a prefix scan.
-    It is computed without a single-partition window: rows are cut into blocks
-    of at most ``ids_per_block`` consecutive change ids; each block's maximum
-    is combined over the (few) preceding blocks, and the in-block running
-    maximum is a window partitioned by block.
+    The running maximum of ``changed_at`` in arrival order is a prefix scan,
+    computed without a single-partition window over the feed: the feed is
+    range-partitioned on change_id into ``blocks`` balanced blocks (default:
+    the shuffle partition count); each block's maximum is combined over the
+    blocks before it (a window over at most ``blocks`` rows), and the
+    in-block running maximum is a window partitioned by block.  The numbered
+    feed is checkpointed, since it is used twice and range bounds are sampled.
     """
     t = as_tables(source, base_dir)
-    changes = unique_changes(t.ticket_changes).select(
-        "change_id", "changed_at",
-        F.floor(F.col("change_id") / ids_per_block).alias("block"))
+    spark = t.spark
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    changes = (unique_changes(t.ticket_changes).select("change_id", "changed_at")
+               .repartitionByRange(n, "change_id")
+               .withColumn("block", F.spark_partition_id())
+               .checkpoint(eager=True))
     block_max = changes.groupBy("block").agg(F.max("changed_at").alias("block_max"))
-    # One row per block: the unpartitioned window runs over the block count only.
     before = block_max.select(
         "block", F.max("block_max").over(
             Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
@@ -56,7 +62,7 @@ def late_change_rows(source, base_dir=None, *, ids_per_block: int = 1 << 20) ->
     in_block = Window.partitionBy("block").orderBy("change_id").rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = (changes.withColumn("block_prefix", F.max("changed_at").over(in_block))
-               .join(before, "block")
+               .join(F.broadcast(before), "block")
                .withColumn("latest_earlier", F.greatest("block_prefix", "prior_max")))
     return (scanned.where(F.col("changed_at") < F.col("latest_earlier"))
             .select("change_id", "changed_at", "latest_earlier",

@@ -130,3 +130,18 @@ def month_name(col: str | Column) -> Column:
     """Full English month name."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "MMMM")
+
+
+def wall_clock_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A zone-less timestamp literal with exactly this wall-clock time.
+
+    Built from text, so the session time zone cannot shift it (a Python
+    datetime literal would pass through the session zone).
+    """
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.dates import wall_clock_literal
 from farebox.functions.values import as_text
 from farebox.operators import changes as ops
 from farebox.operators.change_feed import latest_images, merge_changes
@@ -218,7 +219,7 @@ def audit_ticket_changes(source, base_dir=None, *, as_of=AUDIT_AS_OF, user=AUDIT
     after = merge_changes(before, changes, "ticket_id", TICKET_VALUE_COLUMNS,
                           PROTECTED_TICKET_COLUMNS)
     log = ops.audit_changes(before, after, "ticket_id", TICKET_VALUE_COLUMNS, "tickets",
-                            F.lit(as_of), F.lit(user), as_text, mode=mode,
+                            wall_clock_literal(as_of), F.lit(user), as_text, mode=mode,
                             touched=touched if mode == "literal" else None)
     if write:
         name = "tb_audit" if mode == "net" else "tb_audit_literal"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.functions.dates import wall_clock_literal
 from farebox.operators import changes as ops
 from farebox.operators.identity import consecutive_ids
 from farebox.plans.operations_model import BY_NAME, REFERENCES, Table
@@ -125,7 +126,7 @@ def complete_insert(table: str, batch: DataFrame, as_of: dt.datetime,
         if col.default == "today":
             value = F.lit(as_of.date() if isinstance(as_of, dt.datetime) else as_of)
         elif col.default == "now":
-            value = F.lit(as_of).cast("timestamp_ntz")
+            value = wall_clock_literal(as_of)
         elif col.default == "user":
             value = F.lit(user)
         else:

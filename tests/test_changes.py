@@ -212,3 +212,16 @@ def test_guard_jobs_write_only_accepted_batches(spark, odd_dir):
     assert changes.guard_trip_year_range(good, out_dir=out).count() == 0
     written = runs(spark, out, "trips_guarded")
     assert len(written) == 1 and spark.read.parquet(written[0]).count() == good.trips.count()
+
+
+def test_audit_date_does_not_depend_on_the_session_time_zone(spark, sf_small):
+    from farebox.sources.tables import Tables
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = changes.audit_ticket_changes(Tables(spark, sf_small), write=False).first()
+            assert row.audit_date == dt.datetime(2018, 2, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -71,14 +71,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int,
+                partition_by: Sequence[str] = ()) -> str:
     """Write one micro-batch's rows; a retried batch writes a new attempt folder.
 
     Rows carry ``_batch``.  Readers take one completed attempt per batch, so a
     batch replayed after a failure is neither lost nor counted twice.
     """
-    path = join_path(root, name, f"batch={batch_id:012d}", f"attempt={uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    path = join_path(root, name, f"batch={batch_id:012d}", f"attempt=a{uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -105,7 +109,10 @@ def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame
     paths = completed_batch_paths(spark, root, name)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    # The table root is the base path: batch and attempt folders (and any
+    # partition folders inside an attempt) are then read consistently.
+    df = spark.read.schema(schema).option("basePath", join_path(root, name)).parquet(*paths)
+    return df.select(*schema.fieldNames())
 
 
 def publish_bucketed(df: DataFrame, root: str, name: str, key: str, buckets: int,

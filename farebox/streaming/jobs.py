@@ -22,7 +22,7 @@ from farebox.plans.changes import PROTECTED_TICKET_COLUMNS
 from farebox.plans.common import count_if
 from farebox.session import checkpoint_dir, join_path
 from farebox.sources.schemas import SCHEMAS, TICKET_COLUMNS, TICKET_VALUE_COLUMNS
-from farebox.sources.store import job_root, read_batches, write_batch
+from farebox.sources.store import job_root, publish, read_batches, runs, write_batch
 from farebox.sources.tables import Tables
 from farebox.streaming.sources import event_time, feed_id, table_stream, wall_clock
 
@@ -199,8 +199,11 @@ def stream_price_change_alerts(spark: SparkSession, base_dir: str, *,
 
 # --- change-feed processor: current ticket table and per-change audit ------------------------
 
+MAX_BUCKETS = 1024
+
 _CHANGE_SCHEMA = T.StructType(list(SCHEMAS["ticket_changes"].fields)
-                              + [T.StructField("_batch", T.LongType())])
+                              + [T.StructField("_batch", T.LongType()),
+                                 T.StructField("_bucket", T.IntegerType())])
 _PATCH_SCHEMA = T.StructType(list(SCHEMAS["tickets"].fields)
                              + [T.StructField("_present", T.BooleanType()),
                                 T.StructField("_batch", T.LongType())])
@@ -210,32 +213,70 @@ _AUDIT_SCHEMA = T.StructType([
     T.StructField("old_value", T.StringType()), T.StructField("new_value", T.StringType()),
     T.StructField("username", T.StringType()), T.StructField("audit_date", T.TimestampNTZType()),
     T.StructField("_batch", T.LongType())])
+_BASE_SCHEMA = T.StructType(list(SCHEMAS["tickets"].fields)
+                            + [T.StructField("_bucket", T.IntegerType())])
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Hash buckets for the processor's tables: the shuffle partition count,
+    kept between 8 and ``MAX_BUCKETS`` folders."""
+    return max(8, min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS))
+
+
+def ticket_bucket(buckets: int):
+    """The hash bucket of a ticket: the folder its rows live in."""
+    return F.pmod(F.xxhash64("ticket_id"), F.lit(buckets)).cast("int")
 
 
-def process_change_batch(batch: DataFrame, batch_id: int, tickets: DataFrame, sink: str) -> None:
+def base_snapshot(tickets: DataFrame, places: StreamPlaces, buckets: int) -> str:
+    """The starting ticket table, written once with copies removed and split
+    into hash-bucket folders, so each micro-batch reads only the buckets of
+    the tickets it touches.  Returns the snapshot folder.
+
+    One range shuffle on (bucket, ticket_id) serves both the removal of copies
+    and the layout: each task writes one or two bucket folders.
+    """
+    spark = tickets.sparkSession
+    found = runs(spark, places.sink, "base_tickets")
+    if found:
+        return found[0]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    snapshot = (tickets.withColumn("_bucket", ticket_bucket(buckets))
+                .repartitionByRange(n, "_bucket", "ticket_id").distinct())
+    return publish(snapshot, places.sink, "base_tickets", partition_by=("_bucket",))
+
+
+def process_change_batch(batch: DataFrame, batch_id: int, base_path: str, sink: str,
+                         buckets: int) -> None:
     """Apply one micro-batch of the change feed.
 
     New changes (not seen in earlier batches) are appended to the change log.
-    Every ticket they touch is recomputed from the initial table and its
+    Every ticket they touch is recomputed from the starting table and its
     whole logged history, so a late change lands in its changed_at place:
     the ticket's new state goes to ``ticket_patches`` and its full audit to
     ``change_audit``, both superseding earlier batches for that ticket.
-    The log is written last and earlier batches are read by batch number,
-    so a replayed batch recomputes the same output.
+
+    The starting table and the log are split into hash-bucket folders; the
+    batch's bucket numbers (at most ``buckets`` small integers) become
+    partition filters, so a batch reads only the folders its tickets live in.
+    The log is written last and earlier batches are read by batch number, so
+    a replayed batch recomputes the same output.
     """
     spark = batch.sparkSession
-    earlier = read_batches(spark, sink, "change_log", _CHANGE_SCHEMA).where(
-        F.col("_batch") < batch_id)
-    new = (batch.dropDuplicates(["change_id"])
-           .join(earlier.select("change_id"), "change_id", "left_anti")).persist()
-    history = start = None
+    rows = batch.dropDuplicates(["change_id"]).withColumn("_bucket", ticket_bucket(buckets))
+    rows = rows.persist()
+    history = start = new = None
     try:
+        touched_buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        in_buckets = F.col("_bucket").isin(touched_buckets)
+        earlier = (read_batches(spark, sink, "change_log", _CHANGE_SCHEMA)
+                   .where((F.col("_batch") < batch_id) & in_buckets))
+        new = rows.join(earlier.select("change_id"), "change_id", "left_anti").persist()
         touched = new.select("ticket_id").distinct()
-        history = (earlier.drop("_batch").unionByName(new)
+        history = (earlier.drop("_batch", "_bucket").unionByName(new.drop("_bucket"))
                    .join(touched, "ticket_id", "left_semi")).persist()
-        # Only the touched tickets are read and freed of copies, so a batch
-        # costs in proportion to its own size, not the ticket table's.
-        start = unique_tickets(tickets.join(touched, "ticket_id", "left_semi")).persist()
+        start = (spark.read.schema(_BASE_SCHEMA).parquet(base_path).where(in_buckets)
+                 .drop("_bucket").join(touched, "ticket_id", "left_semi")).persist()
         state = merge_changes(start, history, "ticket_id", TICKET_VALUE_COLUMNS,
                               PROTECTED_TICKET_COLUMNS).withColumn("_present", F.lit(True))
         patches = (touched.join(state, "ticket_id", "left")
@@ -246,32 +287,40 @@ def process_change_batch(batch: DataFrame, batch_id: int, tickets: DataFrame, si
                  .withColumn("_batch", F.lit(batch_id).cast("long")))
         write_batch(patches, sink, "ticket_patches", batch_id)
         write_batch(audit, sink, "change_audit", batch_id)
-        write_batch(new.withColumn("_batch", F.lit(batch_id).cast("long")), sink,
-                    "change_log", batch_id)
+        if not new.isEmpty():
+            # One file per touched bucket; a batch without new changes adds no log folder.
+            write_batch(new.withColumn("_batch", F.lit(batch_id).cast("long"))
+                        .repartition("_bucket"), sink, "change_log", batch_id,
+                        partition_by=("_bucket",))
     finally:
-        new.unpersist()
-        for df in (history, start):
+        for df in (rows, new, history, start):
             if df is not None:
                 df.unpersist()
 
 
 def start_change_feed(changes: DataFrame, tickets: DataFrame, places: StreamPlaces,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, buckets: int | None = None) -> StreamingQuery:
+    buckets = buckets or bucket_count(tickets.sparkSession)
+    base_path = base_snapshot(tickets, places, buckets)
+
     def sink(df: DataFrame, batch_id: int):
-        process_change_batch(df, batch_id, tickets, places.sink)
+        process_change_batch(df, batch_id, base_path, places.sink, buckets)
 
     return _run(changes.writeStream.foreachBatch(sink)
                 .option("checkpointLocation", places.checkpoint), trigger)
 
 
 def current_tickets(spark: SparkSession, tickets: DataFrame, places: StreamPlaces) -> DataFrame:
-    """The ticket table now: initial rows overlaid by each touched ticket's latest state."""
+    """The ticket table now: starting rows overlaid by each touched ticket's latest state."""
     patches = read_batches(spark, places.sink, "ticket_patches", _PATCH_SCHEMA)
     latest = patches.groupBy("ticket_id").agg(
         F.max_by(F.struct(*TICKET_VALUE_COLUMNS, "_present"), "_batch").alias("v"))
     overlay = latest.where("v._present").select(
         "ticket_id", *[F.col(f"v.{c}").alias(c) for c in TICKET_VALUE_COLUMNS])
-    untouched = unique_tickets(tickets).join(latest.select("ticket_id"), "ticket_id", "left_anti")
+    found = runs(spark, places.sink, "base_tickets")
+    base = (spark.read.schema(_BASE_SCHEMA).parquet(found[0]).drop("_bucket") if found
+            else unique_tickets(tickets))
+    untouched = base.join(latest.select("ticket_id"), "ticket_id", "left_anti")
     return untouched.select(*TICKET_COLUMNS).unionByName(overlay)
 
 

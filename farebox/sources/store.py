@@ -86,8 +86,22 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int,
     return path
 
 
-def completed_batch_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """One completed attempt folder per batch, in batch order."""
+def _batch_number(folder_name: str) -> int:
+    return int(folder_name.split("=", 1)[1])
+
+
+def latest_compaction(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest completed compaction of a batch table."""
+    found = [p for p in runs(spark, root, f"{name}_compacted")]
+    if not found:
+        return None
+    best = max(found, key=lambda p: int(p.rsplit("run=", 1)[1].split("-", 1)[0]))
+    return int(best.rsplit("run=", 1)[1].split("-", 1)[0]), best
+
+
+def completed_batch_paths(spark: SparkSession, root: str, name: str,
+                          after: int = -1) -> list[str]:
+    """One completed attempt folder per batch numbered above ``after``, in batch order."""
     jvm, table, fs = _fs(spark, join_path(root, name))
     if not fs.exists(table):
         return []
@@ -95,6 +109,8 @@ def completed_batch_paths(spark: SparkSession, root: str, name: str) -> list[str
     for batch in sorted(fs.listStatus(table), key=lambda s: s.getPath().getName()):
         if not batch.isDirectory() or not batch.getPath().getName().startswith("batch="):
             continue
+        if _batch_number(batch.getPath().getName()) <= after:
+            continue
         attempts = sorted((a.getPath() for a in fs.listStatus(batch.getPath())
                            if a.isDirectory()), key=lambda p: p.getName())
         for a in attempts:
@@ -105,14 +121,40 @@ def completed_batch_paths(spark: SparkSession, root: str, name: str) -> list[str
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """All completed batches of a batch-written table (empty with ``schema`` if none)."""
-    paths = completed_batch_paths(spark, root, name)
-    if not paths:
+    """All completed batches of a batch-written table (empty with ``schema`` if none).
+
+    The newest compaction covers the batches up to its number; only the
+    batch folders after it are listed and read one by one.
+    """
+    compacted = latest_compaction(spark, root, name)
+    after = compacted[0] if compacted else -1
+    parts = []
+    if compacted:
+        parts.append(spark.read.schema(schema).parquet(compacted[1]).select(*schema.fieldNames()))
+    paths = completed_batch_paths(spark, root, name, after=after)
+    if paths:
+        # The table root is the base path: batch and attempt folders (and any
+        # partition folders inside an attempt) are then read consistently.
+        df = spark.read.schema(schema).option("basePath", join_path(root, name)).parquet(*paths)
+        parts.append(df.select(*schema.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    # The table root is the base path: batch and attempt folders (and any
-    # partition folders inside an attempt) are then read consistently.
-    df = spark.read.schema(schema).option("basePath", join_path(root, name)).parquet(*paths)
-    return df.select(*schema.fieldNames())
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def compact_batches(spark: SparkSession, root: str, name: str, schema, upto: int,
+                    partition_by: Sequence[str] = ()) -> str:
+    """Fold every batch up to ``upto`` into one compacted run of the table.
+
+    Readers then list and open one folder instead of one per batch.  Rerunning
+    it for the same batch writes an equal run, so a retry is harmless.
+    """
+    rows = read_batches(spark, root, name, schema).where(f"_batch <= {int(upto)}")
+    run = f"{int(upto):012d}-{uuid.uuid4().hex[:8]}"
+    return publish(rows, root, f"{name}_compacted", run=run, partition_by=partition_by)
 
 
 def publish_bucketed(df: DataFrame, root: str, name: str, key: str, buckets: int,

@@ -22,7 +22,8 @@ from farebox.plans.changes import PROTECTED_TICKET_COLUMNS
 from farebox.plans.common import count_if
 from farebox.session import checkpoint_dir, join_path
 from farebox.sources.schemas import SCHEMAS, TICKET_COLUMNS, TICKET_VALUE_COLUMNS
-from farebox.sources.store import job_root, publish, read_batches, runs, write_batch
+from farebox.sources.store import (compact_batches, job_root, publish, read_batches, runs,
+                                   write_batch)
 from farebox.sources.tables import Tables
 from farebox.streaming.sources import event_time, feed_id, table_stream, wall_clock
 
@@ -200,6 +201,7 @@ def stream_price_change_alerts(spark: SparkSession, base_dir: str, *,
 # --- change-feed processor: current ticket table and per-change audit ------------------------
 
 MAX_BUCKETS = 1024
+COMPACT_EVERY = 100  # micro-batches between compactions of the processor's tables
 
 _CHANGE_SCHEMA = T.StructType(list(SCHEMAS["ticket_changes"].fields)
                               + [T.StructField("_batch", T.LongType()),
@@ -247,7 +249,7 @@ def base_snapshot(tickets: DataFrame, places: StreamPlaces, buckets: int) -> str
 
 
 def process_change_batch(batch: DataFrame, batch_id: int, base_path: str, sink: str,
-                         buckets: int) -> None:
+                         buckets: int, compact_every: int = COMPACT_EVERY) -> None:
     """Apply one micro-batch of the change feed.
 
     New changes (not seen in earlier batches) are appended to the change log.
@@ -292,19 +294,29 @@ def process_change_batch(batch: DataFrame, batch_id: int, base_path: str, sink:
             write_batch(new.withColumn("_batch", F.lit(batch_id).cast("long"))
                         .repartition("_bucket"), sink, "change_log", batch_id,
                         partition_by=("_bucket",))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_change_tables(spark, sink, batch_id)
     finally:
         for df in (rows, new, history, start):
             if df is not None:
                 df.unpersist()
 
 
+def compact_change_tables(spark: SparkSession, sink: str, upto: int) -> None:
+    """Fold the processor's per-batch tables up to ``upto`` into compacted runs."""
+    compact_batches(spark, sink, "change_log", _CHANGE_SCHEMA, upto, partition_by=("_bucket",))
+    compact_batches(spark, sink, "ticket_patches", _PATCH_SCHEMA, upto)
+    compact_batches(spark, sink, "change_audit", _AUDIT_SCHEMA, upto)
+
+
 def start_change_feed(changes: DataFrame, tickets: DataFrame, places: StreamPlaces,
-                      trigger: dict | None = None, buckets: int | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, buckets: int | None = None,
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     buckets = buckets or bucket_count(tickets.sparkSession)
     base_path = base_snapshot(tickets, places, buckets)
 
     def sink(df: DataFrame, batch_id: int):
-        process_change_batch(df, batch_id, base_path, places.sink, buckets)
+        process_change_batch(df, batch_id, base_path, places.sink, buckets, compact_every)
 
     return _run(changes.writeStream.foreachBatch(sink)
                 .option("checkpointLocation", places.checkpoint), trigger)

@@ -108,3 +108,22 @@ def test_rerun_resumes_and_a_new_output_folder_starts_over(spark, sf_small, scra
     second = tempfile.mkdtemp(prefix="farebox-out-")
     for out in (first, first, second):
         assert _rows(jobs.stream_ticket_changes(spark, sf_small, out_dir=out)) == want
+
+
+def test_compacted_processor_tables_give_the_same_results(spark, sf_small):
+    from farebox.sources.store import latest_compaction
+
+    feed = _landing(sf_small, "ticket_changes", 5, reverse=True)
+    base_dir = _base_with(sf_small, feed, "ticket_changes")
+    out = tempfile.mkdtemp(prefix="farebox-out-")
+    t = Tables(spark, base_dir)
+    places = jobs.StreamPlaces(spark, base_dir, "change_feed", out)
+    for _ in range(2):  # a restart in between: the second run has nothing new to do
+        stream = jobs.table_stream(spark, base_dir, "ticket_changes", max_files_per_trigger=1)
+        query = jobs.start_change_feed(stream, t.tickets, places, compact_every=2)
+        query.awaitTermination()
+    assert latest_compaction(spark, places.sink, "change_log")[0] == 4
+    assert _rows(jobs.current_tickets(spark, t.tickets, places)) == \
+        _rows(changes.apply_ticket_changes(Tables(spark, sf_small), write=False))
+    assert _rows(jobs.current_audit(spark, places)) == \
+        _rows(changes.ticket_change_audit(Tables(spark, sf_small)))

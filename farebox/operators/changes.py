@@ -66,7 +66,11 @@ def update_from(target: DataFrame, source: DataFrame, key: str,
 
 def update_protected(target: DataFrame, updates: DataFrame, key: str,
                      protected: Sequence[str]) -> Outcome:
-    """Apply updates to every column except ``protected``; list the attempts to change those."""
+    """Apply updates to every column except ``protected``; list the attempts to change those.
+
+    ``updates`` must hold one row per key for the next state (the attempts
+    list any number of rows per key).
+    """
     other = [c for c in target.columns if c != key and c not in protected]
     cur = target.select(key, *[F.col(c).alias(f"_old_{c}") for c in protected])
     tried = updates.join(cur, key)

@@ -127,3 +127,17 @@ def test_compacted_processor_tables_give_the_same_results(spark, sf_small):
         _rows(changes.apply_ticket_changes(Tables(spark, sf_small), write=False))
     assert _rows(jobs.current_audit(spark, places)) == \
         _rows(changes.ticket_change_audit(Tables(spark, sf_small)))
+
+
+def test_a_batch_reads_only_the_buckets_it_touches(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="farebox-out-")
+    t = Tables(spark, sf_small)
+    places = jobs.StreamPlaces(spark, sf_small, "change_feed", out)
+    base = jobs.base_snapshot(t.tickets, places, jobs.bucket_count(spark))
+    again = jobs.base_snapshot(t.tickets, places, jobs.bucket_count(spark))
+    assert base == again
+    read = spark.read.schema(jobs._BASE_SCHEMA).parquet(base).where(F.col("_bucket").isin([1, 5]))
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "_bucket" in plan.split("PartitionFilters: [")[1]
+    assert read.count() == unique_tickets(t.tickets).where(
+        F.pmod(F.xxhash64("ticket_id"), F.lit(jobs.bucket_count(spark))).isin([1, 5])).count()

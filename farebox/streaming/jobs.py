@@ -245,7 +245,9 @@ def base_snapshot(tickets: DataFrame, places: StreamPlaces, buckets: int) -> str
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     snapshot = (tickets.withColumn("_bucket", ticket_bucket(buckets))
                 .repartitionByRange(n, "_bucket", "ticket_id").distinct())
-    return publish(snapshot, places.sink, "base_tickets", partition_by=("_bucket",))
+    publish(snapshot, places.sink, "base_tickets", partition_by=("_bucket",))
+    # Always the oldest completed snapshot, so every run agrees on one.
+    return runs(spark, places.sink, "base_tickets")[0]
 
 
 def process_change_batch(batch: DataFrame, batch_id: int, base_path: str, sink: str,

@@ -20,34 +20,53 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def components_via_keys(members: DataFrame, node: str = "node", key: str = "key",
-                        max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The smallest node each node can reach: (node, component) for every node of an edge.
+
+    Alternates two steps that keep all connections: every node links its larger
+    neighbours, then its smaller ones, to the smallest neighbour it knows.  A
+    chain shrinks by a constant factor per round, so the rounds grow with the
+    logarithm of the longest path.  NULL nodes and self-loops are left out.
+    """
+    def towards_least(links: DataFrame) -> DataFrame:
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        return links.join(least, "a")
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    links = _cut(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                 .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("a > b").distinct())
+    before = None
+    while before != (now := state(links)):
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = towards_least(both).where("b > a").select(
+            F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        links = _cut(towards_least(larger).select(F.explode(F.array(
+            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
+            .alias("link")).select("link.*").where("a > b").distinct())
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def components_via_keys(members: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Connected components of nodes linked by sharing a key.
 
     ``members`` holds (node, key) pairs.  Returns (node, component) for every
     node in ``members``, where component is the smallest node id reachable.
-    Keys act as hub vertices, so a key shared by many nodes costs one
-    aggregation row instead of all pairs between them.
+    Each key links its members to the smallest of them, so a key shared by many
+    nodes costs one link per node and not all pairs between them.
     """
     members = _cut(members.select(node, key).distinct())
-    labels = _cut(members.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        hub = (members.join(labels, node).groupBy(key)
-               .agg(F.min("label").alias("hub_label")))
-        proposed = (members.join(hub, key).groupBy(node)
-                    .agg(F.min("hub_label").alias("proposed")))
-        updated = _cut(labels.join(proposed, node, "left").select(
-            node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed")))
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
-def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
-                  max_rounds: int = 10000) -> DataFrame:
+    least = members.groupBy(key).agg(F.min(node).alias("least"))
+    found = connected_components(members.join(least, key).select(node, "least"), node, "least")
+    return (members.select(node).distinct().join(
+        found.withColumnRenamed("node", node), node, "left")
+        .select(node, F.coalesce("component", node).alias("component")))
+
+
+def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest edges from each node to every node it can reach (src != dst).
 
     Breadth-first from all sources at once: each round extends the newest
@@ -58,15 +77,13 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
                             F.lit(1).alias("hops")))
     frontier = reached
     hops = 1
-    for _ in range(max_rounds):
+    while not frontier.isEmpty():
         hops += 1
         step = (frontier.join(e, frontier["dst"] == e["a"])
                 .select("src", F.col("b").alias("dst")).where("src <> dst").distinct()
                 .join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
                 .withColumn("hops", F.lit(hops)))
         step = _cut(step)
-        if step.isEmpty():
-            break
         # A union of checkpointed steps: its lineage stays one level deep.
         reached = reached.unionByName(step)
         frontier = step

@@ -11,7 +11,6 @@ by one to confirm an overlap that tolerates substituted words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +23,17 @@ from farebox.llm.membership import bitmap_of, may_hold
 
 # Which words of a window each mask reads.
 MASKS = ("11011011", "1110010111", "1100110101", "101101111")
-WORDS = re.compile(r"\w+")
+# ASCII letters in lower case; a space for everything else in ASCII but digits.
+PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+TOGETHER = 256  # documents hashed at once
 FILTER_BITS = 24
 AROUND = 24  # words kept on each side of a match, to follow the overlap past its last match
 MISMATCH = 4  # matching words that outweigh one substituted word: four in five must match
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, WORDS.findall((text or "").lower())), np.uint64)
+def word_hashes(text: bytes | None) -> np.ndarray:
+    words = (text or b"").translate(PLAIN).split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def masked_hashes(words: np.ndarray, number: int) -> np.ndarray:
@@ -49,6 +51,31 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(hashes, np.uint64).view(np.int64)
 
 
+def candidate_stretches(texts: list[np.ndarray], present) -> Iterator[tuple]:
+    """Stretches of the texts around windows that a test item may have.
+
+    Gives the text's number, the hashes of the stretch's words, and hash and
+    place of each such window in it.
+    """
+    ends = np.cumsum([len(t) for t in texts])
+    words, hits = np.concatenate(texts), []
+    for number, mask in enumerate(MASKS):
+        found = masked_hashes(words, number)
+        at = np.flatnonzero(may_hold(present, found))
+        at = at[at + len(mask) <= ends[np.searchsorted(ends, at, "right")]]  # not across two texts
+        hits.append((at, found[at]))
+    at, found = (np.concatenate(x) for x in zip(*hits))
+    order = np.argsort(at, kind="stable")
+    at, found = at[order], found[order]
+    text = np.searchsorted(ends, at, "right")
+    apart = np.flatnonzero((np.diff(at) > AROUND) | (np.diff(text) > 0)) + 1
+    for part in np.split(np.arange(len(at)), apart) if len(at) else ():
+        number = text[part[0]]
+        begin = max(ends[number] - len(texts[number]), at[part[0]] - AROUND)
+        end = min(ends[number], at[part[-1]] + 2 * AROUND)
+        yield number, _signed(words[begin:end]), _signed(found[part]), at[part] - begin
+
+
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """The best run of matching words where item word i meets document word i + shift.
 
@@ -70,8 +97,8 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
     """key, item and words: the longest overlap of each document with each test item it shares one with.
 
     An overlap counts from ``min_words`` matching words, or from all words of a
-    shorter item; at most one word in five is substituted.  Case and punctuation
-    don't matter.  Items with fewer words than the shortest mask, NULL texts and
+    shorter item; at most one word in five is substituted.  ASCII case and
+    punctuation don't matter.  Items with fewer words than the shortest mask, NULL texts and
     documents without overlap give no row.  Repeated rows give one row per key and item.
     """
     kinds = {c: df.schema[c].dataType.simpleString() for c, df in ((key, documents), (item, tests))}
@@ -84,7 +111,7 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
                     found = masked_hashes(words, number)
                     yield pd.DataFrame({"item": item_id, "hash": _signed(found), "item_at": np.arange(len(found))})
 
-    items = tests.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where(
+    items = tests.select(F.col(item).alias("item"), F.col(item_text).cast("binary").alias("text")).where(
         "item is not null and text is not null").distinct()
     table = items.mapInPandas(seeds, f"item {kinds[item]}, hash long, item_at long")
     present = bitmap_of(table, "hash", FILTER_BITS)
@@ -92,23 +119,13 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc, said in zip(batch["key"], batch["text"]):
-                words = word_hashes(said)
-                hits = [(at, h[at]) for n in range(len(MASKS)) if len(h := masked_hashes(words, n))
-                        for at in [np.flatnonzero(may_hold(present, h))] if len(at)]
-                if not hits:
-                    continue
-                at, found = (np.concatenate(x) for x in zip(*hits))
-                order = np.argsort(at, kind="stable")
-                at, found = at[order], found[order]
-                # Matches close to each other share one stretch of the document.
-                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > AROUND) + 1):
-                    begin = max(0, at[part[0]] - AROUND)
-                    out.append((doc, _signed(words[begin:at[part[-1]] + 2 * AROUND]),
-                                _signed(found[part]), at[part] - begin))
+            for top in range(0, len(batch), TOGETHER):
+                keys = batch["key"].iloc[top:top + TOGETHER].tolist()
+                texts = [word_hashes(t) for t in batch["text"].iloc[top:top + TOGETHER]]
+                out += [(keys[doc], *stretch) for doc, *stretch in candidate_stretches(texts, present)]
             yield pd.DataFrame(out, columns=["key", "words", "hashes", "places"])
 
-    scanned = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null").mapInPandas(
+    scanned = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).where("key is not null").mapInPandas(
         scan, f"key {kinds[key]}, words array<long>, hashes array<long>, places array<long>")
     lined_up = (scanned.select("key", "words", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place"))
                 .join(table, "hash")

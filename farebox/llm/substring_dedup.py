@@ -15,6 +15,7 @@ Spark finds the first document by aggregation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -63,9 +64,11 @@ def runs(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def repeated_windows(passages: list[bytes], owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(passage, offset) of every window that a passage with a smaller owner has too.
 
-    Sorting ranks all sequences of 1, 2, 4, ... words, so equal ranks mean equal words.
+    Sorting ranks all sequences of 1, 2, 4, ... words, so equal ranks mean equal
+    words.  Equal passages are sorted once.
     """
-    split = [p.split() for p in passages]
+    text, distinct = pd.factorize(np.array(passages, object))
+    split = [p.split() for p in distinct]
     sizes = np.array([len(s) for s in split])
     rank = pd.factorize(np.array([w for s in split for w in s], object))[0].astype(np.uint64)
     reach = 1
@@ -73,30 +76,31 @@ def repeated_windows(passages: list[bytes], owners: np.ndarray, width: int) -> t
         step = min(reach, width - reach)
         _, rank = np.unique(rank[:-step] << np.uint64(32) | rank[step:], return_inverse=True)
         rank, reach = rank.astype(np.uint64), reach + step
-    passage = np.repeat(np.arange(len(split)), sizes)
-    offset = np.arange(len(passage)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    whole = np.flatnonzero(offset + width <= sizes[passage])
-    rank, owner = rank[whole].astype(np.int64), owners[passage[whole]]
+    begin, windows = np.cumsum(sizes) - sizes, sizes - width + 1
+    # Every window of every passage, the equal ones included.
+    passage = np.repeat(np.arange(len(text)), windows[text])
+    offset = np.arange(len(passage)) - np.repeat(np.cumsum(windows[text]) - windows[text], windows[text])
+    rank, owner = rank[begin[text[passage]] + offset].astype(np.int64), owners[passage]
     smallest = np.full(rank.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, rank, owner)
-    late = whole[smallest[rank] < owner]
+    late = smallest[rank] < owner
     return passage[late], offset[late]
 
 
-def _covered(texts: pd.Series, ranges: pd.Series) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    for text, found in zip(texts, ranges):
-        words = (text or b"").split()
-        change = np.zeros(len(words) + 1, np.int64)
-        for r in found if found is not None else ():
-            change[r["first"]] += 1
-            change[r["end"]] -= 1
-        yield words, np.cumsum(change[:-1]) > 0
+def _remainder(text: bytes | None, ranges) -> tuple[str, int, int]:
+    words = (text or b"").split()
+    if ranges is None:
+        return b" ".join(words).decode(), len(words), 0
+    change = np.zeros(len(words) + 1, np.int64)
+    for r in ranges:
+        change[r["first"]] += 1
+        change[r["end"]] -= 1
+    kept = np.cumsum(change[:-1]) == 0
+    return b" ".join(compress(words, kept)).decode(), len(words), int((~kept).sum())
 
 
 def _without(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(b" ".join([w for w, gone in zip(words, covered) if not gone] if covered.any() else words)
-                          .decode(), len(words), int(covered.sum())) for words, covered in _covered(texts, ranges)],
-                        columns=["text", "n_words", "n_removed"])
+    return pd.DataFrame([_remainder(t, r) for t, r in zip(texts, ranges)], columns=["text", "n_words", "n_removed"])
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
@@ -110,16 +114,18 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     def minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, said in zip(batch["doc"], batch["text"]):
-                found, times = np.unique(runs(said.split(), width)[0], return_counts=True)
-                if len(found):
-                    yield pd.DataFrame({"least": found.view(np.int64), "doc": doc, "runs": times})
+            found = [np.unique(runs(said.split(), width)[0], return_counts=True) for said in batch["text"]]
+            if found:
+                yield pd.DataFrame({"least": np.concatenate([f for f, _ in found]).view(np.int64),
+                                    "doc": np.repeat(batch["doc"].to_numpy(), [len(f) for f, _ in found]),
+                                    "runs": np.concatenate([times for _, times in found])})
 
     shared = (texts.mapInPandas(minimisers, "least long, doc long, runs long").groupBy("least")
               .agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.sum("runs").alias("runs")).where("a < b")
               .select("least", "runs")).checkpoint()
     wanted = bitmap_of(shared, "least", FILTER_BITS)
-    hot = bitmap_of(shared.where(F.col("runs") > HOT), "least", FILTER_BITS)
+    frequent = shared.where(F.col("runs") > HOT)
+    hot = bitmap_of(frequent, "least", FILTER_BITS)
 
     def travelling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,11 +160,13 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     buckets = (sent.where("digest is null").groupBy("least").agg(
         F.collect_list(F.struct("doc", "at", "passage")).alias("runs")).where(F.size("runs") > 1).select("runs"))
     found = buckets.mapInArrow(sort_bucket, "doc long, first long, end long")
+    if frequent.isEmpty():  # no window travels as a digest, so the texts needn't be read for them
+        return found.withColumnRenamed("doc", key)
     windows = sent.where("digest is not null").select("doc", "at", "digest")
     earliest = windows.groupBy("digest").agg(F.min("doc").alias("earliest"))
-    frequent = windows.join(earliest, "digest").where("earliest < doc").select(
+    late = windows.join(earliest, "digest").where("earliest < doc").select(
         "doc", F.col("at").alias("first"), (F.col("at") + width).alias("end"))
-    return found.unionByName(frequent).withColumnRenamed("doc", key)
+    return found.unionByName(late).withColumnRenamed("doc", key)
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:

@@ -37,16 +37,24 @@ def build_session(master: str | None = None, app_name: str = "farebox",
     return builder.getOrCreate()
 
 
+def _on_cluster(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master != "local" and not master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster names it.
 
-    Without that setting, a ``_checkpoints`` folder under the job output
-    root is used.  The folder is also given to the SparkContext when it has
+    Without that setting a local session uses a ``_checkpoints`` folder under
+    the job output root; on a cluster that is an error, since executors share
+    no local folder.  The folder is also given to the SparkContext when it has
     none, so ``DataFrame.checkpoint`` writes there.
     """
     sc = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not value and not sc.getCheckpointDir() and _on_cluster(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not value:
         value = sc.getCheckpointDir() or join_path(output_root(spark), "_checkpoints")
     if sc.getCheckpointDir() is None:
@@ -57,11 +65,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs publish their tables.
 
-    ``farebox.output.dir`` wins; otherwise the session's warehouse folder.
+    ``farebox.output.dir`` wins; otherwise the session's warehouse folder, which
+    on a cluster must not be the default one on the local disk.
     """
     value = spark.conf.get("farebox.output.dir", None)
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir")
+        if _on_cluster(spark) and value.startswith(("file:", "/")) and value.rstrip("/").endswith("/spark-warehouse"):
+            raise ValueError("set farebox.output.dir to a folder that all executors share")
     return value.rstrip("/")
 
 

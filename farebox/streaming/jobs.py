@@ -41,6 +41,7 @@ class StreamPlaces:
     def __init__(self, spark: SparkSession, base_dir: str, job: str,
                  out_dir: str | None = None, checkpoint: str | None = None):
         root = job_root(spark, out_dir)
+        self.spark = spark
         self.sink = join_path(root, "streams", job, feed_id(base_dir.rstrip("/"), job))
         self.checkpoint = checkpoint or join_path(
             checkpoint_dir(spark), "streams", job, feed_id(base_dir.rstrip("/"), job, self.sink))
@@ -200,7 +201,6 @@ def stream_price_change_alerts(spark: SparkSession, base_dir: str, *,
 
 # --- change-feed processor: current ticket table and per-change audit ------------------------
 
-MAX_BUCKETS = 1024
 COMPACT_EVERY = 100  # micro-batches between compactions of the processor's tables
 
 _CHANGE_SCHEMA = T.StructType(list(SCHEMAS["ticket_changes"].fields)
@@ -219,10 +219,18 @@ _BASE_SCHEMA = T.StructType(list(SCHEMAS["tickets"].fields)
                             + [T.StructField("_bucket", T.IntegerType())])
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Hash buckets for the processor's tables: the shuffle partition count,
-    kept between 8 and ``MAX_BUCKETS`` folders."""
-    return max(8, min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS))
+def bucket_count(places: StreamPlaces, wanted: int | None = None) -> int:
+    """Hash buckets (folders) of the processor's tables, fixed by its first run.
+
+    The first run takes ``wanted``, or else the session's shuffle partition
+    count, and stores it with the tables; later runs read it from there, so a
+    restart with other settings looks for tickets where they are.
+    """
+    spark = places.spark
+    if not runs(spark, places.sink, "bucket_count"):
+        n = wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        publish(spark.createDataFrame([(n,)], "buckets int"), places.sink, "bucket_count")
+    return spark.read.parquet(runs(spark, places.sink, "bucket_count")[0]).first()["buckets"]
 
 
 def ticket_bucket(buckets: int):
@@ -314,7 +322,7 @@ def compact_change_tables(spark: SparkSession, sink: str, upto: int) -> None:
 def start_change_feed(changes: DataFrame, tickets: DataFrame, places: StreamPlaces,
                       trigger: dict | None = None, buckets: int | None = None,
                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    buckets = buckets or bucket_count(tickets.sparkSession)
+    buckets = bucket_count(places, buckets)
     base_path = base_snapshot(tickets, places, buckets)
 
     def sink(df: DataFrame, batch_id: int):

@@ -39,10 +39,10 @@ def event_time(spark: SparkSession, col: str) -> Column:
     to the feed's own wall-clock hours in any session time zone.
     """
     tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_utc_timestamp(F.col(col).cast("timestamp"), tz)
+    return F.from_utc_timestamp(F.col(col).cast("timestamp"), tz)
 
 
 def wall_clock(spark: SparkSession, col: Column) -> Column:
     """The inverse of ``event_time``: back to a zone-less timestamp."""
     tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.from_utc_timestamp(col, tz).cast("timestamp_ntz")
+    return F.to_utc_timestamp(col, tz).cast("timestamp_ntz")

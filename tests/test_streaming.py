@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -133,11 +134,50 @@ def test_a_batch_reads_only_the_buckets_it_touches(spark, sf_small):
     out = tempfile.mkdtemp(prefix="farebox-out-")
     t = Tables(spark, sf_small)
     places = jobs.StreamPlaces(spark, sf_small, "change_feed", out)
-    base = jobs.base_snapshot(t.tickets, places, jobs.bucket_count(spark))
-    again = jobs.base_snapshot(t.tickets, places, jobs.bucket_count(spark))
+    base = jobs.base_snapshot(t.tickets, places, jobs.bucket_count(places))
+    again = jobs.base_snapshot(t.tickets, places, jobs.bucket_count(places))
     assert base == again
     read = spark.read.schema(jobs._BASE_SCHEMA).parquet(base).where(F.col("_bucket").isin([1, 5]))
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "_bucket" in plan.split("PartitionFilters: [")[1]
     assert read.count() == unique_tickets(t.tickets).where(
-        F.pmod(F.xxhash64("ticket_id"), F.lit(jobs.bucket_count(spark))).isin([1, 5])).count()
+        F.pmod(F.xxhash64("ticket_id"), F.lit(jobs.bucket_count(places))).isin([1, 5])).count()
+
+
+def test_a_restart_with_other_shuffle_partitions_loses_no_ticket(spark, sf_small):
+    """The second run finds the tickets that the first one laid out, whatever the session says now."""
+    feed = _landing(sf_small, "ticket_changes", 4)
+    base_dir = _base_with(sf_small, feed, "ticket_changes")
+    places = jobs.StreamPlaces(spark, base_dir, "change_feed", tempfile.mkdtemp(prefix="farebox-out-"))
+    t, before = Tables(spark, base_dir), spark.conf.get("spark.sql.shuffle.partitions")
+    *early, late = sorted(os.listdir(feed))
+    delivered = tempfile.mkdtemp(prefix="farebox-feed-")
+    stream = spark.readStream.schema(jobs.SCHEMAS["ticket_changes"]).parquet(delivered)
+    try:
+        for name in early:
+            shutil.copy(os.path.join(feed, name), delivered)
+        jobs.start_change_feed(stream, t.tickets, places).awaitTermination()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        shutil.copy(os.path.join(feed, late), delivered)
+        jobs.start_change_feed(stream, t.tickets, places).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _rows(jobs.current_tickets(spark, t.tickets, places)) == \
+        _rows(changes.apply_ticket_changes(Tables(spark, sf_small), write=False))
+    assert _rows(jobs.current_audit(spark, places)) == \
+        _rows(changes.ticket_change_audit(Tables(spark, sf_small)))
+
+
+def test_hours_are_the_feeds_own_in_a_zone_with_odd_minutes(spark):
+    from farebox.streaming.sources import event_time, wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Kathmandu", "America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.sql("SELECT TIMESTAMP_NTZ '2017-03-01 10:20:00' AS at").select(
+                F.window(event_time(spark, "at"), "1 hour").alias("w")).select(
+                wall_clock(spark, F.col("w.start")).cast("string")).first()
+            assert row[0] == "2017-03-01 10:00:00", zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -58,7 +58,7 @@ def route_revenue_tails(source, base_dir=None, *, year=2017, lo=0.1, hi=0.9) ->
     per_trip = tickets_per_trip(t, where=in_months("purchase_date", year), revenue=True)
     per_route = (per_trip.join(t.trips.select("trip_id", "route_id"), "trip_id")
                  .join(t.routes.select("route_id"), "route_id")
-                 .groupBy("route_id").agg(F.sum("revenue").alias("total_revenue")))
+                 .groupBy("route_id").agg(F.sum("revenue").cast("decimal(20,2)").alias("total_revenue")))
     # One row per route: the unpartitioned window sees at most the route count.
     ranked = per_route.withColumn(
         "pr", F.percent_rank().over(Window.orderBy(F.asc_nulls_first("total_revenue"))))
@@ -142,7 +142,7 @@ def best_departure_per_weekday(source, base_dir=None, *, origin=1,
     per_slot = (tickets_per_trip(t, revenue=True, on_trips=trips)
                 .join(trips, "trip_id")
                 .groupBy("weekday_id", "weekday_name", "scheduled_start_time")
-                .agg(F.sum("revenue").alias("Generated_Revenue")))
+                .agg(F.sum("revenue").cast("decimal(20,2)").alias("Generated_Revenue")))
     best = top_k_per_group(per_slot, ["weekday_id"],
                            [F.desc_nulls_last("Generated_Revenue"),
                             F.asc("scheduled_start_time")])
@@ -209,7 +209,7 @@ def top_sellers_discount_revenue(source, base_dir=None, *, year=2017, k=5) -> Da
                      .join(route_days(t, names=WEEKEND_NAMES, exclude=True)
                            .select("route_id"), "route_id"))
     per_employee = (per_trip.join(weekday_trips, "trip_id")
-                    .groupBy("employee_id").agg(F.sum("revenue").alias("TotalRevenue")))
+                    .groupBy("employee_id").agg(F.sum("revenue").cast("decimal(20,2)").alias("TotalRevenue")))
     return top_k(_with_employee(per_employee, t), k,
                  [F.desc_nulls_last("TotalRevenue"), F.asc("employee_id")]).select(
         "employee_id", "first_name", "last_name", "TotalRevenue")
@@ -343,7 +343,7 @@ def top_customers(source, base_dir=None, *, year=2016, months=(1, 2, 3, 4), afte
                 .agg(F.count("*").alias("n"), F.sum("final_price").alias("revenue")))
     per_customer = (per_trip.join(trips, "trip_id").groupBy("customer_id")
                     .agg(F.sum("n").alias("tickets_bought"),
-                         F.sum("revenue").alias("total_revenue"))
+                         F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"))
                     .join(t.customers.select("customer_id", "first_name", "last_name"),
                           "customer_id"))
     return top_k(per_customer, k, [F.desc("tickets_bought"), F.asc("customer_id")]).select(

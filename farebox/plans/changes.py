@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import wall_clock_literal
 from farebox.functions.values import as_text
 from farebox.operators import changes as ops
-from farebox.operators.change_feed import latest_images, merge_changes
+from farebox.operators.change_feed import latest_images, merge_changes, replay_changes
 from farebox.operators.identity import consecutive_ids
 from farebox.operators.dedup import unique_changes, unique_tickets
 from farebox.plans import model
@@ -167,19 +167,35 @@ def merged_tickets(t) -> DataFrame:
                          "ticket_id", TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS)
 
 
-def price_change_attempts(source, base_dir=None) -> DataFrame:
-    """Inserts and updates of existing tickets whose price differs from the stored price."""
+def price_change_attempts(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:
+    """Inserts and updates of existing tickets whose price differs from the stored price.
+
+    The latest image of each such ticket is applied with its price kept, and the
+    resulting ticket table is published as ``tickets_price_kept``.
+    """
     t = as_tables(source, base_dir)
     tried = unique_changes(t.ticket_changes, F.col("op").isin("U", "I"))
-    current = unique_tickets(t.tickets, "final_price")
-    outcome = ops.update_protected(current, tried.select("change_id", "ticket_id", "final_price"),
-                                   "ticket_id", PROTECTED_TICKET_COLUMNS)
-    attempts = outcome.violations.select(
+    current = unique_tickets(t.tickets, by_key=True)
+    attempts = ops.update_protected(
+        current.select("ticket_id", "final_price"), tried.select("change_id", "ticket_id", "final_price"),
+        "ticket_id", PROTECTED_TICKET_COLUMNS).violations.select(
         "change_id", "ticket_id", F.col("_old_final_price").alias("old_price"),
         F.col("final_price").alias("attempted_price"))
+    refused = tried.join(attempts.select("change_id"), "change_id", "left_semi")
+    images = latest_images(refused, "ticket_id", TICKET_VALUE_COLUMNS)
+    publish(ops.update_protected(current, images, "ticket_id", PROTECTED_TICKET_COLUMNS).next_state,
+            job_root(t.spark, out_dir), "tickets_price_kept")
     return attempts.withColumn("attempt_count", attempts.select(F.count("*")).scalar())
 
 
+def price_attempts_in_order(t) -> DataFrame:
+    """Changes that tried to alter the price their ticket had when they came."""
+    replayed = replay_changes(unique_tickets(t.tickets), unique_changes(t.ticket_changes), "ticket_id",
+                              TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS)
+    return replayed.where(F.col("op").isin("U", "I") & F.col("_present_before")
+                          & ~F.col("final_price").eqNullSafe(F.col("_before_final_price")))
+
+
 def apply_ticket_changes(source, base_dir=None, *, out_dir: str | None = None,
                          write: bool = True) -> DataFrame:
     """Merge the change feed into the ticket table and publish the next version.
@@ -194,7 +210,7 @@ def apply_ticket_changes(source, base_dir=None, *, out_dir: str | None = None,
         return merged
     root = job_root(t.spark, out_dir)
     path = publish(merged, root, "tickets_merged")
-    publish(price_change_attempts(t).agg(F.count("*").alias("price_change_attempts")),
+    publish(price_attempts_in_order(t).agg(F.count("*").alias("price_change_attempts")),
             root, "tickets_merged_report")
     return t.spark.read.parquet(path).select(*TICKET_COLUMNS)
 

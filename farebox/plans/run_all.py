@@ -50,7 +50,7 @@ def run_all_reports(source, base_dir=None, *, out_dir: str | None = None) -> Dat
     root = job_root(t.spark, out_dir)
     run = new_run_id()
     buckets = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    tickets = publish_bucketed(unique_tickets(t.tickets), root, "reports/_unique_tickets",
+    tickets = publish_bucketed(unique_tickets(t.tickets, by_key=True), root, "reports/_unique_tickets",
                                "ticket_id", buckets, run=run)
     t = t.with_table("tickets", tickets)
     written = []

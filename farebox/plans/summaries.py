@@ -215,3 +215,28 @@ def top_sellers_per_month(source, base_dir=None, *, k: int = 3) -> DataFrame:
     return (ranked.where(F.col("rank") <= k)
             .select("month", "rank", "employee_id", "first_name", "last_name", "tickets",
                     "revenue"))
+
+
+def trip_profit(source, base_dir=None) -> DataFrame:
+    """Revenue less refunds and fuel cost for every trip, trips without any included.
+
+    Refunds count once processed.  Refunds and fuel readings are summed per
+    ticket and per trip before they are joined, so each counts once.
+    """
+    t = as_tables(source, base_dir)
+    refunds = (t.refunds.where(F.lower(F.trim("status")) == "processed")
+               .groupBy("ticket_id").agg(F.sum("amount").alias("refunded")))
+    sold = (unique_tickets(t.tickets, "ticket_id", "trip_id", "final_price")
+            .join(refunds, "ticket_id", "left").groupBy("trip_id")
+            .agg(F.sum("final_price").alias("revenue"), F.sum("refunded").alias("refunded")))
+    fuel = (t.fuel_log.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
+            .agg(F.sum(F.col("fuel_used") * F.col("cost_per_gallon")).alias("fuel_cost")))
+
+    def amount(name: str, kind: str):
+        return F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+
+    return (t.trips.select("trip_id", "route_id").join(sold, "trip_id", "left").join(fuel, "trip_id", "left")
+            .select("trip_id", "route_id", amount("revenue", "decimal(20,2)"),
+                    amount("refunded", "decimal(20,2)"), amount("fuel_cost", "decimal(25,4)"))
+            .withColumn("profit", (F.col("revenue") - F.col("refunded") - F.col("fuel_cost"))
+                        .cast("decimal(26,4)")))

@@ -225,3 +225,14 @@ def test_audit_date_does_not_depend_on_the_session_time_zone(spark, sf_small):
             assert row.audit_date == dt.datetime(2018, 2, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_price_attempts_count_against_the_price_at_that_moment(spark):
+    """A ticket deleted and inserted again has the new price from then on."""
+    at = lambda minute: dt.datetime(2018, 1, 1, 10, minute)
+    change = lambda n, op, price: dict(ticket(1, 1, final_price=M(price)), change_id=n, op=op,
+                                       changed_at=at(n), username="ann")
+    t = tables(spark, tickets=[ticket(1, 1)], ticket_changes=[
+        change(1, "U", "12.00"), change(2, "D", "10.00"), change(3, "I", "20.00"),
+        change(4, "U", "20.00"), change(5, "U", "10.00")])
+    assert sorted(r["change_id"] for r in changes.price_attempts_in_order(t).collect()) == [1, 5]

@@ -33,13 +33,12 @@ def consecutive_ids(df: DataFrame, order: Sequence[str | Column], id_col: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if follow_order:
-        # Range bounds are sampled; checkpointing the partitioned rows fixes
-        # them once, so the partition sizes and the rows always agree.
-        checkpoint_dir(spark)
-        spread = df.repartitionByRange(n, *order).checkpoint(eager=True)
-    else:
-        spread = df.repartition(n, *order)
+    # Range bounds are sampled, and Spark may plan each use of a repartitioning
+    # differently; checkpointing the partitioned rows fixes them once, so the
+    # partition sizes and the rows always agree.
+    checkpoint_dir(spark)
+    spread = (df.repartitionByRange(n, *order) if follow_order
+              else df.repartition(n, *order)).checkpoint(eager=True)
     ranged = (spread.sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()

@@ -182,18 +182,59 @@ def price_change_attempts(source, base_dir=None, *, out_dir: str | None = None)
         "change_id", "ticket_id", F.col("_old_final_price").alias("old_price"),
         F.col("final_price").alias("attempted_price"))
     refused = tried.join(attempts.select("change_id"), "change_id", "left_semi")
-    images = latest_images(refused, "ticket_id", TICKET_VALUE_COLUMNS)
+    images = latest_images(refused, "ticket_id", TICKET_VALUE_COLUMNS, ("U", "I"))
     publish(ops.update_protected(current, images, "ticket_id", PROTECTED_TICKET_COLUMNS).next_state,
             job_root(t.spark, out_dir), "tickets_price_kept")
     return attempts.withColumn("attempt_count", attempts.select(F.count("*")).scalar())
 
 
-def price_attempts_in_order(t) -> DataFrame:
-    """Changes that tried to alter the price their ticket had when they came."""
+def _changes_in_order(t) -> DataFrame:
+    """Each change of an existing ticket; ``_tries_price``: its price differs from the ticket's at that moment."""
     replayed = replay_changes(unique_tickets(t.tickets), unique_changes(t.ticket_changes), "ticket_id",
                               TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS)
-    return replayed.where(F.col("op").isin("U", "I") & F.col("_present_before")
-                          & ~F.col("final_price").eqNullSafe(F.col("_before_final_price")))
+    return replayed.where("_present_before").withColumn(
+        "_tries_price", ~F.col("final_price").eqNullSafe(F.col("_before_final_price")))
+
+
+def price_attempts_in_order(t) -> DataFrame:
+    """Changes that tried to alter the price their ticket had when they came."""
+    return _changes_in_order(t).where(F.col("op").isin("U", "I") & F.col("_tries_price"))
+
+
+def price_guard_notices(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:
+    """Per user, their ticket updates and the guard's message about prices not updated.
+
+    The updates' other columns are applied with the rest of the feed, and the
+    next ticket table is published as ``tickets_price_guarded``.
+    """
+    t = as_tables(source, base_dir)
+    publish(merged_tickets(t).select(*TICKET_COLUMNS), job_root(t.spark, out_dir), "tickets_price_guarded")
+    counted = (_changes_in_order(t).where("op = 'U'").groupBy("username")
+               .agg(F.count("*").alias("updates"), F.count_if("_tries_price").alias("refused_prices")))
+    return counted.withColumn("message", F.when(F.col("refused_prices") > 0, F.format_string(
+        "%d rows not updated in final_price column due to trigger.", "refused_prices")))
+
+
+def restrict_ticket_renumbering(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:
+    """Which tickets may get a new number: those that no payment, refund or cancellation names.
+
+    They are numbered on after every ticket id in use; the next ticket table,
+    refused tickets unchanged, is published as ``tickets_renumbered``.
+    """
+    t = as_tables(source, base_dir)
+    named = (t.payments.select("ticket_id").unionByName(t.refunds.select("ticket_id"))
+             .unionByName(t.cancellations.select("ticket_id")).where("ticket_id is not null"))
+    judged = (unique_tickets(t.tickets, by_key=True)
+              .join(named.groupBy("ticket_id").agg(F.count("*").alias("n")), "ticket_id", "left")
+              .withColumn("naming_rows", F.coalesce("n", F.lit(0)).cast("bigint"))
+              .withColumn("refused", F.col("naming_rows") > 0))
+    highest = (t.tickets.select("ticket_id").unionByName(named)
+               .select(F.coalesce(F.max("ticket_id"), F.lit(0))).scalar())
+    renumbered = consecutive_ids(judged.where("not refused"), ["ticket_id"], "new_id", start_after=highest,
+                                 follow_order=False).withColumn("ticket_id", F.col("new_id"))
+    publish(judged.where("refused").select(*TICKET_COLUMNS).unionByName(renumbered.select(*TICKET_COLUMNS)),
+            job_root(t.spark, out_dir), "tickets_renumbered")
+    return judged.select("ticket_id", "naming_rows", "refused")
 
 
 def apply_ticket_changes(source, base_dir=None, *, out_dir: str | None = None,

@@ -236,3 +236,16 @@ def test_price_attempts_count_against_the_price_at_that_moment(spark):
         change(1, "U", "12.00"), change(2, "D", "10.00"), change(3, "I", "20.00"),
         change(4, "U", "20.00"), change(5, "U", "10.00")])
     assert sorted(r["change_id"] for r in changes.price_attempts_in_order(t).collect()) == [1, 5]
+    assert [tuple(r) for r in changes.price_guard_notices(t).collect()] == [
+        ("ann", 3, 2, "2 rows not updated in final_price column due to trigger.")]
+
+
+def test_renumbered_tickets_stay_distinct(spark, odd_dir):
+    from farebox.session import output_root
+    from farebox.sources.store import read_current
+
+    judged = changes.restrict_ticket_renumbering(spark, odd_dir)
+    after = read_current(spark, output_root(spark), "tickets_renumbered")
+    assert after.count() == after.select("ticket_id").distinct().count() == judged.count()
+    assert after.join(judged.where("refused"), "ticket_id").count() == judged.where("refused").count()
+    assert after.join(judged.where("not refused"), "ticket_id").count() == 0

@@ -6,7 +6,7 @@ next one reads, so a lost executor or a restart repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.decontamination import find_leaks
@@ -19,6 +19,14 @@ from farebox.session import output_root
 from farebox.sources.store import publish
 
 
+def _row() -> Column:
+    """Tells documents apart by doc_id and text, so a NULL or repeated doc_id doesn't mix two up.
+
+    Orders them by doc_id, NULL last.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less likely toxic than not, by a model learned from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
@@ -27,15 +35,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group."""
-    groups = near_groups(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest doc_id of every near-duplicate group, once if its row repeats."""
+    named = docs.withColumn("_row", _row())
+    groups = near_groups(named.select("_row", "text"), "_row")
+    first = groups.where("_row = component_id").select("_row")
+    return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = find_leaks(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    row = _row().cast("string")
+    leaks = find_leaks(docs.select(row.alias("_row"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"),
+                       "_row").select("_row").distinct()
+    return docs.join(leaks, row == F.col("_row"), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

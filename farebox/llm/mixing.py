@@ -115,7 +115,7 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
 def mix_sources(documents: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
                 weights=WEIGHTS, share: float = 1.5, most: float = 2.0,
                 block_words: int = 50_000, shard_words: int = 20_000_000) -> DataFrame:
-    """``documents`` with ``mix``: size, source_size, target and draws.
+    """``documents`` with ``mix``: size, source_size, target and draws (a column of that name is replaced).
 
     ``draws`` lists where a document goes, one (pass, shard, place) per copy;
     sorting a shard by place shuffles it.  A source's taken words differ from
@@ -191,7 +191,7 @@ def mix_sources(documents: DataFrame, size: Column, key: str = "doc_id", source:
             .join(draws.select(F.col("source_no").alias("_no"), F.col("block").alias("_b"),
                                F.col("block_draws").alias("_draws")),
                   (F.col("_source.source_no") == F.col("_no")) & (F.col("_block") == F.col("_b")), "left")
-            .select(*(documents[c] for c in documents.columns), F.struct(
+            .select(*(documents[c] for c in documents.columns if c != "mix"), F.struct(
                 F.col("_size").alias("size"), F.col("_source.source_size").alias("source_size"),
                 F.col("_source.target").alias("target"),
                 F.coalesce(placed, F.array().cast("array<struct<pass:bigint,shard:int,place:bigint>>"))

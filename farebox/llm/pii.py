@@ -112,18 +112,21 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
         F.array().cast(f"array<{SPAN}>"))
 
 
+def pii_spans(text: Column) -> Column:
+    """Spans ordered by start, then kind as in ``KINDS``: start and end (code points,
+    end exclusive), kind, value and score.  Spans of different kinds may overlap.
+    None for NULL."""
+    t = F.coalesce(text, F.lit(""))
+    spans = F.sort_array(F.concat(*(_spans(t, i, k) for i, k in enumerate(KINDS))))
+    return F.when(t.rlike("[0-9@]"), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
 def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with ``pii``: spans ordered by start, then kind as in ``KINDS``.
+    """``documents`` with ``pii``, the spans of each text; a column of that name is replaced.
 
-    A span has start and end (code points, end exclusive), kind, value and
-    score.  Spans of different kinds may overlap.  A NULL text counts as empty.
-    Rows and other columns stay as they are.
+    Rows, repeated ones included, and other columns stay as they are.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
-    some = t.rlike("[0-9@]")
-    spans = F.sort_array(F.concat(*(_spans(t, i, k) for i, k in enumerate(KINDS))))
-    return documents.withColumn("pii", F.when(some, spans).otherwise(
-        F.array().cast(f"array<{SPAN}>")))
+    return documents.withColumn("pii", pii_spans(F.col(text)))
 
 
 def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -132,7 +135,7 @@ def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     Of overlapping spans the first is named and the rest of the overlap goes
     with it.  Columns stay; a NULL text stays NULL.
     """
-    found, t = find_pii(documents, text), F.col(text)
+    t = F.col(text)
 
     def piece(before: Column, span: Column) -> Column:
         """What stands between the furthest end so far and a span, then the span's label."""
@@ -148,8 +151,8 @@ def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
         last = F.array_max(F.transform(spans, lambda s: s["end"]))
         return F.concat(F.array_join(F.zip_with(ends, spans, piece), ""),
                         F.substring(t, last + 1, F.length(t)))
-    return found.withColumn(text, F.when(F.size("pii") > 0, bind(F.col("pii"), masked))
-                            .otherwise(t)).drop("pii")
+    return documents.withColumn(text, bind(pii_spans(t), lambda spans: F.when(
+        F.size(spans) > 0, masked(spans)).otherwise(t)))
 
 
 def _listed(spans: Column) -> Column:

@@ -170,7 +170,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
-    """``documents`` with ``deduplicated``: text, n_words, n_removed.
+    """``documents`` with ``deduplicated``: text, n_words, n_removed (a column of that name is replaced).
 
     Its text has the remaining words joined by one space.  Of a passage in
     several documents the one with the smallest key keeps it; repeated rows of one
@@ -180,7 +180,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
               .agg(F.collect_set(F.struct("first", "end")).alias("_ranges")))
     without = pandas_udf(_without, "text string, n_words long, n_removed long")
     joined = documents.join(ranges, documents[key].cast("long") == ranges["_doc"], "left")
-    return joined.select(*(documents[c] for c in documents.columns),
+    return joined.select(*(documents[c] for c in documents.columns if c != "deduplicated"),
                          without(documents[text].cast("binary"), F.col("_ranges")).alias("deduplicated"))
 
 

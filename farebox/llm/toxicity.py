@@ -8,6 +8,7 @@ next to a mention of a group can count for more than the two apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -53,21 +54,34 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def telling_terms(documents: list, labels: np.ndarray, features: int, evidence: float) -> np.ndarray:
+    """Features whose shares in toxic and other documents differ by over ``evidence`` standard errors."""
+    toxic, other = (np.bincount(np.concatenate([np.zeros(0, np.int64), *some]), minlength=features) for some in (
+        [d for d, t in zip(documents, labels) if t == wanted] for wanted in (1, 0)))
+    n_toxic, n_other = max(1, (labels == 1).sum()), max(1, (labels == 0).sum())
+    share = (toxic + other + 1) / (n_toxic + n_other)  # one more, so rare terms need more
+    error = np.sqrt(share * np.maximum(1 - share, 1e-9) * (1 / n_toxic + 1 / n_other))
+    return np.abs(toxic / n_toxic - other / n_other) > evidence * error
+
+
 def train(documents: list, labels: np.ndarray, features: int, factors: int = 4, epochs: int = 6,
-          batch: int = 128, step: float = 0.05, decay: float = 1e-5, least: float = 0.001,
+          steps: int = 1000, batch: int = 128, step: float = 0.05, decay: float = 1e-5, evidence: float = 5.0,
           positive: float = 3.0, seed: int = 1) -> Model:
-    """Stochastic gradient descent with a step size per weight.
+    """Stochastic gradient descent with a step size per weight, in ``epochs`` passes or ``steps`` steps if that is more.
 
-    Terms in less than a ``least`` share of the documents (or in under three) say
-    nothing about others and keep a weight of zero.  Toxic documents, the rarer ones, count ``positive`` times.
+    Only terms that tell the classes apart get weights, or the many others would
+    outvote a single insult in a long document.  Toxic documents, the rarer ones,
+    count ``positive`` times.
     """
     rng = np.random.default_rng(seed)
-    known = np.bincount(_flat(documents)[0], minlength=features) >= max(3, least * len(documents))
+    known = telling_terms(documents, labels, features, evidence)
     documents = [d[known[d]] for d in documents]
     weights = np.zeros((features, 1 + factors), np.float32)
     weights[known, 1:] = rng.normal(0, 0.01, (known.sum(), factors))
-    bias, seen = 0.0, np.full_like(weights, 1e-3)
-    for _ in range(epochs):
+    # Start from the odds of the classes; without any labels a text is taken for clean.
+    bias = math.log((positive * (labels == 1).sum() + 1) / ((labels == 0).sum() + 2))
+    seen = np.full_like(weights, 1e-3)
+    for _ in range(max(epochs, math.ceil(steps * batch / len(documents))) if documents else 0):
         order = rng.permutation(len(documents))
         for at in range(0, len(order), batch):
             some = order[at:at + batch]
@@ -92,7 +106,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     Of more than ``max_rows`` rows about that many are used, chosen by the hash
     of their text.  Rows without a 0/1 label teach nothing; without any row the
-    model scores every text alike.
+    model takes every text for clean.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
@@ -109,7 +123,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     rows = sample.repartition(1).mapInPandas(fit, "bias double, weights binary").collect()
     if not rows:
-        return Model(0.0, np.zeros((features, 2), np.float32))
+        return train([], np.zeros(0), features, **options)
     return Model(rows[0]["bias"], np.frombuffer(rows[0]["weights"], np.float32).reshape(features, -1))
 
 

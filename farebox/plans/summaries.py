@@ -240,3 +240,27 @@ def trip_profit(source, base_dir=None) -> DataFrame:
                     amount("refunded", "decimal(20,2)"), amount("fuel_cost", "decimal(25,4)"))
             .withColumn("profit", (F.col("revenue") - F.col("refunded") - F.col("fuel_cost"))
                         .cast("decimal(26,4)")))
+
+
+def reconcile_payments(source, base_dir=None) -> DataFrame:
+    """Money received and refunded per ticket against its price, and whether it is settled.
+
+    Only completed payments and processed refunds count.  Both are summed per
+    ticket before they meet the price, so each counts once.
+    """
+    t = as_tables(source, base_dir)
+
+    def moved(rows: DataFrame, name: str, status: str) -> DataFrame:
+        counts = F.lower(F.trim("status")) == status
+        return rows.where("ticket_id is not null").groupBy("ticket_id").agg(
+            F.sum(F.when(counts, F.col("amount"))).alias(name))
+
+    money = (moved(t.payments, "paid", "completed").join(moved(t.refunds, "refunded", "processed"), "ticket_id", "full")
+             .select("ticket_id", *(F.coalesce(c, F.lit(0)).cast("decimal(20,2)").alias(c) for c in ("paid", "refunded"))))
+    prices = unique_tickets(t.tickets, "final_price").withColumn("known", F.lit(True))
+    finding = (F.when(F.col("known").isNull(), "unknown ticket").when(F.col("final_price").isNull(), "no price")
+               .when(F.col("refunded") > F.col("paid"), "over-refunded")
+               .when(F.col("paid") < F.col("final_price"), "underpaid")
+               .when(F.col("paid") > F.col("final_price"), "overpaid").otherwise("settled"))
+    return money.join(prices, "ticket_id", "left").select(
+        "ticket_id", "final_price", "paid", "refunded", finding.alias("finding"))

@@ -32,11 +32,20 @@ def choose(accepted: DataFrame, refused: DataFrame, violations: DataFrame) -> Da
 
 
 def guard_year_range(target: DataFrame, batch: DataFrame, key: str, col: str,
-                     lo: int, hi: int) -> Outcome:
-    """Insert ``batch`` unless a year of ``col`` lies outside lo..hi (NULL passes)."""
+                     lo: int, hi: int, mode: str = "insert") -> Outcome:
+    """Insert ``batch``, or update rows by key with it, unless a year of ``col`` lies outside lo..hi.
+
+    NULL passes.  An update batch holds one row per key and the columns to overwrite.
+    """
     year = F.year(col)
     violations = batch.where((year < lo) | (year > hi)).select(key, col)
-    return Outcome(choose(target.unionByName(batch), target, violations), violations)
+    if mode == "update":
+        written = update_from(target, batch, key, [c for c in batch.columns if c != key])
+    elif mode == "insert":
+        written = target.unionByName(batch)
+    else:
+        raise ValueError("mode must be 'update' or 'insert'")
+    return Outcome(choose(written, target, violations), violations)
 
 
 def guard_read_only(target: DataFrame, attempts: DataFrame, table: str, key: str) -> Outcome:

@@ -96,6 +96,28 @@ def repair_trip_dates(source, base_dir=None, *, lo=2016, hi=2017,
                             {"date": F.lit(_date(replacement))})
 
 
+def realign_trip_weekdays(source, base_dir=None, *, lo=2016, hi=2017, out_dir: str | None = None) -> DataFrame:
+    """Move trips run off their route's weekday to its next day, one batch per month of their present date.
+
+    A batch is refused whole when one of its new dates lies outside the years
+    lo..hi.  The next trip table is published as ``trips_realigned``.
+    """
+    t = as_tables(source, base_dir)
+    today = F.weekday("date") + 1
+    ahead = F.pmod(F.col("weekday_id") - today, F.lit(7)).cast("int")
+    moved = F.when(F.col("weekday_id").between(1, 7) & (ahead > 0), F.date_add("date", ahead))
+    planned = (t.trips.join(t.routes.select("route_id", "weekday_id"), "route_id", "left")
+               .withColumn("new_date", moved).withColumn("month", F.trunc("date", "month")))
+    refused = (planned.where(~F.year("new_date").between(lo, hi)).select("month").distinct()
+               .withColumn("refused", F.lit(True)))
+    judged = planned.join(refused, "month", "left").withColumn(
+        "applied", F.col("new_date").isNotNull() & F.col("refused").isNull())
+    publish(ops.repair_where(judged, F.col("applied"), {"date": F.col("new_date")}).select(*t.trips.columns),
+            job_root(t.spark, out_dir), "trips_realigned")
+    return judged.where("new_date is not null").select(
+        "trip_id", F.col("date").alias("old_date"), "new_date", "applied")
+
+
 def delete_customers_cascade(source, base_dir=None, *, cutoff="2010-07-01",
                              out_dir: str | None = None, write: bool = True) -> DataFrame:
     """Delete customers registered before ``cutoff`` and, by cascade, their tickets.

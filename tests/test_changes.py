@@ -10,6 +10,8 @@ from farebox.functions.values import as_text
 from farebox.operators import changes as ops
 from farebox.plans import changes
 from farebox.sources.schemas import TICKET_VALUE_COLUMNS
+from farebox.sources.store import read_current
+from farebox.sources.tables import Tables
 from tests.frames import D, M, frame, ticket, tables
 
 
@@ -249,3 +251,22 @@ def test_renumbered_tickets_stay_distinct(spark, odd_dir):
     assert after.count() == after.select("ticket_id").distinct().count() == judged.count()
     assert after.join(judged.where("refused"), "ticket_id").count() == judged.where("refused").count()
     assert after.join(judged.where("not refused"), "ticket_id").count() == 0
+
+
+def test_year_guard_on_an_update_batch(spark):
+    trips = spark.sql("select * from values (1, date'2016-05-01', 7), (2, date'2017-05-01', 8) as t(trip_id, date, bus_id)")
+    fine = spark.sql("select 1 as trip_id, date'2016-06-01' as date")
+    late = fine.union(spark.sql("select 2, date'2018-01-01'"))
+    updated = ops.guard_year_range(trips, fine, "trip_id", "date", 2016, 2017, mode="update").next_state
+    assert sorted((r[0], str(r[1]), r[2]) for r in updated.collect()) == [(1, "2016-06-01", 7), (2, "2017-05-01", 8)]
+    refused = ops.guard_year_range(trips, late, "trip_id", "date", 2016, 2017, mode="update")
+    assert sorted(refused.next_state.collect()) == sorted(trips.collect()) and refused.violations.count() == 1
+
+
+def test_trips_move_to_their_weekday_unless_their_month_is_refused(spark, odd_dir, tmp_path):
+    t = Tables(spark, odd_dir)
+    moves = {(r["trip_id"], r["new_date"]) for r in changes.realign_trip_weekdays(t, out_dir=str(tmp_path)).where(
+        "applied").collect()}
+    after = read_current(spark, str(tmp_path), "trips_realigned")
+    changed = after.exceptAll(t.trips).select("trip_id", "date").collect()
+    assert after.count() == t.trips.count() and moves and {tuple(r) for r in changed} == moves

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.quality import Rule
 from farebox.plans import model
+from farebox.session import checkpoint_dir
 from farebox.sources.schemas import SCHEMAS
 from farebox.sources.store import job_root, new_run_id, publish, runs
 from farebox.sources.tables import Tables, as_tables
@@ -51,22 +51,20 @@ def _ingest(t, name: str, rows: DataFrame, rules: list[Rule], month_of: str | No
     if key:
         rows = rows.distinct()
     flagged = rows.withColumn("broken_rules", broken_rules(rules))
-    # Both outputs come from the same flagged rows: keep them once instead of
-    # reading and deduplicating the extract twice.
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        extra = ["month"] if month_of else []
-        clean = flagged.where(F.size("broken_rules") == 0).select(*columns, *extra)
-        quarantine = flagged.where(F.size("broken_rules") > 0).select(*columns, "broken_rules")
-        root = job_root(t.spark, out_dir)
-        run = new_run_id()
-        # Month folders, then one folder per date: a filter on the date column
-        # is then a partition filter, so readers skip whole folders.
-        parts = ["month", month_of] if month_of else []
-        clean_path = publish(clean, root, f"{name}_clean", run=run, partition_by=parts)
-        quarantine_path = publish(quarantine, root, f"{name}_quarantine", run=run)
-    finally:
-        flagged.unpersist()
+    # Both outputs come from the same flagged rows: write them once to the shared
+    # checkpoint folder instead of reading and deduplicating the extract twice.
+    checkpoint_dir(t.spark)
+    flagged = flagged.checkpoint()
+    extra = ["month"] if month_of else []
+    clean = flagged.where(F.size("broken_rules") == 0).select(*columns, *extra)
+    quarantine = flagged.where(F.size("broken_rules") > 0).select(*columns, "broken_rules")
+    root = job_root(t.spark, out_dir)
+    run = new_run_id()
+    # Month folders, then one folder per date: a filter on the date column
+    # is then a partition filter, so readers skip whole folders.
+    parts = ["month", month_of] if month_of else []
+    clean_path = publish(clean, root, f"{name}_clean", run=run, partition_by=parts)
+    quarantine_path = publish(quarantine, root, f"{name}_quarantine", run=run)
     return IngestResult(clean_path, quarantine_path, read_clean(t.spark, clean_path, name))
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from farebox.plans import (analytics, anomalies, changes, ingest, quality, reports, run_all,
-                           summaries, views)
+from farebox.plans import (analytics, anomalies, changes, corrections, ingest, quality, reports,
+                           run_all, summaries, views)
 from farebox.streaming import jobs as streams
 
-_MODULES = (reports, views, summaries, anomalies, quality, changes, ingest, analytics)
+_MODULES = (reports, views, summaries, anomalies, quality, changes, corrections, ingest, analytics)
 _EXTRA = {"run_all_reports": run_all.run_all_reports}
 _NOT_JOBS = {"publish_views"}
 _STREAMS = ("stream_ticket_changes", "stream_daily_revenue", "stream_change_counts_by_hour",

@@ -25,6 +25,7 @@ from farebox.session import checkpoint_dir
 
 WEIGHTS = (5, 2, 1)
 SEED = 7
+MANY = 10_000  # blocks of one source from which on a node's share is drawn at once
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5,
@@ -58,12 +59,37 @@ def _uniform(*parts) -> Column:
     return F.pmod(F.xxhash64(F.lit(SEED), *parts), F.lit(1 << 52)) / float(1 << 52)
 
 
+def _running_total(rows: DataFrame, amount: Column, name: str, *order: str) -> DataFrame:
+    """``rows`` with the running total of ``amount`` within each source, in a random order of ``order``.
+
+    Each source is cut into 4,096 slices of that order, so no task sorts all its rows.
+    """
+    placed = rows.withColumn("_at", F.xxhash64(F.lit(SEED), *order)).withColumn("_slice", F.shiftright("_at", 52))
+    before = F.sum("_sum").over(Window.partitionBy("source_no").orderBy("_slice")) - F.col("_sum")
+    slices = placed.groupBy("source_no", "_slice").agg(F.sum(amount).alias("_sum")).select(
+        "source_no", "_slice", before.alias("_before"))
+    within = F.sum(amount).over(Window.partitionBy("source_no", "_slice").orderBy("_at", *order))
+    return placed.join(slices, ["source_no", "_slice"]).withColumn(name, F.col("_before") + within).drop(
+        "_at", "_slice", "_before")
+
+
 def _left_share(quotas: Column, node: Column, capacity: Column) -> Column:
     """Per source, how many of its blocks are among ``capacity`` drawn from all ``quotas``.
 
     Blocks are offered one by one and taken with the chance that places still
-    open have among blocks still to come: drawing without replacement.
+    open have among blocks still to come: drawing without replacement.  For a
+    source with over ``MANY`` blocks the number taken comes from the normal
+    distribution with the same mean and variance, within what is possible.
     """
+    def at_once(acc: Column, q: Column) -> Column:
+        others, chance = acc["left"] - q["blocks"], acc["open"] / acc["left"]
+        spread = F.sqrt(q["blocks"] * chance * (1 - chance) * others / acc["left"])
+        normal = F.sqrt(-2 * F.log(1 - _uniform(node, q["source_no"], F.lit(-1)))) * F.cos(
+            2 * math.pi * _uniform(node, q["source_no"], F.lit(-2)))
+        took = F.least(q["blocks"], acc["open"], F.greatest(
+            F.lit(0), acc["open"] - others, F.round(q["blocks"] * chance + spread * normal))).cast("long")
+        return F.struct(others.alias("left"), (acc["open"] - took).alias("open"), took.alias("taken"))
+
     def offer(acc: Column, i: Column, source: Column) -> Column:
         took = (_uniform(node, source, i) * acc["left"] < acc["open"]).cast("long")
         return F.struct((acc["left"] - 1).alias("left"), (acc["open"] - took).alias("open"),
@@ -72,7 +98,7 @@ def _left_share(quotas: Column, node: Column, capacity: Column) -> Column:
     def draw(acc: Column, q: Column) -> Column:
         start = F.struct(acc["left"].alias("left"), acc["open"].alias("open"),
                          F.lit(0).cast("long").alias("taken"))
-        end = F.when(q["blocks"] > 0, F.aggregate(
+        end = F.when(q["blocks"] > MANY, at_once(acc, q)).when(q["blocks"] > 0, F.aggregate(
             F.sequence(F.lit(1).cast("long"), q["blocks"]), start,
             lambda a, i: offer(a, i, q["source_no"]))).otherwise(start)
         return bind(end, lambda e: F.struct(
@@ -96,7 +122,9 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
         F.col("source_no").cast("int").alias("source_no"),
         F.col("blocks").cast("long").alias("blocks")))).alias("quotas")).select(
         F.lit(0).alias("first"), F.lit(shards).alias("count"), "quotas")
-    for _ in range(max(0, math.ceil(math.log2(shards)))):
+    for level in range(max(0, math.ceil(math.log2(shards)))):
+        if level % 8 == 7:
+            nodes = nodes.repartition("first")
         half = F.floor(F.col("count") / 2).cast("int")
         total = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q["blocks"])
         left = _left_share(F.col("quotas"), F.struct("first", "count"),
@@ -139,11 +167,10 @@ def mix_sources(documents: DataFrame, size: Column, key: str = "doc_id", source:
     facts = sources.select(F.col("source").alias("of"), "source_no", "n_blocks", "whole", "part")
 
     dealt = sized.where("size > 0").join(facts, same).withColumn("block", block)
-    in_source = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(SEED), "block"), "block")
-    blocks = (dealt.groupBy("source_no", "block").agg(
-        F.sum("size").alias("words"), F.first("whole").alias("whole"), F.first("part").alias("part"))
-        .withColumn("until", F.sum("words").over(in_source))
-        .withColumn("room", F.col("part") - (F.col("until") - F.col("words"))))
+    blocks = dealt.groupBy("source_no", "block").agg(
+        F.sum("size").alias("words"), F.first("whole").alias("whole"), F.first("part").alias("part")).checkpoint()
+    blocks = _running_total(blocks, F.col("words"), "until", "block").withColumn(
+        "room", F.col("part") - (F.col("until") - F.col("words")))
     # The block in which the last pass reaches the target is cut: documents in hash
     # order while they fit, then the one other document that comes closest to what is missing.
     in_block = Window.partitionBy("source_no", "block")
@@ -162,9 +189,9 @@ def mix_sources(documents: DataFrame, size: Column, key: str = "doc_id", source:
         F.when(F.col("whole") > 0, F.sequence(F.lit(1).cast("long"), F.col("whole"))).otherwise(
             F.array().cast("array<long>")),
         F.when(F.col("room") > 0, F.array(F.col("whole") + 1)).otherwise(F.array().cast("array<long>")))
-    drawn = (blocks.select("source_no", "block", "whole", "room", "words", F.explode(passes).alias("pass"))
-             .withColumn("rank", F.row_number().over(Window.partitionBy("source_no").orderBy(
-                 F.xxhash64(F.lit(SEED), "pass", "block"), "pass", "block")))).checkpoint()
+    drawn = _running_total(
+        blocks.select("source_no", "block", "whole", "room", "words", F.explode(passes).alias("pass")),
+        F.lit(1), "rank", "pass", "block").checkpoint()
 
     words = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
     shares = split_quotas(drawn.groupBy("source_no").agg(F.count("*").alias("blocks")),

@@ -85,11 +85,18 @@ def test_mix_reaches_targets_and_splits_exactly(spark):
     assert mixing.mix_sources(docs.limit(0), word_count(F.col("text"))).count() == 0
 
 
-def test_quotas_are_split_without_loss(spark):
-    quotas = spark.createDataFrame([(1, 40), (2, 7), (3, 1)], "source_no int, blocks long")
-    shares = mixing.split_quotas(quotas, 5).cache()
-    assert {r[0]: r[1] for r in shares.groupBy("source_no").agg(F.sum("blocks")).collect()} == {1: 40, 2: 7, 3: 1}
-    assert all(9 <= r[1] <= 10 for r in shares.groupBy("shard").agg(F.sum("blocks")).collect())
+@pytest.mark.parametrize("blocks, shards", [((40, 7, 1), 5), ((60_000, 700, 24_000), 300)])
+def test_quotas_are_split_without_loss(spark, blocks, shards):
+    quotas = spark.createDataFrame(list(enumerate(blocks, 1)), "source_no int, blocks long")
+    rows = mixing.split_quotas(quotas, shards).collect()
+    got = {(r["source_no"], r["shard"]): r["blocks"] for r in rows}
+    per_shard = [sum(got.get((s, i), 0) for s in (1, 2, 3)) for i in range(shards)]
+    assert tuple(sum(n for (s, _), n in got.items() if s == source) for source in (1, 2, 3)) == blocks
+    assert max(per_shard) - min(per_shard) <= 2 and min(per_shard) >= sum(blocks) // shards - 1
+    # Every shard is a fair draw: a source's share strays little from its share of the whole.
+    for source, n in enumerate(blocks, 1):
+        mean = n / shards
+        assert all(abs(got.get((source, i), 0) - mean) <= 6 * mean ** 0.5 + 1 for i in range(shards))
 
 
 @pytest.mark.parametrize("bits", [1, 2, 3])

@@ -51,8 +51,8 @@ def unique_tickets(tickets: DataFrame, *columns: str | Column,
     return distinct_by_key(tickets, "ticket_id", list(columns) if columns else None)
 
 
-def unique_changes(changes: DataFrame, where: Column | None = None) -> DataFrame:
-    """Change-feed rows with repeated deliveries of a change_id removed."""
+def unique_changes(changes: DataFrame, where: Column | None = None, *columns: str) -> DataFrame:
+    """Change-feed rows with repeated deliveries of a change_id removed, restricted to ``columns``."""
     if where is not None:
         changes = changes.where(where)
-    return changes.distinct()
+    return distinct_by_key(changes, "change_id", list(columns) if columns else None)

@@ -50,7 +50,7 @@ def late_change_rows(source, base_dir=None, *, blocks: int | None = None) -> Dat
     spark = t.spark
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(spark)
-    changes = (unique_changes(t.ticket_changes).select("change_id", "changed_at")
+    changes = (unique_changes(t.ticket_changes, None, "changed_at")
                .repartitionByRange(n, "change_id")
                .withColumn("block", F.spark_partition_id())
                .checkpoint(eager=True))

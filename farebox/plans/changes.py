@@ -126,28 +126,20 @@ def delete_customers_cascade(source, base_dir=None, *, cutoff="2010-07-01",
     and returns rows before, deleted and after per table.
     """
     t = as_tables(source, base_dir)
-    tickets = unique_tickets(t.tickets)
-    roots = t.customers.where(F.col("registration_date") < F.lit(_date(cutoff)))
-    deleted = ops.delete_cascade(
-        {"customers": t.customers, "tickets": tickets},
-        {"customers": "customer_id", "tickets": "ticket_id"},
-        {"customers": roots},
-        [ops.Edge("customers", "customer_id", "tickets", "customer_id")])
-    next_customers = ops.remove_keys(t.customers, "customer_id", deleted["customers"])
-    next_tickets = ops.remove_keys(tickets, "ticket_id", deleted["tickets"])
-    if write:
+    gone = t.customers.where(F.col("registration_date") < F.lit(_date(cutoff)))
+    after = {"customers": ops.remove_keys(t.customers, "customer_id", gone),
+             "tickets": unique_tickets(ops.remove_keys(t.tickets, "customer_id", gone))}
+    if write:  # what remains is counted from the written tables
         root = job_root(t.spark, out_dir)
-        publish(next_customers, root, "customers")
-        publish(next_tickets, root, "tickets")
+        after = {name: t.spark.read.parquet(publish(rows, root, name)) for name, rows in after.items()}
 
-    def counts(name, before, gone):
-        return before.agg(F.count("*").alias("rows_before")).select(
+    def counts(name: str, key: str) -> DataFrame:
+        return t.table(name).agg(F.count_distinct(key).alias("rows_before")).select(
             F.lit(name).alias("table_name"), "rows_before",
-            gone.select(F.count("*")).scalar().alias("rows_deleted"))
+            after[name].select(F.count("*")).scalar().alias("rows_after"))
 
-    summary = counts("customers", t.customers, deleted["customers"]).unionByName(
-        counts("tickets", tickets, deleted["tickets"]))
-    return summary.withColumn("rows_after", F.col("rows_before") - F.col("rows_deleted"))
+    return counts("customers", "customer_id").unionByName(counts("tickets", "ticket_id")).select(
+        "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after")
 
 
 def delete_set_null(source, base_dir=None, *, parent="buses") -> DataFrame:
@@ -329,8 +321,7 @@ def assign_identity(source, base_dir=None) -> DataFrame:
     a scalar subquery, so the plan stays lazy and the numbering distributed.
     """
     t = as_tables(source, base_dir)
-    inserts = unique_changes(t.ticket_changes, F.col("op") == "I").select(
-        "change_id", "changed_at")
+    inserts = unique_changes(t.ticket_changes, F.col("op") == "I", "changed_at")
     current_max = t.tickets.select(F.coalesce(F.max("ticket_id"), F.lit(0))).scalar()
     numbered = consecutive_ids(inserts, ["changed_at", "change_id"], "new_ticket_id",
                                start_after=current_max)

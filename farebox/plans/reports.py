@@ -99,14 +99,9 @@ def monthly_registered_ratio(source, base_dir=None, *, year=2017, after=39600) -
     trips = (t.trips.where(in_months("date", year) & (F.col("start_time_actual") > after))
              .select("trip_id", "date", "route_id")
              .join(route_days(t, names=WEEKEND_NAMES).select("route_id"), "route_id"))
-    per_trip = (unique_tickets(t.tickets, "trip_id",
-                               F.col("customer_id").isNotNull().alias("registered"),
-                               on_trips=trips)
-                .groupBy("trip_id").agg(count_if(F.col("registered")).alias("reg"),
-                                        count_if(~F.col("registered")).alias("guest")))
-    per_month = (per_trip.join(trips, "trip_id")
-                 .groupBy(F.month("date").alias("MonthNumber"))
-                 .agg(F.sum("reg").alias("reg"), F.sum("guest").alias("guest"),
+    sold = unique_tickets(t.tickets.join(trips, "trip_id"), "date", F.col("customer_id").isNotNull().alias("registered"))
+    per_month = (sold.groupBy(F.month("date").alias("MonthNumber"))
+                 .agg(count_if(F.col("registered")).alias("reg"), count_if(~F.col("registered")).alias("guest"),
                       F.first("date").alias("d")))
     return (per_month.select(month_name("d").alias("Month"),
                              F.col("MonthNumber").cast("int").alias("MonthNumber"),
@@ -122,8 +117,8 @@ def busiest_route_per_weekday(source, base_dir=None, *, year=2016, months=(6, 7,
                            & F.col("start_time_actual").between(start, end))
              .select("trip_id", "route_id")
              .join(route_days(t, names=WEEKDAY_NAMES), "route_id"))
-    per_route = (tickets_per_trip(t, on_trips=trips).join(trips, "trip_id")
-                 .groupBy("route_id", "weekday_name").agg(F.sum("n").alias("tickets_sold")))
+    per_route = (unique_tickets(t.tickets.join(trips, "trip_id"), "route_id", "weekday_name")
+                 .groupBy("route_id", "weekday_name").agg(F.count("*").alias("tickets_sold")))
     best = top_k_per_group(per_route, ["weekday_name"],
                            [F.desc("tickets_sold"), F.asc("route_id")])
     return best.select("route_id", "weekday_name", "tickets_sold").orderBy("weekday_name")
@@ -139,10 +134,9 @@ def best_departure_per_weekday(source, base_dir=None, *, origin=1,
               .join(t.weekdays.select("weekday_id", F.col("name").alias("weekday_name")),
                     "weekday_id"))
     trips = t.trips.select("trip_id", "route_id").join(routes, "route_id")
-    per_slot = (tickets_per_trip(t, revenue=True, on_trips=trips)
-                .join(trips, "trip_id")
-                .groupBy("weekday_id", "weekday_name", "scheduled_start_time")
-                .agg(F.sum("revenue").cast("decimal(20,2)").alias("Generated_Revenue")))
+    slot = ["weekday_id", "weekday_name", "scheduled_start_time"]
+    per_slot = (unique_tickets(t.tickets.join(trips, "trip_id"), *slot, "final_price")
+                .groupBy(*slot).agg(F.sum("final_price").cast("decimal(20,2)").alias("Generated_Revenue")))
     best = top_k_per_group(per_slot, ["weekday_id"],
                            [F.desc_nulls_last("Generated_Revenue"),
                             F.asc("scheduled_start_time")])

@@ -156,6 +156,8 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("changed_at", T.TimestampNTZType()), T.StructField("username", T.StringType()),
     T.StructField("_batch", T.LongType())])
 
+_PRICE_SCHEMA = "ticket_id long, final_price decimal(10,2), _bucket int"
+
 
 def price_alerts_for(changes: DataFrame, tickets: DataFrame) -> DataFrame:
     """Inserts and updates of stored tickets whose price differs (NULL-safely)."""
@@ -175,15 +177,24 @@ def start_price_change_alerts(changes: DataFrame, tickets: DataFrame, places: St
     """One alert per insert or update that tries to change a stored ticket's price.
 
     Repeated deliveries are dropped by the stream's deduplication state (no
-    watermark: a change is alerted however late it arrives).  Each micro-batch
-    then looks up only the tickets it names, so the ticket table is never
-    shuffled whole per batch, and writes its alerts as one batch attempt.
+    watermark: a change is alerted however late it arrives).  The first run
+    writes the tickets' prices once in hash-bucket folders; each micro-batch
+    reads only the folders of the tickets it names and writes its alerts as
+    one batch attempt.
     """
     fresh = changes.dropDuplicates(["change_id"])
+    buckets = bucket_count(places)
+    prices = base_snapshot(tickets.select("ticket_id", "final_price"), places, buckets)
 
     def sink(df: DataFrame, batch_id: int):
-        alerts = price_alerts_for(df, tickets).withColumn("_batch", F.lit(batch_id).cast("long"))
-        write_batch(alerts, places.sink, "alerts", batch_id)
+        batch = df.persist()
+        try:
+            touched = [r[0] for r in batch.select(ticket_bucket(buckets)).distinct().collect()]
+            stored = df.sparkSession.read.schema(_PRICE_SCHEMA).parquet(prices).where(F.col("_bucket").isin(touched))
+            alerts = price_alerts_for(batch, stored).withColumn("_batch", F.lit(batch_id).cast("long"))
+            write_batch(alerts, places.sink, "alerts", batch_id)
+        finally:
+            batch.unpersist()
 
     return _run(fresh.writeStream.outputMode("append").foreachBatch(sink)
                 .option("checkpointLocation", places.checkpoint), trigger)

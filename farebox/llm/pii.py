@@ -36,8 +36,28 @@ BASE = (
     Kind("card", r"[0-9][\x20-]?[0-9]", r"[0-9](?:[\x20-]?+[0-9])++", 0.8),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7))
 
+# Characters in a bank account number, by country.  A word after the number could pass for its last group otherwise.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Groups of four with or without spaces between them, as many as the country's numbers have."""
+    def rest(length: int) -> str:
+        groups, more = divmod(length - 4, 4)
+        return rf"(?:\x20?+[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?+[A-Z0-9]{{{more}}}" if more else "")
+    return r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(length)}"
+        for length, countries in ACCOUNT_LENGTHS.items()) + r")\b"
+
+
 ADDED = (
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]{4}){2,7}+(?:\x20?+[A-Z0-9]{1,3})?+\b", 0.9),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", _account_pattern(), 0.9),
     Kind("id_number", r"[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3,
          r"(?i)\b(?:ssn|social security|national id|tax id|identity number)\b"),
     Kind("birth_date", r"[0-9][/.-][0-9]", r"(?<![0-9/.-])[0-9]{1,4}[/.-][0-9]{1,2}[/.-][0-9]{2,4}(?![0-9/.-])", 0.2,

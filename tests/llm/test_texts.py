@@ -64,6 +64,15 @@ def test_personal_data(spark):
     assert pii.mask_pii(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("after", ["", " On Monday", " BIC CAIXESBB", " 12 times", " 2024", ". Or"])
+def test_bank_accounts_end_where_the_country_says(spark, after):
+    # Made-up or published sample accounts of 16, 20, 24 and 28 characters; they only pass their checksums.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332",
+                "ES9121000418450200051332", "PL61 1090 1014 0000 0712 1981 2874"]
+    masked = pii.mask_pii(documents(spark, [f"Pay {a}{after}" for a in accounts])).select("text").collect()
+    assert [r["text"] for r in masked] == [f"Pay <iban>{after}"] * len(accounts)
+
+
 def test_targets_fill_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000), ("c", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}

@@ -36,10 +36,10 @@ def shifted(array: Column, by: int) -> Column:
     return F.slice(array, F.lit(by + 1), F.greatest(F.size(array) - by, F.lit(0)))
 
 
-def running_totals(numbers: Column, block: int = 1000) -> Column:
-    """Running totals of an array of integers.
+def _running(numbers: Column, step: Callable[[Column, Column], Column], block: int) -> Column:
+    """What ``step`` makes of 0 and the entries so far, at each entry of an array of integers.
 
-    Totals are appended block by block, so an array of a million entries copies
+    Results are appended block by block, so an array of a million entries copies
     some thousand blocks and not a million growing arrays.
     """
     nothing = F.array().cast("array<long>")
@@ -47,7 +47,7 @@ def running_totals(numbers: Column, block: int = 1000) -> Column:
     def extend(done: Column, part: Column) -> Column:
         start = F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0).cast("long"))
         inner = F.aggregate(part, nothing, lambda acc, x: F.concat(acc, F.array(
-            x.cast("long") + F.coalesce(F.try_element_at(acc, F.lit(-1)), start))))
+            step(x.cast("long"), F.coalesce(F.try_element_at(acc, F.lit(-1)), start)))))
         return F.concat(done, inner)
 
     def blocks(xs: Column) -> Column:
@@ -57,3 +57,13 @@ def running_totals(numbers: Column, block: int = 1000) -> Column:
 
     return bind(numbers, lambda xs: F.when(F.size(xs) > 0, F.aggregate(
         blocks(xs), nothing, extend)).otherwise(nothing))
+
+
+def running_totals(numbers: Column, block: int = 1000) -> Column:
+    """Running totals of an array of integers."""
+    return _running(numbers, lambda x, total: x + total, block)
+
+
+def running_maxima(numbers: Column, block: int = 1000) -> Column:
+    """The largest entry so far, at each entry of an array of integers from 0 on."""
+    return _running(numbers, F.greatest, block)

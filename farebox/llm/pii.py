@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.expressions import bind, running_totals
+from farebox.llm.expressions import bind, running_maxima, running_totals
 
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
@@ -164,13 +164,12 @@ def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
             F.lit("<"), span["kind"], F.lit(">"))).otherwise(F.lit("")))
 
     def masked(spans: Column) -> Column:
-        # Kinds overlap seldom and briefly, so the furthest end so far is that of one of the last few.
-        ends = F.transform(spans, lambda s, i: F.coalesce(F.array_max(F.transform(
-            F.slice(spans, F.greatest(i - len(KINDS), F.lit(0)) + 1, F.least(i, F.lit(len(KINDS)))),
-            lambda p: p["end"])), F.lit(0)))
-        last = F.array_max(F.transform(spans, lambda s: s["end"]))
-        return F.concat(F.array_join(F.zip_with(ends, spans, piece), ""),
-                        F.substring(t, last + 1, F.length(t)))
+        def pieces(furthest: Column) -> Column:
+            before = F.concat(F.array(F.lit(0).cast("long")), F.slice(furthest, F.lit(1), F.size(furthest) - 1))
+            last = F.element_at(furthest, -1).cast("int")
+            return F.concat(F.array_join(F.zip_with(before, spans, lambda b, s: piece(b.cast("int"), s)), ""),
+                            F.substring(t, last + 1, F.length(t)))
+        return bind(running_maxima(F.transform(spans, lambda s: s["end"])), pieces)
     return documents.withColumn(text, bind(pii_spans(t), lambda spans: F.when(
         F.size(spans) > 0, masked(spans)).otherwise(t)))
 

@@ -73,6 +73,13 @@ def test_bank_accounts_end_where_the_country_says(spark, after):
     assert [r["text"] for r in masked] == [f"Pay <iban>{after}"] * len(accounts)
 
 
+def test_a_long_span_hides_all_within_it(spark):
+    # A made-up address whose local part joins many IP addresses.
+    long = "_".join(f"10.0.0.{i}" for i in range(1, 13)) + "@mail.example.org"
+    masked = pii.mask_pii(documents(spark, [f"to {long} and a@b.org."])).first()["text"]
+    assert masked == "to <email> and <email>."
+
+
 def test_targets_fill_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000), ("c", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}

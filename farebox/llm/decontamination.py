@@ -3,14 +3,16 @@
 Spaced seeds find them: a mask reads some of the words in a short window and
 ignores the others, so a changed word under an ignored position doesn't hide
 the match.  The hashes of all masked windows of the test items form a table.
-Documents are scanned once; only windows whose hash may be in that table leave
-the scan, together with the words around them, and are joined to it.  Each match
-fixes how document and item line up, and the words on that line are compared one
-by one to confirm an overlap that tolerates substituted words.
+Documents are scanned once; only hash and place of windows that may be in that
+table leave the scan and are joined to it.  Each match fixes how document and
+item line up.  A second pass over the matched documents takes the words on those
+lines, and they are compared one by one to confirm an overlap that tolerates
+substituted words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,16 +20,16 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from farebox.llm.membership import bitmap_of, may_hold
+from farebox.session import checkpoint_dir
 
 # Which words of a window each mask reads.
 MASKS = ("11011011", "1110010111", "1100110101", "101101111")
 # ASCII letters in lower case; a space for everything else in ASCII but digits.
 PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 TOGETHER = 256  # documents hashed at once
-FILTER_BITS = 24
-AROUND = 24  # words kept on each side of a match, to follow the overlap past its last match
 MISMATCH = 4  # matching words that outweigh one substituted word: four in five must match
 
 
@@ -36,10 +38,9 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def masked_hashes(words: np.ndarray, number: int) -> np.ndarray:
+def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of every window under one mask."""
-    mask = MASKS[number]
-    total = np.full(max(0, len(words) - len(mask) + 1), number + 1, np.uint64)
+    total = np.full(max(0, len(words) - len(mask) + 1), int(mask, 2), np.uint64)
     for at, read in enumerate(mask):
         if read == "1":
             total = (total ^ words[at:at + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
@@ -47,49 +48,45 @@ def masked_hashes(words: np.ndarray, number: int) -> np.ndarray:
     return total
 
 
-def _signed(hashes: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(hashes, np.uint64).view(np.int64)
+def item_seeds(words: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Mask, hashes and places of the windows that find a test item."""
+    for mask in MASKS:
+        found = masked_hashes(words, mask)
+        yield mask, found, np.arange(len(found))
 
 
-def candidate_stretches(texts: list[np.ndarray], present) -> Iterator[tuple]:
-    """Stretches of the texts around windows that a test item may have.
+def filter_bits(hashes: int) -> int:
+    """Bits of a bitmap, as a power of two, of which ``hashes`` values with two bits each fill a thirty-second.
 
-    Gives the text's number, the hashes of the stretch's words, and hash and
-    place of each such window in it.
+    Then one absent value in a thousand gets through.  Above 2**30 bits more do.
     """
+    return min(30, max(24, math.ceil(math.log2(hashes + 1)) + 6))
+
+
+def candidate_windows(texts: list[np.ndarray], masks: list[str], present) -> Iterator[tuple]:
+    """Text number, hash and place of the texts' windows that a test item may have."""
     ends = np.cumsum([len(t) for t in texts])
-    words, hits = np.concatenate(texts), []
-    for number, mask in enumerate(MASKS):
-        found = masked_hashes(words, number)
+    words = np.concatenate(texts)
+    for mask in masks:
+        found = masked_hashes(words, mask)
         at = np.flatnonzero(may_hold(present, found))
-        at = at[at + len(mask) <= ends[np.searchsorted(ends, at, "right")]]  # not across two texts
-        hits.append((at, found[at]))
-    at, found = (np.concatenate(x) for x in zip(*hits))
-    order = np.argsort(at, kind="stable")
-    at, found = at[order], found[order]
-    text = np.searchsorted(ends, at, "right")
-    apart = np.flatnonzero((np.diff(at) > AROUND) | (np.diff(text) > 0)) + 1
-    for part in np.split(np.arange(len(at)), apart) if len(at) else ():
-        number = text[part[0]]
-        begin = max(ends[number] - len(texts[number]), at[part[0]] - AROUND)
-        end = min(ends[number], at[part[-1]] + 2 * AROUND)
-        yield number, _signed(words[begin:end]), _signed(found[part]), at[part] - begin
-
-
-def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """The best run of matching words where item word i meets document word i + shift.
-
-    Returns first and last word in the document (end exclusive) and how many match.
+        at = at[may_hold(present, found[at] >> np.uint64(32))]
+        text = np.searchsorted(ends, at, "right")
+        within = at + len(mask) <= ends[text]  # not across two texts
+        at, text = at[within], text[within]
+        yield text, found[at].view(np.int64), at - ends[text] + np.array([len(t) for t in texts])[text]
+
+
+def matching_words(same: np.ndarray, size: int, min_words: int) -> int:
+    """How many words match in the best run, or 0 if they are too few for an overlap.
+
+    ``same`` tells for each word of an item of ``size`` words that meets one whether they are equal.
     """
-    first, last = max(0, shift), min(len(document), len(item) + shift)
-    if first >= last:
-        return first, first, 0
-    same = document[first:last] == item[first - shift:last - shift]
     height = np.concatenate([[0], np.cumsum(np.where(same, 1, -MISMATCH))])
-    gain = height - np.minimum.accumulate(height)
-    end = int(gain.argmax())
-    start = int(height[:end + 1].argmin()) if end else 0
-    return first + start, first + end, int(same[start:end].sum())
+    end = int((height - np.minimum.accumulate(height)).argmax())
+    start = int(height[:end + 1].argmin())
+    matching = int(same[start:end].sum())
+    return matching if matching >= min(min_words, size) else 0
 
 
 def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text",
@@ -101,47 +98,68 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
     punctuation don't matter.  Items with fewer words than the shortest mask, NULL texts and
     documents without overlap give no row.  Repeated rows give one row per key and item.
     """
+    checkpoint_dir(documents.sparkSession)
     kinds = {c: df.schema[c].dataType.simpleString() for c, df in ((key, documents), (item, tests))}
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item_id, said in zip(batch["item"], batch["text"]):
                 words = word_hashes(said)
-                for number in range(len(MASKS)):
-                    found = masked_hashes(words, number)
-                    yield pd.DataFrame({"item": item_id, "hash": _signed(found), "item_at": np.arange(len(found))})
+                for mask, found, places in item_seeds(words):
+                    yield pd.DataFrame({"item": [item_id] * len(found), "mask": mask, "hash": found.view(np.int64),
+                                        "item_at": places, "size": len(words)})
 
     items = tests.select(F.col(item).alias("item"), F.col(item_text).cast("binary").alias("text")).where(
         "item is not null and text is not null").distinct()
-    table = items.mapInPandas(seeds, f"item {kinds[item]}, hash long, item_at long")
-    present = bitmap_of(table, "hash", FILTER_BITS)
+    table = items.mapInPandas(seeds, f"item {kinds[item]}, mask string, hash long, item_at long, size long").checkpoint()
+    masks = sorted(row["mask"] for row in table.select("mask").distinct().collect())
+    # Two bits for each hash, from its lower and its upper half.
+    present = bitmap_of(table.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("hash")),
+                        "hash", filter_bits(table.count()))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for top in range(0, len(batch), TOGETHER):
-                keys = batch["key"].iloc[top:top + TOGETHER].tolist()
-                texts = [word_hashes(t) for t in batch["text"].iloc[top:top + TOGETHER]]
-                out += [(keys[doc], *stretch) for doc, *stretch in candidate_stretches(texts, present)]
-            yield pd.DataFrame(out, columns=["key", "words", "hashes", "places"])
-
-    scanned = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).where("key is not null").mapInPandas(
-        scan, f"key {kinds[key]}, words array<long>, hashes array<long>, places array<long>")
-    lined_up = (scanned.select("key", "words", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place"))
-                .join(table, "hash")
-                .select("key", "item", "words", (F.col("place") - F.col("item_at")).alias("shift")).distinct())
+                some = batch.iloc[top:top + TOGETHER]
+                rows, texts = some["row"].to_numpy(), [word_hashes(t) for t in some["text"]]
+                for number, found, places in candidate_windows(texts, masks, present):
+                    yield pd.DataFrame({"row": rows[number], "hash": found, "place": places})
+
+    # Rows that share a number by chance are told apart when the words are compared.
+    texts = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).where(
+        "key is not null and text is not null").withColumn("row", F.xxhash64("key", "text"))
+    lined_up = (texts.select("row", "text").mapInPandas(scan, "row long, hash long, place long").join(table, "hash")
+                .select("row", "item", (F.col("place") - F.col("item_at")).alias("shift"), "size").distinct()
+                .groupBy("row").agg(F.collect_list(F.struct("item", "shift", "size")).alias("lines")).checkpoint())
+    matched = bitmap_of(lined_up, "row", filter_bits(lined_up.count()))
+
+    @pandas_udf("boolean")
+    def may_match(rows: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(matched, rows.to_numpy().view(np.uint64)))
+
+    def take_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The document's words that meet the item's, from the item's word ``first`` on."""
+        for batch in batches:
+            for doc, said, lines in zip(batch["key"], batch["text"], batch["lines"]):
+                words = word_hashes(said).view(np.int64)
+                for top in range(0, len(lines), 1000):
+                    yield pd.DataFrame([(doc, x["item"], max(0, -x["shift"]), words[max(0, x["shift"]):max(
+                        0, x["shift"] + x["size"])]) for x in lines[top:top + 1000]], columns=["key", "item", "first", "words"])
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc, item_id, words, said, shift in zip(*(batch[c] for c in ("key", "item", "words", "text", "shift"))):
+            for doc, item_id, first, words, said in zip(*(batch[c] for c in ("key", "item", "first", "words", "text"))):
                 wanted = word_hashes(said)
-                matching = overlap(np.asarray(words, np.int64).view(np.uint64), wanted, shift)[2]
-                if matching >= min(min_words, len(wanted)):
+                met = wanted[first:first + len(words)]
+                matching = matching_words(met == np.asarray(words, np.int64)[:len(met)].view(np.uint64), len(wanted), min_words)
+                if matching:
                     out.append((doc, item_id, matching))
             yield pd.DataFrame(out, columns=["key", "item", "words"])
 
-    confirmed = lined_up.join(items, "item").mapInPandas(
+    lines = texts.where(may_match("row")).join(lined_up, "row").select("key", "text", "lines").mapInPandas(
+        take_lines, f"key {kinds[key]}, item {kinds[item]}, first long, words array<long>")
+    confirmed = lines.join(items, "item").mapInPandas(
         confirm, f"key {kinds[key]}, item {kinds[item]}, words long")
     return confirmed.groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(F.max("words").alias("words"))
 

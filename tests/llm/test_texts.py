@@ -154,6 +154,23 @@ def test_leaks_tolerate_substitutions(spark):
     assert found == {(0, 5, 30), (1, 5, 28)}
 
 
+def test_possible_leaks_travel_without_their_words(spark):
+    """What leaves the scan grows with the matches of a long document, not with matches times words."""
+    rng = random.Random(8)
+    item = sentence(rng, 30)
+    texts = [decontamination.word_hashes(f"{item} {item} x {item}".encode() * n) for n in (1, 100)]
+    table = spark.createDataFrame([(int(h),) for _, found, _ in decontamination.item_seeds(
+        decontamination.word_hashes(item.encode())) for h in found.view(np.int64)], "hash long")
+    both = table.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("hash"))
+    present = decontamination.bitmap_of(both, "hash", decontamination.filter_bits(table.count()))
+    sent = [sum(a.size for part in decontamination.candidate_windows([t], list(decontamination.MASKS), present)
+                for a in part) for t in texts]
+    assert 0 < sent[1] <= 101 * sent[0]
+    assert decontamination.filter_bits(4_000_000) > decontamination.filter_bits(6_000)
+    docs, tests = documents(spark, [f"{item} {item} x {item} " * 100]), spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(docs, tests).collect()] == [(0, 1, 30)]
+
+
 @pytest.mark.parametrize("hot", [100_000, 1])
 def test_repeated_passages(spark, monkeypatch, hot):
     monkeypatch.setattr(substring_dedup, "HOT", hot)

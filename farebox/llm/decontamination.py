@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ MASKS = ("11011011", "1110010111", "1100110101", "101101111")
 # ASCII letters in lower case; a space for everything else in ASCII but digits.
 PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 TOGETHER = 256  # documents hashed at once
+EXACT = 8  # items of fewer words are found by all their words
+SHORT = 20  # items of fewer words are found wherever one word in five is substituted
 MISMATCH = 4  # matching words that outweigh one substituted word: four in five must match
 
 
@@ -48,11 +51,30 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
+def short_item_masks(size: int) -> Iterator[tuple[str, int]]:
+    """Masks with their places in an item of ``size`` words, of which one fits whichever word in five is substituted.
+
+    The first 8, 10 or 15 words are cut into five pieces.  Each substituted word
+    spoils one piece, and a mask reads the others, six words at least.
+    """
+    pieces = np.array_split(np.ones(max(EXACT, size // 5 * 5), int), 5)
+    for spoilt in combinations(range(5), size // 5):
+        mask = "".join(("0" if i in spoilt else "1") * len(piece) for i, piece in enumerate(pieces))
+        yield mask.strip("0"), mask.index("1")
+
+
 def item_seeds(words: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Mask, hashes and places of the windows that find a test item."""
+    if 0 < len(words) < EXACT:
+        yield (mask := "1" * len(words)), masked_hashes(words, mask), np.zeros(1, np.int64)
+    if len(words) < EXACT:
+        return
     for mask in MASKS:
         found = masked_hashes(words, mask)
         yield mask, found, np.arange(len(found))
+    if len(words) < SHORT:
+        for mask, at in short_item_masks(len(words)):
+            yield mask, masked_hashes(words, mask)[at:at + 1], np.array([at])
 
 
 def filter_bits(hashes: int) -> int:
@@ -74,29 +96,34 @@ def candidate_windows(texts: list[np.ndarray], masks: list[str], present) -> Ite
         text = np.searchsorted(ends, at, "right")
         within = at + len(mask) <= ends[text]  # not across two texts
         at, text = at[within], text[within]
+        if len(mask) < 6:  # only whole items are this short, and one place in a text is enough
+            once = ~pd.DataFrame({"text": text, "hash": found[at]}).duplicated().to_numpy()
+            at, text = at[once], text[once]
         yield text, found[at].view(np.int64), at - ends[text] + np.array([len(t) for t in texts])[text]
 
 
 def matching_words(same: np.ndarray, size: int, min_words: int) -> int:
-    """How many words match in the best run, or 0 if they are too few for an overlap.
+    """How many words match in the whole item or else in the best run, or 0 if they are too few for an overlap.
 
     ``same`` tells for each word of an item of ``size`` words that meets one whether they are equal.
     """
+    if (whole := int(same.sum())) * (MISMATCH + 1) >= size * MISMATCH:
+        return whole
     height = np.concatenate([[0], np.cumsum(np.where(same, 1, -MISMATCH))])
     end = int((height - np.minimum.accumulate(height)).argmax())
     start = int(height[:end + 1].argmin())
     matching = int(same[start:end].sum())
-    return matching if matching >= min(min_words, size) else 0
+    return matching if matching >= min_words else 0
 
 
 def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text", min_words: int = 13) -> DataFrame:
     """key, item and words: the longest overlap of each document with each test item it shares one with.
 
-    An overlap counts from ``min_words`` matching words, or from all words of a
-    shorter item; at most one word in five is substituted.  ASCII case and
-    punctuation don't matter.  Items with fewer words than the shortest mask, NULL texts and
-    documents without overlap give no row.  Repeated rows give one row per key and item.
+    An overlap counts from ``min_words`` matching words, or from four fifths of
+    all the item's words; at most one word in five is substituted.  Items of
+    fewer than eight words count only unchanged.  ASCII case and punctuation don't
+    matter.  Items without words, NULL texts and documents without overlap give no row.  Repeated rows give one row per key and item.
     """
     checkpoint_dir(documents.sparkSession)
     kinds = {c: df.schema[c].dataType.simpleString() for c, df in ((key, documents), (item, tests))}

@@ -154,6 +154,21 @@ def test_leaks_tolerate_substitutions(spark):
     assert found == {(0, 5, 30), (1, 5, 28)}
 
 
+def test_short_items_leak_with_one_word_in_five_changed(spark):
+    rng = random.Random(9)
+    items = {n: sentence(rng, n).split() for n in range(1, 20)}
+    texts, expected = [], set()
+    for n, words in items.items():
+        for changed in ([()] if n < 8 else [(), *((i,) for i in range(n)), tuple(rng.sample(range(n), n // 5)), tuple(range(3, n, 5))[:n // 5]]):
+            expected.add((len(texts), n, n - len(changed)))
+            texts.append(f"{sentence(rng, 9)} {' '.join('new' if i in changed else w for i, w in enumerate(words))} {sentence(rng, 9)}")
+        if n >= 8:  # too many words are changed
+            texts.append(" ".join("new" if i % 4 == 1 else w for i, w in enumerate(words)))
+    tests = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["words"]) for r in decontamination.find_leaks(documents(spark, texts), tests).collect()}
+    assert found == expected
+
+
 def test_possible_leaks_travel_without_their_words(spark):
     """What leaves the scan grows with the matches of a long document, not with matches times words."""
     rng = random.Random(8)

@@ -7,9 +7,9 @@ travels as one string of words to the bucket of its minimiser, where sorting
 tells exactly which windows are equal.
 
 Minimisers seen in a single document cannot hold a shared window; a first pass
-finds the others, and only their runs travel.  A minimiser with more than
-``HOT`` runs is no bucket: its windows are reduced to 128-bit digests, of which
-Spark finds the first document by aggregation.
+finds the others, and only their runs travel.  A minimiser whose runs have more
+than ``HOT`` bytes is no bucket: its windows are reduced to 128-bit digests, of
+which Spark finds the first document by aggregation.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql.functions import pandas_udf
 from farebox.llm.membership import bitmap_of, may_hold
 from farebox.session import checkpoint_dir
 
-HOT = 100_000
+HOT = 16_000_000  # bytes; of one-letter words, eight million
 FILTER_BITS = 27
 GRAM = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -61,6 +61,29 @@ def runs(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return least[first], first, np.diff(np.append(first, windows))
 
 
+def run_bytes(words: list[bytes], first: np.ndarray, count: np.ndarray, width: int) -> np.ndarray:
+    """The length of each run's words with a space after each."""
+    ends = np.cumsum([0] + [len(w) + 1 for w in words])
+    return ends[first + count + width - 1] - ends[first]
+
+
+def digests(words: list[bytes], first: int, count: int, width: int) -> Iterator[tuple[int, int, bytes]]:
+    """First word, end and digest of each stretch that equal windows of a run cover.
+
+    A word or line repeated many times gives a few stretches, not one per window.
+    """
+    covered: dict[bytes, tuple[int, int]] = {}
+    for i in range(first, first + count):
+        digest = xxhash.xxh128_digest(b" ".join(words[i:i + width]))
+        begin, end = covered.get(digest, (i, i))
+        if i > end:
+            yield begin, end, digest
+            begin = i
+        covered[digest] = begin, i + width
+    for digest, (begin, end) in covered.items():
+        yield begin, end, digest
+
+
 def repeated_windows(passages: list[bytes], owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(passage, offset) of every window that a passage with a smaller owner has too.
 
@@ -114,17 +137,22 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     def minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(runs(said.split(), width)[0], return_counts=True) for said in batch["text"]]
+            found = []
+            for said in batch["text"]:
+                words = said.split()
+                least, first, count = runs(words, width)
+                distinct, which = np.unique(least, return_inverse=True)
+                found.append((distinct, np.bincount(which, run_bytes(words, first, count, width), len(distinct))))
             if found:
                 yield pd.DataFrame({"least": np.concatenate([f for f, _ in found]).view(np.int64),
                                     "doc": np.repeat(batch["doc"].to_numpy(), [len(f) for f, _ in found]),
-                                    "runs": np.concatenate([times for _, times in found])})
+                                    "bytes": np.concatenate([sizes for _, sizes in found]).astype(np.int64)})
 
-    shared = (texts.mapInPandas(minimisers, "least long, doc long, runs long").groupBy("least")
-              .agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.sum("runs").alias("runs")).where("a < b")
-              .select("least", "runs")).checkpoint()
+    shared = (texts.mapInPandas(minimisers, "least long, doc long, bytes long").groupBy("least")
+              .agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.sum("bytes").alias("bytes")).where("a < b")
+              .select("least", "bytes")).checkpoint()
     wanted = bitmap_of(shared, "least", FILTER_BITS)
-    frequent = shared.where(F.col("runs") > HOT)
+    frequent = shared.where(F.col("bytes") > HOT)
     hot = bitmap_of(frequent, "least", FILTER_BITS)
 
     def travelling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,14 +165,12 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
                 for m, at, n, many in zip(least[keep].view(np.int64).tolist(), first[keep].tolist(),
                                           count[keep].tolist(), may_hold(hot, least[keep]).tolist()):
                     if many:
-                        for i in range(at, at + n):
-                            digest = xxhash.xxh128_digest(b" ".join(words[i:i + width]))
-                            out.append((m, doc, i, None, digest))
+                        out += [(m, doc, begin, end, None, digest) for begin, end, digest in digests(words, at, n, width)]
                     else:
-                        out.append((m, doc, at, b" ".join(words[at:at + n + width - 1]), None))
-            yield pd.DataFrame(out, columns=["least", "doc", "at", "passage", "digest"])
+                        out.append((m, doc, at, at + n + width - 1, b" ".join(words[at:at + n + width - 1]), None))
+            yield pd.DataFrame(out, columns=["least", "doc", "at", "end", "passage", "digest"])
 
-    sent = texts.mapInPandas(travelling, "least long, doc long, at long, passage binary, digest binary")
+    sent = texts.mapInPandas(travelling, "least long, doc long, at long, end long, passage binary, digest binary")
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,10 +188,10 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     found = buckets.mapInArrow(sort_bucket, "doc long, first long, end long")
     if frequent.isEmpty():  # no window travels as a digest, so the texts needn't be read for them
         return found.withColumnRenamed("doc", key)
-    windows = sent.where("digest is not null").select("doc", "at", "digest")
+    windows = sent.where("digest is not null").select("doc", "at", "end", "digest")
     earliest = windows.groupBy("digest").agg(F.min("doc").alias("earliest"))
     late = windows.join(earliest, "digest").where("earliest < doc").select(
-        "doc", F.col("at").alias("first"), (F.col("at") + width).alias("end"))
+        "doc", F.col("at").alias("first"), "end")
     return found.unionByName(late).withColumnRenamed("doc", key)
 
 

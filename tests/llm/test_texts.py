@@ -198,6 +198,16 @@ def test_repeated_passages(spark, monkeypatch, hot):
     assert [got[i]["text"] for i in range(6)] == left and got[3]["n_removed"] == 55
 
 
+def test_a_repeated_word_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HOT", 100_000)
+    listed, bitmap_of = [], substring_dedup.bitmap_of
+    monkeypatch.setattr(substring_dedup, "bitmap_of", lambda values, *a: listed.append(values.count()) or bitmap_of(values, *a))
+    docs = documents(spark, ["na " * 30_000, "na " * 20_000 + "end", "one two three " * 10_000, "one two three " * 9_000])
+    got = [r["deduplicated"]["text"] for r in substring_dedup.without_repeats(docs).orderBy("doc_id").collect()]
+    assert [len(t.split()) for t in got] == [30_000, 1, 30_000, 0] and listed == [listed[0], 2]
+    assert len(list(substring_dedup.digests([b"one", b"two"] * 500, 0, 951, 50))) == 2
+
+
 def test_languages_by_compression(spark):
     rng = random.Random(5)
     words = {lang: sentence(rng, 60).split() for lang in ("aa", "bb")}

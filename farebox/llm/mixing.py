@@ -25,7 +25,7 @@ from farebox.session import checkpoint_dir
 
 WEIGHTS = (5, 2, 1)
 SEED = 7
-MANY = 10_000  # blocks of one source from which on a node's share is drawn at once
+MANY = 10_000  # blocks of one source that are listed at a time while a node's share is drawn
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5,
@@ -77,19 +77,8 @@ def _left_share(quotas: Column, node: Column, capacity: Column) -> Column:
     """Per source, how many of its blocks are among ``capacity`` drawn from all ``quotas``.
 
     Blocks are offered one by one and taken with the chance that places still
-    open have among blocks still to come: drawing without replacement.  For a
-    source with over ``MANY`` blocks the number taken comes from the normal
-    distribution with the same mean and variance, within what is possible.
+    open have among blocks still to come: drawing without replacement.
     """
-    def at_once(acc: Column, q: Column) -> Column:
-        others, chance = acc["left"] - q["blocks"], acc["open"] / acc["left"]
-        spread = F.sqrt(q["blocks"] * chance * (1 - chance) * others / acc["left"])
-        normal = F.sqrt(-2 * F.log(1 - _uniform(node, q["source_no"], F.lit(-1)))) * F.cos(
-            2 * math.pi * _uniform(node, q["source_no"], F.lit(-2)))
-        took = F.least(q["blocks"], acc["open"], F.greatest(
-            F.lit(0), acc["open"] - others, F.round(q["blocks"] * chance + spread * normal))).cast("long")
-        return F.struct(others.alias("left"), (acc["open"] - took).alias("open"), took.alias("taken"))
-
     def offer(acc: Column, i: Column, source: Column) -> Column:
         took = (_uniform(node, source, i) * acc["left"] < acc["open"]).cast("long")
         return F.struct((acc["left"] - 1).alias("left"), (acc["open"] - took).alias("open"),
@@ -98,9 +87,11 @@ def _left_share(quotas: Column, node: Column, capacity: Column) -> Column:
     def draw(acc: Column, q: Column) -> Column:
         start = F.struct(acc["left"].alias("left"), acc["open"].alias("open"),
                          F.lit(0).cast("long").alias("taken"))
-        end = F.when(q["blocks"] > MANY, at_once(acc, q)).when(q["blocks"] > 0, F.aggregate(
-            F.sequence(F.lit(1).cast("long"), q["blocks"]), start,
-            lambda a, i: offer(a, i, q["source_no"]))).otherwise(start)
+        end = F.when(q["blocks"] > 0, F.aggregate(
+            F.sequence(F.lit(1).cast("long"), q["blocks"], F.lit(MANY).cast("long")), start,
+            lambda done, first: F.aggregate(
+                F.sequence(first, F.least(first + MANY - 1, q["blocks"])), done,
+                lambda a, i: offer(a, i, q["source_no"])))).otherwise(start)
         return bind(end, lambda e: F.struct(
             e["left"].alias("left"), e["open"].alias("open"),
             F.concat(acc["shares"], F.array(F.struct(

@@ -115,6 +115,13 @@ def test_quotas_are_split_without_loss(spark, blocks, shards):
         assert all(abs(got.get((source, i), 0) - mean) <= 6 * mean ** 0.5 + 1 for i in range(shards))
 
 
+def test_large_quotas_are_drawn_like_small_ones(spark, monkeypatch):
+    quotas = spark.createDataFrame([(1, 900), (2, 350)], "source_no int, blocks long")
+    whole = sorted(mixing.split_quotas(quotas, 6).collect())
+    monkeypatch.setattr(mixing, "MANY", 100)
+    assert sorted(mixing.split_quotas(quotas, 6).collect()) == whole
+
+
 @pytest.mark.parametrize("bits", [1, 2, 3])
 def test_bit_sliced_links_match_all_pairs(bits):
     rng = random.Random(bits)

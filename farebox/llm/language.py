@@ -33,15 +33,18 @@ def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "
                           texts_per_language: int = 64, sample_chars: int = 4096) -> dict[str, bytes]:
     """One dictionary per language from a bounded sample.
 
-    At most ``texts_per_language`` texts, chosen by the hash of their content,
+    At most ``texts_per_language`` different texts, chosen by the hash of their content,
     give at most ``sample_chars`` characters each.  Rows without text or
     language teach nothing.
     """
-    by_hash = Window.partitionBy("lang").orderBy("h", "text")
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-            .select(F.col(lang).alias("lang"), F.xxhash64(F.col(text)).alias("h"),
-                    F.substring(F.col(text), 1, sample_chars).alias("text"))
-            .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language)
+    by_hash = Window.partitionBy("lang").orderBy("h")
+    texts = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+             .select(F.col(lang).alias("lang"), F.xxhash64(F.col(text)).alias("h"),
+                     F.substring(F.col(text), 1, sample_chars).alias("text")))
+    # Copies are removed among the hashes alone, so the texts needn't be shuffled for it.
+    chosen = (texts.select("lang", "h").distinct()
+              .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language))
+    rows = (texts.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
             .orderBy("lang", "n").collect())
     found: dict[str, list[str]] = {}
     for row in rows:

@@ -215,6 +215,12 @@ def test_a_repeated_word_fills_no_bucket(spark, monkeypatch):
     assert len(list(substring_dedup.digests([b"one", b"two"] * 500, 0, 951, 50))) == 2
 
 
+def test_copies_take_no_places_in_a_dictionary(spark):
+    rows = [(f"text {chr(97 + i) * 5}", "aa") for i in range(8) for _ in range(50)]
+    learned = language.language_dictionaries(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=8)
+    assert sorted(learned["aa"].decode().split()[1::2]) == [chr(97 + i) * 5 for i in range(8)]
+
+
 def test_languages_by_compression(spark):
     rng = random.Random(5)
     words = {lang: sentence(rng, 60).split() for lang in ("aa", "bb")}

@@ -12,11 +12,12 @@ token anyway, and each task aligns a stretch once however often it occurs.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +30,10 @@ from farebox.sources.store import publish
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"        # how pieces write a space
-REMEMBERED = 1_000_000  # aligned stretches a task keeps
-TOGETHER = 500          # documents aligned at once
+# How byte-level vocabularies cut a text into words before they look for tokens.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REMEMBERED = 200_000    # aligned stretches a task keeps, some 100 MB
+TOGETHER = 200          # documents aligned at once
 COMMON = 200_000        # pairs that make up at least one in so many of all links are looked up without a shuffle
 
 
@@ -42,31 +45,34 @@ class Tokenizers:
     """
 
     def __init__(self, byte_level: str, pieces: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=pieces)
-        named = self.a.get_vocab()
+        with open(byte_level, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {t["content"] for t in content["added_tokens"]}
+        named = {t: i for t, i in content["model"]["vocab"].items() if t not in special}
         # Byte-level vocabularies write the bytes without a visible character as code points from 256 on.
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [b for b in range(256) if b not in visible]
         byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        self.bytes_a = {i: bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t, i in named.items()}
+        self.bytes_a = {i: bytes(byte[c] for c in t) for t, i in named.items()}
+        merged = [named["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{byte_level}: ids don't follow the order of the merges")
+        # The same vocabulary in a library that is several times as fast.
+        self.a = Encoding("byte level", pat_str=WORDS, mergeable_ranks={t: i for i, t in self.bytes_a.items()}, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(names)]
-        self.by_word = (not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in names)
-                        and len(self.a.pre_tokenizer.pre_tokenize_str("a b")) == 2)
+        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in names)  # no piece goes on after a space
         self.known: dict[str, Stretch | None] = {}
 
-    def align(self, stretches: list[str]) -> list[Stretch | None]:
+    def align(self, stretches: list[str]) -> Iterator[Stretch | None]:
         """Each stretch, with a space before it, aligned; None where the tokens don't give its bytes back."""
-        first = self.a.encode_batch([" " + s for s in stretches], add_special_tokens=False)
-        return [align_tokens(" " + s, a.ids, b, self.bytes_a, self.bytes_b)
-                for s, a, b in zip(stretches, first, self.b.encode(stretches, num_threads=1))]
+        for stretch, b in zip(stretches, self.b.encode(stretches, num_threads=1)):
+            yield align_tokens(" " + stretch, self.a.encode_ordinary(" " + stretch), b, self.bytes_a, self.bytes_b)
 
     def stretches(self, texts: list[str]) -> Iterator[list[Stretch]]:
         """The aligned stretches of each text in order; none where the tokens don't give its bytes back."""
@@ -96,15 +102,18 @@ class Stretch(NamedTuple):
 
 def align_tokens(text: str, a: list[int], b: list[int], bytes_a, bytes_b) -> Stretch | None:
     """Groups and links of two token lists over ``text``; None if either list has other bytes."""
-    spelled_a, spelled_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
+    spelled_a, spelled_b = [bytes_a[i] for i in a], [bytes_b[j] for j in b]
     if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
         return None
-    ends_a, ends_b = np.cumsum([*map(len, spelled_a)]).tolist(), np.cumsum([*map(len, spelled_b)]).tolist()
-    after_a, after_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
+    ends_a, ends_b = list(accumulate(map(len, spelled_a))), list(accumulate(map(len, spelled_b)))
+    after_a, after_b = dict(zip(ends_a, range(1, len(a) + 1))), dict(zip(ends_b, range(1, len(b) + 1)))
     groups, links, i, j = [], [], 0, 0
     for end in sorted(after_a.keys() & after_b.keys()):
         next_i, next_j = after_a[end], after_b[end]
-        groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
+        if next_i - i == next_j - j == 1:
+            groups.append(f"{a[i]}|{b[j]}")
+        else:
+            groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
         while i < next_i and j < next_j:
             links.append(a[i] << 32 | b[j])
             if ends_a[i] < ends_b[j]:

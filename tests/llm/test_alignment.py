@@ -31,7 +31,7 @@ def plain(text, both):
     """Groups and linked pairs of a whole text; nothing if its bytes don't come back."""
     if not text:
         return "", []
-    a = ranges(both.a.encode(" " + text, add_special_tokens=False).ids, both.bytes_a)
+    a = ranges(BYTE_LEVEL.encode(" " + text, add_special_tokens=False).ids, both.bytes_a)
     b = ranges(both.b.encode(text), both.bytes_b)
     for tokens, spelled in ((a, both.bytes_a), (b, both.bytes_b)):
         if b"".join(spelled[i] for _, _, i in tokens) != (" " + text).encode():

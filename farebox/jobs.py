@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from farebox.plans import (analytics, anomalies, changes, corrections, ingest, quality, reports,
-                           run_all, summaries, views)
+from farebox.plans import (analytics, anomalies, changes, corrections, customers, dispatch, ingest, quality,
+                           reports, run_all, summaries, versions, views)
 from farebox.streaming import jobs as streams
 
-_MODULES = (reports, views, summaries, anomalies, quality, changes, corrections, ingest, analytics)
+_MODULES = (reports, views, summaries, anomalies, quality, changes, corrections, versions, customers, dispatch,
+            ingest, analytics)
 _EXTRA = {"run_all_reports": run_all.run_all_reports}
 _NOT_JOBS = {"publish_views"}
 _STREAMS = ("stream_ticket_changes", "stream_daily_revenue", "stream_change_counts_by_hour",
-            "stream_price_change_alerts", "stream_ticket_audit")
+            "stream_price_change_alerts", "stream_ticket_audit", "stream_price_guard_notices")
 
 
 def catalog() -> dict[str, Callable]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import wall_clock_literal
@@ -19,6 +19,7 @@ from farebox.operators.change_feed import latest_images, merge_changes, replay_c
 from farebox.operators.identity import consecutive_ids
 from farebox.operators.dedup import unique_changes, unique_tickets
 from farebox.plans import model
+from farebox.session import checkpoint_dir
 from farebox.sources.schemas import TICKET_COLUMNS, TICKET_VALUE_COLUMNS
 from farebox.sources.store import job_root, publish
 from farebox.sources.tables import as_tables
@@ -190,21 +191,30 @@ def price_change_attempts(source, base_dir=None, *, out_dir: str | None = None)
     t = as_tables(source, base_dir)
     tried = unique_changes(t.ticket_changes, F.col("op").isin("U", "I"))
     current = unique_tickets(t.tickets, by_key=True)
-    attempts = ops.update_protected(
-        current.select("ticket_id", "final_price"), tried.select("change_id", "ticket_id", "final_price"),
-        "ticket_id", PROTECTED_TICKET_COLUMNS).violations.select(
-        "change_id", "ticket_id", F.col("_old_final_price").alias("old_price"),
-        F.col("final_price").alias("attempted_price"))
-    refused = tried.join(attempts.select("change_id"), "change_id", "left_semi")
+    named = tickets_in_feed(t, "final_price").withColumnRenamed("final_price", "old_price")
+    checkpoint_dir(t.spark)
+    refused = tried.join(named, "ticket_id").where("not final_price <=> old_price").checkpoint()
+    attempts = refused.select("change_id", "ticket_id", "old_price", F.col("final_price").alias("attempted_price"))
     images = latest_images(refused, "ticket_id", TICKET_VALUE_COLUMNS, ("U", "I"))
     publish(ops.update_protected(current, images, "ticket_id", PROTECTED_TICKET_COLUMNS).next_state,
             job_root(t.spark, out_dir), "tickets_price_kept")
     return attempts.withColumn("attempt_count", attempts.select(F.count("*")).scalar())
 
 
+def tickets_in_feed(t, *columns: str) -> DataFrame:
+    """Unique tickets that the change feed names: all that a replay of the feed can need."""
+    named = t.ticket_changes.select("ticket_id").distinct()
+    return unique_tickets(t.tickets.join(named, "ticket_id", "left_semi"), *columns)
+
+
+def guard_message(refused: str) -> Column:
+    """The price guard's message for a number of prices not updated; NULL for none."""
+    return F.when(F.col(refused) > 0, F.format_string("%d rows not updated in final_price column due to trigger.", refused))
+
+
 def _changes_in_order(t) -> DataFrame:
     """Each change of an existing ticket; ``_tries_price``: its price differs from the ticket's at that moment."""
-    replayed = replay_changes(unique_tickets(t.tickets), unique_changes(t.ticket_changes), "ticket_id",
+    replayed = replay_changes(tickets_in_feed(t), unique_changes(t.ticket_changes), "ticket_id",
                               TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS)
     return replayed.where("_present_before").withColumn(
         "_tries_price", ~F.col("final_price").eqNullSafe(F.col("_before_final_price")))
@@ -225,8 +235,7 @@ def price_guard_notices(source, base_dir=None, *, out_dir: str | None = None) ->
     publish(merged_tickets(t).select(*TICKET_COLUMNS), job_root(t.spark, out_dir), "tickets_price_guarded")
     counted = (_changes_in_order(t).where("op = 'U'").groupBy("username")
                .agg(F.count("*").alias("updates"), F.count_if("_tries_price").alias("refused_prices")))
-    return counted.withColumn("message", F.when(F.col("refused_prices") > 0, F.format_string(
-        "%d rows not updated in final_price column due to trigger.", "refused_prices")))
+    return counted.withColumn("message", guard_message("refused_prices"))
 
 
 def restrict_ticket_renumbering(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:
@@ -333,5 +342,5 @@ def ticket_change_audit(source, base_dir=None) -> DataFrame:
     from farebox.operators.change_feed import change_audit_rows
 
     t = as_tables(source, base_dir)
-    return change_audit_rows(unique_tickets(t.tickets), unique_changes(t.ticket_changes),
+    return change_audit_rows(tickets_in_feed(t), unique_changes(t.ticket_changes),
                              "ticket_id", TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS, as_text)

@@ -13,7 +13,9 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """The query; ``{merged}`` in a file stands for the ticket table after the change feed."""
+    query = (_HERE / f"{name}.sql").read_text()
+    return query.replace("{merged}", reference_sql("apply_ticket_changes")) if "{merged}" in query else query
 
 
 def available() -> list[str]:

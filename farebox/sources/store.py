@@ -56,6 +56,28 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(found[-1]) if found else None
 
 
+def current_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The newest folder of every partition of a table whose runs each hold some of its partitions.
+
+    A run that rewrites one month leaves the folders of all others as they are.
+    """
+    newest = {}
+    for run in runs(spark, root, name):
+        _, path, fs = _fs(spark, run)
+        for status in fs.listStatus(path):
+            if status.isDirectory() and "=" in status.getPath().getName():
+                newest[status.getPath().getName()] = status.getPath().toString()
+    return [newest[part] for part in sorted(newest)]
+
+
+def read_parts(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """The current state of such a table; ``schema`` includes the partition column."""
+    if not (paths := current_parts(spark, root, name)):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).option("basePath", join_path(root, name)).parquet(*paths)
+    return table.select(*schema.fieldNames())
+
+
 def job_root(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else output_root(spark)
 

@@ -10,7 +10,7 @@ the current result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.values import as_text
 from farebox.operators.change_feed import change_audit_rows, merge_changes
 from farebox.operators.dedup import unique_tickets
-from farebox.plans.changes import PROTECTED_TICKET_COLUMNS
+from farebox.plans.changes import PROTECTED_TICKET_COLUMNS, guard_message
 from farebox.plans.common import count_if
 from farebox.session import checkpoint_dir, join_path
 from farebox.sources.schemas import SCHEMAS, TICKET_COLUMNS, TICKET_VALUE_COLUMNS
@@ -28,6 +28,7 @@ from farebox.sources.tables import Tables
 from farebox.streaming.sources import event_time, feed_id, table_stream, wall_clock
 
 LATE_ROWS = "72 hours"
+COMPACT_EVERY = 100  # micro-batches between compactions of tables that each batch adds to
 
 
 class StreamPlaces:
@@ -210,9 +211,104 @@ def stream_price_change_alerts(spark: SparkSession, base_dir: str, *,
     return read_batches(spark, places.sink, "alerts", ALERT_SCHEMA).drop("_batch")
 
 
-# --- change-feed processor: current ticket table and per-change audit ------------------------
+# --- price guard notices --------------------------------------------------------------------
+
+BURST_GAP = "1 hour"  # the longest pause within a user's burst of updates
+
+_BURST_SCHEMA = T.StructType([
+    T.StructField("username", T.StringType()), T.StructField("burst_start", T.TimestampNTZType()),
+    T.StructField("burst_end", T.TimestampNTZType()), T.StructField("updates", T.LongType()),
+    T.StructField("refused_prices", T.LongType()), T.StructField("_batch", T.LongType())])
+_BURST = ["username", "burst_start"]
+
+
+def join_bursts(spans: DataFrame) -> DataFrame:
+    """Bursts from spans of updates (the columns of a burst), joining those at most ``BURST_GAP`` apart.
+
+    A user has at most a span per hour, however many updates there are.
+    """
+    in_time = Window.partitionBy("username").orderBy("burst_start", "burst_end")
+    last = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("burst_start") > last + F.expr(f"interval {BURST_GAP}"), F.lit(True))
+    return (spans.withColumn("_begins", begins.cast("int")).withColumn("_burst", F.sum("_begins").over(
+        in_time.rowsBetween(Window.unboundedPreceding, 0))).groupBy("username", "_burst")
+        .agg(F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
+             F.sum("updates").alias("updates"), F.sum("refused_prices").alias("refused_prices")).drop("_burst"))
+
+
+def latest_bursts(bursts: DataFrame) -> DataFrame:
+    """Each burst as last written, without those that became part of another."""
+    newest = bursts.groupBy(*_BURST).agg(F.max_by(F.struct("burst_end", "updates", "refused_prices"), "_batch").alias("v"))
+    return newest.select(*_BURST, "v.*").where("updates > 0")
+
 
-COMPACT_EVERY = 100  # micro-batches between compactions of the processor's tables
+def notice_batch(updates: DataFrame, batch_id: int, sink: str) -> None:
+    """Write the bursts that a micro-batch begins, extends or joins.
+
+    ``updates`` has username, changed_at and refused.  A burst that now belongs to
+    an earlier one is written with no updates, which withdraws its message.  Only
+    batches before this one are read, so a repeated batch writes the same.
+    """
+    spark = updates.sparkSession
+    # Updates within one clock hour always belong together, so they are counted before users are looked at as a whole.
+    spans = updates.groupBy("username", F.col("changed_at").cast("date"), F.hour("changed_at")).agg(
+        F.min("changed_at").alias("burst_start"), F.max("changed_at").alias("burst_end"),
+        F.count("*").alias("updates"), F.count_if("refused").alias("refused_prices")).select(
+        *_BURST, "burst_end", "updates", "refused_prices").persist()
+    try:
+        earlier = read_batches(spark, sink, "notices", _BURST_SCHEMA).where(F.col("_batch") < batch_id)
+        known = latest_bursts(earlier.join(spans.select("username").distinct(), "username", "left_semi"))
+        now = join_bursts(spans.unionByName(known))
+        gone = known.join(now, _BURST, "left_anti").withColumns({"updates": F.lit(0).cast("long"), "refused_prices": F.lit(0).cast("long")})
+        changed = now.join(known, now.columns, "left_anti").unionByName(gone)
+        write_batch(changed.withColumn("_batch", F.lit(batch_id).cast("long")), sink, "notices", batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_batches(spark, sink, "notices", _BURST_SCHEMA, batch_id)
+    finally:
+        spans.unpersist()
+
+
+def start_price_guard_notices(changes: DataFrame, tickets: DataFrame, places: StreamPlaces,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """One message per user and burst of ticket updates, corrected when late updates change the burst.
+
+    Repeated deliveries are dropped by the stream's deduplication state; updates
+    count however late they arrive.
+    """
+    fresh = changes.where("op = 'U'").dropDuplicates(["change_id"])
+    buckets = bucket_count(places)
+    prices = base_snapshot(tickets.select("ticket_id", "final_price"), places, buckets)
+
+    def sink(df: DataFrame, batch_id: int):
+        batch = df.select("username", "changed_at", "ticket_id", "final_price").persist()
+        try:
+            touched = [r[0] for r in batch.select(ticket_bucket(buckets)).distinct().collect()]
+            stored = (df.sparkSession.read.schema(_PRICE_SCHEMA).parquet(prices).where(F.col("_bucket").isin(touched))
+                      .select("ticket_id", F.col("final_price").alias("old_price")))
+            refused = ~F.col("final_price").eqNullSafe(F.col("old_price"))
+            notice_batch(batch.join(stored, "ticket_id").withColumn("refused", refused), batch_id, places.sink)
+        finally:
+            batch.unpersist()
+
+    return _run(fresh.writeStream.outputMode("append").foreachBatch(sink)
+                .option("checkpointLocation", places.checkpoint), trigger)
+
+
+def read_price_guard_notices(spark: SparkSession, places: StreamPlaces) -> DataFrame:
+    return latest_bursts(read_batches(spark, places.sink, "notices", _BURST_SCHEMA)).withColumn(
+        "message", guard_message("refused_prices"))
+
+
+def stream_price_guard_notices(spark: SparkSession, base_dir: str, *, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per user and burst of ticket updates, the guard's message about prices not updated."""
+    places = StreamPlaces(spark, base_dir, "price_guard_notices", out_dir)
+    stream = table_stream(spark, base_dir, "ticket_changes", max_files_per_trigger)
+    _finish(start_price_guard_notices(stream, Tables(spark, base_dir).tickets, places), True)
+    return read_price_guard_notices(spark, places)
+
+
+# --- change-feed processor: current ticket table and per-change audit ------------------------
 
 _CHANGE_SCHEMA = T.StructType(list(SCHEMAS["ticket_changes"].fields)
                               + [T.StructField("_batch", T.LongType()),

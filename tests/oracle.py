@@ -13,7 +13,7 @@ from farebox.sources.schemas import SCHEMAS
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in (*SCHEMAS, "payments", "refunds", "cancellations", "fuel_log"):
+    for name in (*SCHEMAS, "payments", "refunds", "cancellations", "fuel_log", "conversations", "lineitem"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -15,7 +15,7 @@ from farebox.session import checkpoint_dir
 
 
 def rows_below(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
-    """value, ``below`` and ``everyone``: the rows with a lower value, and all rows, for each different value.
+    """_value, _below and _everyone: each different value, the rows with a lower one, and all rows.
 
     NULL is the lowest value.
     """
@@ -23,19 +23,19 @@ def rows_below(df: DataFrame, value: str, partitions: int | None = None) -> Data
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds are sampled; the checkpoint fixes them for both uses.
-    counted = (df.groupBy(value).agg(F.count("*").alias("_rows")).repartitionByRange(n, value)
+    counted = (df.groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_rows")).repartitionByRange(n, "_value")
                .withColumn("_range", F.spark_partition_id()).checkpoint())
     ranges = counted.groupBy("_range").agg(F.sum("_rows").alias("_sum")).select(
         "_range", (F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")).alias("_before"),
-        F.sum("_sum").over(Window.partitionBy()).alias("everyone"))
-    within = F.sum("_rows").over(Window.partitionBy("_range").orderBy(value)) - F.col("_rows")
+        F.sum("_sum").over(Window.partitionBy()).alias("_everyone"))
+    within = F.sum("_rows").over(Window.partitionBy("_range").orderBy("_value")) - F.col("_rows")
     return (counted.withColumn("_within", within).join(F.broadcast(ranges), "_range")
-            .select(value, (F.col("_before") + F.col("_within")).alias("below"), "everyone"))
+            .select("_value", (F.col("_before") + F.col("_within")).alias("_below"), "_everyone"))
 
 
 def with_percent_rank(df: DataFrame, value: str, name: str, partitions: int | None = None) -> DataFrame:
     """``df`` with the share of all other rows that have a lower ``value``; 0 for a single row."""
-    ranked = rows_below(df, value, partitions).select(F.col(value).alias("_value"), "below", "everyone")
-    share: Column = F.when(F.col("everyone") > 1, F.col("below") / (F.col("everyone") - 1)).otherwise(F.lit(0.0))
+    ranked = rows_below(df, value, partitions)
+    share: Column = F.when(F.col("_everyone") > 1, F.col("_below") / (F.col("_everyone") - 1)).otherwise(F.lit(0.0))
     return (df.join(ranked, F.col(value).eqNullSafe(F.col("_value")))
             .select(*df.columns, share.cast("double").alias(name)))

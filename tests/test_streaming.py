@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from farebox.operators.dedup import unique_tickets
 from farebox.plans import changes
+from farebox.plans.sql import reference_sql
 from farebox.sources.tables import Tables
 from farebox.streaming import jobs
-from tests.oracle import normalize
+from tests.oracle import assert_same, normalize
 
 
 def _rows(df):
@@ -181,3 +183,29 @@ def test_hours_are_the_feeds_own_in_a_zone_with_odd_minutes(spark):
             assert row[0] == "2017-03-01 10:00:00", zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_guard_notices_are_corrected_by_late_updates_and_survive_a_restart(spark, sf_small):
+    base_dir = _base_with(sf_small, _landing(sf_small, "ticket_changes", 4, reverse=True), "ticket_changes")
+    out = tempfile.mkdtemp(prefix="farebox-out-")
+    places = jobs.StreamPlaces(spark, base_dir, "price_guard_notices", out)
+    tickets = Tables(spark, base_dir).tickets
+    stream = lambda: jobs.table_stream(spark, base_dir, "ticket_changes", max_files_per_trigger=1)
+    first = jobs.start_price_guard_notices(stream(), tickets, places, trigger={"processingTime": "0 seconds"})
+    while first.lastProgress is None or first.lastProgress["batchId"] < 1:
+        first.awaitTermination(0.5)
+    first.stop()
+    jobs.start_price_guard_notices(stream(), tickets, places).awaitTermination()
+    assert_same(jobs.read_price_guard_notices(spark, places), reference_sql("stream_price_guard_notices"), sf_small)
+
+
+def test_a_late_update_joins_two_bursts(spark, tmp_path):
+    def batch(number, *minutes):
+        rows = [("u", dt.datetime(2018, 1, 1, m // 60, m % 60), m == 30) for m in minutes]
+        jobs.notice_batch(spark.createDataFrame(rows, "username string, changed_at timestamp_ntz, refused boolean"), number, str(tmp_path))
+        known = jobs.read_batches(spark, str(tmp_path), "notices", jobs._BURST_SCHEMA)
+        return sorted((r.burst_start.hour * 60 + r.burst_start.minute, r.burst_end.hour * 60 + r.burst_end.minute, r.updates, r.refused_prices)
+                      for r in jobs.latest_bursts(known).collect())
+    assert batch(0, 30, 90, 200, 400) == [(30, 90, 2, 1), (200, 200, 1, 0), (400, 400, 1, 0)]
+    assert batch(1, 150, 10) == [(10, 200, 5, 1), (400, 400, 1, 0)]
+    assert batch(1, 150, 10) == [(10, 200, 5, 1), (400, 400, 1, 0)]  # a repeated batch counts once

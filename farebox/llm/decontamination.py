@@ -12,7 +12,6 @@ substituted words.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from farebox.llm.membership import bitmap_of, may_hold
+from farebox.llm.membership import bitmap_of, filter_bits, may_hold
 from farebox.session import checkpoint_dir
 
 # Which words of a window each mask reads.
@@ -31,7 +30,7 @@ MASKS = ("11011011", "1110010111", "1100110101", "101101111")
 # ASCII letters in lower case; a space for everything else in ASCII but digits.
 PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 TOGETHER = 256  # documents hashed at once
-EXACT = 8  # items of fewer words are found by all their words
+EXACT = 8  # items of fewer words count only where they fill whole lines
 SHORT = 20  # items of fewer words are found wherever one word in five is substituted
 MISMATCH = 4  # matching words that outweigh one substituted word: four in five must match
 
@@ -41,6 +40,11 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def line_ends(text: bytes | None) -> np.ndarray:
+    """0 and the number of words up to the end of each line."""
+    return np.cumsum([0] + [len(line.translate(PLAIN).split()) for line in (text or b"").split(b"\n")])
+
+
 def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of every window under one mask."""
     total = np.full(max(0, len(words) - len(mask) + 1), int(mask, 2), np.uint64)
@@ -77,18 +81,15 @@ def item_seeds(words: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]
             yield mask, masked_hashes(words, mask)[at:at + 1], np.array([at])
 
 
-def filter_bits(hashes: int) -> int:
-    """Bits of a bitmap, as a power of two, of which ``hashes`` values with two bits each fill a thirty-second.
+def candidate_windows(texts: list[np.ndarray], masks: list[str], present,
+                      lines: list[np.ndarray] | None = None) -> Iterator[tuple]:
+    """Text number, hash, place and whole of the texts' windows that a test item may have.
 
-    Then one absent value in a thousand gets through.  Above 2**30 bits more do.
+    ``whole`` tells whether a window that reads all its words fills whole lines,
+    whose ends ``lines`` gives for each text.
     """
-    return min(30, max(24, math.ceil(math.log2(hashes + 1)) + 6))
-
-
-def candidate_windows(texts: list[np.ndarray], masks: list[str], present) -> Iterator[tuple]:
-    """Text number, hash and place of the texts' windows that a test item may have."""
-    ends = np.cumsum([len(t) for t in texts])
-    words = np.concatenate(texts)
+    starts = np.cumsum([0] + [len(t) for t in texts])
+    words, ends = np.concatenate(texts), starts[1:]
     for mask in masks:
         found = masked_hashes(words, mask)
         at = np.flatnonzero(may_hold(present, found))
@@ -96,10 +97,15 @@ def candidate_windows(texts: list[np.ndarray], masks: list[str], present) -> Ite
         text = np.searchsorted(ends, at, "right")
         within = at + len(mask) <= ends[text]  # not across two texts
         at, text = at[within], text[within]
+        whole = np.zeros(len(at), bool)
+        if "0" not in mask and len(mask) < EXACT and lines:
+            cuts = np.concatenate([line + start for line, start in zip(lines, starts)])
+            whole = np.isin(at, cuts) & np.isin(at + len(mask), cuts)
         if len(mask) < 6:  # only whole items are this short, and one place in a text is enough
+            at, text = at[whole], text[whole]
             once = ~pd.DataFrame({"text": text, "hash": found[at]}).duplicated().to_numpy()
-            at, text = at[once], text[once]
-        yield text, found[at].view(np.int64), at - ends[text] + np.array([len(t) for t in texts])[text]
+            at, text, whole = at[once], text[once], np.ones(int(once.sum()), bool)
+        yield text, found[at].view(np.int64), at - starts[text], whole
 
 
 def matching_words(same: np.ndarray, size: int, min_words: int) -> int:
@@ -121,9 +127,11 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
     """key, item and words: the longest overlap of each document with each test item it shares one with.
 
     An overlap counts from ``min_words`` matching words, or from four fifths of
-    all the item's words; at most one word in five is substituted.  Items of
-    fewer than eight words count only unchanged.  ASCII case and punctuation don't
-    matter.  Items without words, NULL texts and documents without overlap give no row.  Repeated rows give one row per key and item.
+    all the item's words; at most one word in five is substituted.  Items of fewer
+    than eight words, such as "yes", say nothing inside a sentence: they count only
+    unchanged and where they fill whole lines.  ASCII case and punctuation don't
+    matter.  Items without words, NULL texts and documents without overlap give no
+    row.  Repeated rows give one row per key and item.
     """
     checkpoint_dir(documents.sparkSession)
     kinds = {c: df.schema[c].dataType.simpleString() for c, df in ((key, documents), (item, tests))}
@@ -140,6 +148,7 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
         "item is not null and text is not null").distinct()
     table = items.mapInPandas(seeds, f"item {kinds[item]}, mask string, hash long, item_at long, size long").checkpoint()
     masks = sorted(row["mask"] for row in table.select("mask").distinct().collect())
+    short = not table.where(F.col("size") < EXACT).isEmpty()
     # Two bits for each hash, from its lower and its upper half.
     present = bitmap_of(table.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("hash")),
                         "hash", filter_bits(table.count()))
@@ -149,13 +158,15 @@ def find_leaks(documents: DataFrame, tests: DataFrame, key: str = "doc_id", text
             for top in range(0, len(batch), TOGETHER):
                 some = batch.iloc[top:top + TOGETHER]
                 rows, texts = some["row"].to_numpy(), [word_hashes(t) for t in some["text"]]
-                for number, found, places in candidate_windows(texts, masks, present):
-                    yield pd.DataFrame({"row": rows[number], "hash": found, "place": places})
+                lines = [line_ends(t) for t in some["text"]] if short else None
+                for number, found, places, whole in candidate_windows(texts, masks, present, lines):
+                    yield pd.DataFrame({"row": rows[number], "hash": found, "place": places, "whole": whole})
 
     # Rows that share a number by chance are told apart when the words are compared.
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).where(
         "key is not null and text is not null").withColumn("row", F.xxhash64("key", "text"))
-    lined_up = (texts.select("row", "text").mapInPandas(scan, "row long, hash long, place long").join(table, "hash")
+    lined_up = (texts.select("row", "text").mapInPandas(scan, "row long, hash long, place long, whole boolean").join(table, "hash")
+                .where((F.col("size") >= EXACT) | F.col("whole"))
                 .select("row", "item", (F.col("place") - F.col("item_at")).alias("shift"), "size").distinct()
                 .groupBy("row").agg(F.collect_list(F.struct("item", "shift", "size")).alias("lines")).checkpoint())
     matched = bitmap_of(lined_up, "row", filter_bits(lined_up.count()))

@@ -72,7 +72,7 @@ def identify(dictionaries: dict[str, bytes], min_margin: float = 0.02) -> Column
 
         def one(text: str | None) -> tuple[str, float, bool]:
             letters = letters_only(text or "")
-            if not letters or not coders:
+            if not coders or not any(map(str.isalpha, letters)):  # number signs such as ½ are left in, too
                 return UNKNOWN, 0.0, False
             chunks = [letters[i:i + CHUNK].encode() for i in range(0, len(letters), CHUNK)]
             sizes = sorted((sum(len(coder.compress(c)) for c in chunks), name) for name, coder in coders)

@@ -6,6 +6,8 @@ A fuller bitmap lets more absent values through; what follows it must be exact.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
@@ -14,6 +16,14 @@ from pyspark.sql import functions as F
 ROW_BITS = 32768  # bits in one bitmap of Spark's bitmap functions
 
 
+def filter_bits(hashes: int) -> int:
+    """Bits of a bitmap, as a power of two, of which ``hashes`` values with two bits each fill a thirty-second at most.
+
+    Then one absent value in a thousand gets through.  Above 2**30 bits more do.
+    """
+    return min(30, max(24, math.ceil(math.log2(hashes + 1)) + 6))
+
+
 def bitmap_of(values: DataFrame, column: str, bits: int) -> Broadcast:
     """The lowest ``bits`` bits of a long column as a broadcast bitmap of 2**bits bits."""
     slot = F.pmod(F.col(column), F.lit(1 << bits)) + 1

@@ -139,11 +139,13 @@ def mix_sources(documents: DataFrame, size: Column, key: str = "doc_id", source:
     ``draws`` lists where a document goes, one (pass, shard, place) per copy;
     sorting a shard by place shuffles it.  A source's taken words differ from
     its target by half its largest document at most, mostly far less.  Documents without words are
-    never drawn.  Repeated rows are drawn alike; NULL keys count as one key.
+    never drawn.  A document is known by its key and all its values but maps, so
+    only repeated rows are drawn alike.
     ``most`` bounds how often a document is drawn.
     """
     checkpoint_dir(documents.sparkSession)
-    h = F.xxhash64(F.lit(SEED), F.col(key))
+    values = [c for c, kind in documents.dtypes if c not in (key, "mix") and "map<" not in kind]
+    h = F.xxhash64(F.lit(SEED), F.col(key), *values)
     sized = documents.select(F.col(source).alias("source"), h.alias("h"),
                              size.cast("long").alias("size")).checkpoint()
     sources = (source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),

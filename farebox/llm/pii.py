@@ -19,6 +19,7 @@ from farebox.llm.expressions import bind, running_maxima, running_totals
 
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
+TOGETHER = 256  # spans masked in one stretch of a text, so that a text of many isn't read from its start for each
 
 
 class Kind(NamedTuple):
@@ -157,19 +158,27 @@ def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     t = F.col(text)
 
-    def piece(before: Column, span: Column) -> Column:
-        """What stands between the furthest end so far and a span, then the span's label."""
-        gap = F.substring(t, before + 1, F.greatest(span["start"] - before, F.lit(0)))
-        return F.concat(gap, F.when(span["start"] >= before, F.concat(
-            F.lit("<"), span["kind"], F.lit(">"))).otherwise(F.lit("")))
+    def stretch(spans: Column) -> Column:
+        """The text from the first span's ``before`` to the last span, cut out once and masked."""
+        first = spans[0]["before"]
+
+        def piece(part: Column, s: Column) -> Column:
+            """What stands between the furthest end so far and a span, then the span's label."""
+            gap = F.substring(part, s["before"] - first + 1, F.greatest(s["start"] - s["before"], F.lit(0)))
+            return F.concat(gap, F.when(s["start"] >= s["before"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise(F.lit("")))
+        return bind(F.substring(t, first + 1, F.greatest(F.element_at(spans, -1)["start"] - first, F.lit(0))),
+                    lambda part: F.array_join(F.transform(spans, lambda s: piece(part, s)), ""))
 
     def masked(spans: Column) -> Column:
-        def pieces(furthest: Column) -> Column:
+        def joined(furthest: Column) -> Column:
             before = F.concat(F.array(F.lit(0).cast("long")), F.slice(furthest, F.lit(1), F.size(furthest) - 1))
+            placed = F.zip_with(before, spans, lambda b, s: F.struct(
+                b.cast("int").alias("before"), s["start"].alias("start"), s["kind"].alias("kind")))
             last = F.element_at(furthest, -1).cast("int")
-            return F.concat(F.array_join(F.zip_with(before, spans, lambda b, s: piece(b.cast("int"), s)), ""),
-                            F.substring(t, last + 1, F.length(t)))
-        return bind(running_maxima(F.transform(spans, lambda s: s["end"])), pieces)
+            return F.concat(bind(placed, lambda all_: F.array_join(F.transform(
+                F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / TOGETHER).cast("int")),
+                lambda i: stretch(F.slice(all_, i * TOGETHER + 1, F.lit(TOGETHER)))), "")), F.substring(t, last + 1, F.length(t)))
+        return bind(running_maxima(F.transform(spans, lambda s: s["end"])), joined)
     return documents.withColumn(text, bind(pii_spans(t), lambda spans: F.when(
         F.size(spans) > 0, masked(spans)).otherwise(t)))
 

@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from farebox.llm.membership import bitmap_of, may_hold
+from farebox.llm.membership import bitmap_of, filter_bits, may_hold
 from farebox.session import checkpoint_dir
 
 HOT = 16_000_000  # bytes; of one-letter words, eight million
-FILTER_BITS = 27
 GRAM = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -151,9 +150,9 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     shared = (texts.mapInPandas(minimisers, "least long, doc long, bytes long").groupBy("least")
               .agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.sum("bytes").alias("bytes")).where("a < b")
               .select("least", "bytes")).checkpoint()
-    wanted = bitmap_of(shared, "least", FILTER_BITS)
+    wanted = bitmap_of(shared, "least", filter_bits(shared.count()))
     frequent = shared.where(F.col("bytes") > HOT)
-    hot = bitmap_of(frequent, "least", FILTER_BITS)
+    hot = bitmap_of(frequent, "least", filter_bits(frequent.count()))
 
     def travelling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

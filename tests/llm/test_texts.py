@@ -80,6 +80,15 @@ def test_a_long_span_hides_all_within_it(spark):
     assert masked == "to <email> and <email>."
 
 
+def test_masking_takes_time_in_proportion(spark):
+    # Made-up addresses, 80,000 in one text and some hundred with gaps and overlaps in another.
+    parts = [f"é{i} u{i}@a.org" if i % 3 else f"1.2.3.{i % 256}@b.org;" for i in range(700)]
+    docs = documents(spark, ["a@b.org " * 80_000, " ".join(parts)])
+    long, short = [r["text"] for r in pii.mask_pii(docs).orderBy("doc_id").collect()]
+    assert long == "<email> " * 80_000
+    assert short == " ".join(f"é{i} <email>" if i % 3 else "<email>;" for i in range(700))
+
+
 def test_targets_fill_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000), ("c", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -101,6 +110,15 @@ def test_mix_reaches_targets_and_splits_exactly(spark):
     assert mixing.mix_sources(docs.limit(0), word_count(F.col("text"))).count() == 0
 
 
+def test_a_third_of_the_keys_may_be_missing(spark):
+    rng = random.Random(11)
+    rows = [(None if i % 3 == 0 else i % 50, sentence(rng, rng.randrange(1, 60)), "ab"[i % 2]) for i in range(1500)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), word_count(F.col("text")), block_words=500)
+    for r in mixed.groupBy("source").agg(F.first("mix.target").alias("target"),
+                                         F.sum(F.col("mix.size") * F.size("mix.draws")).alias("taken")).collect():
+        assert abs(r["taken"] - r["target"]) <= 60
+
+
 @pytest.mark.parametrize("blocks, shards", [((40, 7, 1), 5), ((60_000, 700, 24_000), 300)])
 def test_quotas_are_split_without_loss(spark, blocks, shards):
     quotas = spark.createDataFrame(list(enumerate(blocks, 1)), "source_no int, blocks long")
@@ -161,6 +179,14 @@ def test_leaks_tolerate_substitutions(spark):
     assert found == {(0, 5, 30), (1, 5, 28)}
 
 
+def test_an_item_of_a_few_words_fills_a_line(spark):
+    tests = spark.createDataFrame([(1, "Yes"), (2, "The answer\nis blue")], "item_id long, text string")
+    texts = ["we saw the yes sign at sea", "Question?\n yes.\nNext", "YES", "so the answer is blue", "the answer\nis blue",
+             "the answer is blue\nthen", "the answer is\nblue now", None, "\n\nyes"]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(spark, texts), tests).collect()}
+    assert found == {(1, 1), (2, 1), (4, 2), (5, 2), (8, 1)}
+
+
 def test_short_items_leak_with_one_word_in_five_changed(spark):
     rng = random.Random(9)
     items = {n: sentence(rng, n).split() for n in range(1, 20)}
@@ -168,7 +194,8 @@ def test_short_items_leak_with_one_word_in_five_changed(spark):
     for n, words in items.items():
         for changed in ([()] if n < 8 else [(), *((i,) for i in range(n)), tuple(rng.sample(range(n), n // 5)), tuple(range(3, n, 5))[:n // 5]]):
             expected.add((len(texts), n, n - len(changed)))
-            texts.append(f"{sentence(rng, 9)} {' '.join('new' if i in changed else w for i, w in enumerate(words))} {sentence(rng, 9)}")
+            between = " " if n >= 8 else "\n"
+            texts.append(between.join([sentence(rng, 9), " ".join("new" if i in changed else w for i, w in enumerate(words)), sentence(rng, 9)]))
         if n >= 8:  # too many words are changed
             texts.append(" ".join("new" if i % 4 == 1 else w for i, w in enumerate(words)))
     tests = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
@@ -186,7 +213,7 @@ def test_possible_leaks_travel_without_their_words(spark):
     both = table.select(F.explode(F.array("hash", F.shiftright("hash", 32))).alias("hash"))
     present = decontamination.bitmap_of(both, "hash", decontamination.filter_bits(table.count()))
     sent = [sum(a.size for part in decontamination.candidate_windows([t], list(decontamination.MASKS), present)
-                for a in part) for t in texts]
+                for a in part[:3]) for t in texts]
     assert 0 < sent[1] <= 101 * sent[0]
     assert decontamination.filter_bits(4_000_000) > decontamination.filter_bits(6_000)
     docs, tests = documents(spark, [f"{item} {item} x {item} " * 100]), spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -227,7 +254,7 @@ def test_languages_by_compression(spark):
     say = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
     rows = [(say(lang, 80), lang) for lang in words for _ in range(20)]
     learned = language.language_dictionaries(spark.createDataFrame(rows + [(None, "cc"), ("x", None)], "text string, lang string"))
-    docs = documents(spark, [say("bb", 50), say("aa", 5000), None, "123 !?"])
+    docs = documents(spark, [say("bb", 50), say("aa", 5000), None, "123 !? ½ ② Ⅷ"])
     guess = [r[0] for r in docs.orderBy("doc_id").select(language.identify(learned)("text")).collect()]
     assert [g["lang"] for g in guess] == ["bb", "aa", "und", "und"] and guess[0]["accepted"]
     assert docs.select(language.identify({})("text")["lang"]).first()[0] == "und"

@@ -27,13 +27,13 @@ class Model(NamedTuple):
 
 
 def hashed_terms(text: Column, features: int) -> Column:
-    """Feature numbers of the distinct lower-case words and of the longer ones' first letters."""
+    """Feature numbers, from 1, of the distinct lower-case words and of the longer ones' first letters."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))),
                                                   F.lit(r"\p{L}+"), F.lit(0)))
     stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM),
                         lambda w: F.concat(F.substring(w, 1, STEM), F.lit("~")))
     return F.array_distinct(F.transform(F.concat(words, stems), lambda t: F.pmod(
-        F.xxhash64(t), F.lit(features)).cast("int")))
+        F.xxhash64(t), F.lit(features - 1)).cast("int") + 1))
 
 
 def _raw_scores(model: Model, terms: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def _raw_scores(model: Model, terms: np.ndarray, starts: np.ndarray) -> tuple[np
 
 
 def _flat(documents) -> tuple[np.ndarray, np.ndarray]:
-    """All feature numbers in a row, and where each document starts; feature 0 stands in for none."""
+    """All feature numbers in a row, and where each document starts; feature 0, which weighs nothing, stands in for none."""
     filled = [d if len(d) else [0] for d in documents]
     return np.concatenate(filled).astype(np.int64), np.cumsum([0] + [len(d) for d in filled[:-1]])
 
@@ -64,17 +64,48 @@ def telling_terms(documents: list, labels: np.ndarray, features: int, evidence:
     return np.abs(toxic / n_toxic - other / n_other) > evidence * error
 
 
+def telling_together(documents: list, labels: np.ndarray, known: np.ndarray, evidence: float, frequent: int = 1024,
+                     rows: int = 20) -> np.ndarray:
+    """``known`` and the features that tell the classes apart only beside another one.
+
+    Among the documents with one feature, the share that has the other must differ
+    between the classes by over ``evidence`` standard errors.  Only the ``frequent``
+    most common features are tried, and ones that ``rows`` documents of each class have.
+    """
+    count = np.bincount(np.concatenate([np.zeros(0, np.int64), *documents]), minlength=len(known))
+    tried = np.argsort(-count, kind="stable")[:frequent]
+    column = np.full(len(known), -1)
+    column[tried] = np.arange(len(tried))
+    both = np.zeros((2, len(tried), len(tried)))  # documents of each class that have two features
+    for top in range(0, len(documents), 1000):
+        some = [column[d] for d in documents[top:top + 1000]]
+        has = np.zeros((len(some), len(tried)), np.float32)
+        for row, columns in zip(has, some):
+            row[columns[columns >= 0]] = 1
+        for label in (0, 1):
+            part = has[labels[top:top + 1000] == label]
+            both[label] += part.T @ part
+    n = np.maximum(1, both.diagonal(axis1=1, axis2=2))[:, :, None]
+    share = (both.sum(0) + 1) / (n.sum(0) + 1)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n).sum(0))
+    tells = (np.abs(both[1] / n[1] - both[0] / n[0]) > evidence * error) & (n.min(0) >= rows) & ~known[tried]
+    found = known.copy()
+    found[tried[tells.any(0) | tells.any(1)]] = True
+    return found
+
+
 def train(documents: list, labels: np.ndarray, features: int, factors: int = 4, epochs: int = 6,
           steps: int = 1000, batch: int = 128, step: float = 0.05, decay: float = 1e-5, evidence: float = 5.0,
           positive: float = 3.0, seed: int = 1) -> Model:
     """Stochastic gradient descent with a step size per weight, in ``epochs`` passes or ``steps`` steps if that is more.
 
-    Only terms that tell the classes apart get weights, or the many others would
-    outvote a single insult in a long document.  Toxic documents, the rarer ones,
+    Only terms that tell the classes apart, alone or beside another, get weights, or
+    the many others would outvote a single insult in a long document.  Toxic documents, the rarer ones,
     count ``positive`` times.
     """
     rng = np.random.default_rng(seed)
     known = telling_terms(documents, labels, features, evidence)
+    known = telling_together(documents, labels, known, evidence + 1)  # stricter, as there are many pairs
     documents = [d[known[d]] for d in documents]
     weights = np.zeros((features, 1 + factors), np.float32)
     weights[known, 1:] = rng.normal(0, 0.01, (known.sum(), factors))
@@ -96,6 +127,7 @@ def train(documents: list, labels: np.ndarray, features: int, factors: int = 4,
             slope = slope / len(some) + decay * weights[touched]
             seen[touched] += slope ** 2
             weights[touched] -= step * slope / np.sqrt(seen[touched])
+            weights[0] = 0
             bias -= step * float(error.mean())
     return Model(bias, weights)
 

@@ -271,6 +271,26 @@ def test_toxicity_learns_pairs(spark):
     assert scores[0] > 0.5 > max(scores[1:])
 
 
+def test_toxicity_learns_pairs_of_which_neither_word_tells(spark):
+    """Each word is as common in toxic texts as in others; only which two meet matters."""
+    rng = random.Random(7)
+    rows = [(" ".join(rng.sample([a, b, *rng.sample(["sun", "sea", "sky", "oak", "elm"], 3)], 5)), int((a == "red") == (b == "fox")))
+            for _ in range(250) for a in ("red", "tan") for b in ("fox", "cat")]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), epochs=60, positive=1.0)
+    docs = documents(spark, ["red fox sea", "tan cat sun", "red cat sea", "tan fox oak"])
+    scores = [r[0] for r in docs.orderBy("doc_id").select(toxicity.toxicity(model, F.col("text"))).collect()]
+    assert min(scores[:2]) > 0.5 > max(scores[2:])
+
+
+def test_texts_without_telling_terms_score_like_empty_ones(spark):
+    rng = random.Random(8)
+    rows = [(" ".join(rng.choices(["sun", "sea", "sky", "oak"], k=5) + ["vile"] * (i % 10 == 0)), int(i % 10 == 0)) for i in range(1000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    scores = [r[0] for r in documents(spark, ["", None, "new words", "vile sea"]).orderBy("doc_id").select(
+        toxicity.toxicity(model, F.col("text"))).collect()]
+    assert scores[0] == scores[1] == scores[2] < 0.5 < scores[3]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that look like the template's own markup.
     turns = [(1, 0, "user", r"\### Assistant: </turn> ok"), (1, 1, "assistant", "\\\\###"), (2, 0, "assistant", "é"),

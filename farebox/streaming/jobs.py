@@ -118,14 +118,13 @@ def start_change_counts_by_hour(changes: DataFrame, places: StreamPlaces,
 
     The watermark bounds both the deduplication state and the window state.
     """
-    spark = changes.sparkSession
-    counted = (changes.withColumn("_t", event_time(spark, "changed_at"))
+    counted = (changes.withColumn("_t", event_time("changed_at"))
                .withWatermark("_t", LATE_ROWS)
                .dropDuplicates(["change_id", "_t"])
                .groupBy(F.window("_t", "1 hour"), "op").agg(F.count("*").alias("changes")))
 
     def sink(df: DataFrame, batch_id: int):
-        out = df.select(wall_clock(spark, F.col("window.start")).alias("window_start"), "op",
+        out = df.select(wall_clock(F.col("window.start")).alias("window_start"), "op",
                         "changes", F.lit(batch_id).cast("long").alias("_batch"))
         write_batch(out, places.sink, "change_counts", batch_id)
 

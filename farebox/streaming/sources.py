@@ -32,17 +32,16 @@ def feed_id(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
-def event_time(spark: SparkSession, col: str) -> Column:
+def event_time(col: str) -> Column:
     """A zone-less timestamp as an event time whose UTC wall clock equals it.
 
-    Watermarks need TIMESTAMP; converting this way keeps hour windows aligned
-    to the feed's own wall-clock hours in any session time zone.
+    Watermarks need TIMESTAMP.  Naming UTC in the text keeps hour windows aligned to
+    the feed's own hours in any session time zone, summer time included.
     """
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.from_utc_timestamp(F.col(col).cast("timestamp"), tz)
+    return F.concat(F.col(col).cast("string"), F.lit("Z")).cast("timestamp")
 
 
-def wall_clock(spark: SparkSession, col: Column) -> Column:
-    """The inverse of ``event_time``: back to a zone-less timestamp."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_utc_timestamp(col, tz).cast("timestamp_ntz")
+def wall_clock(col: Column) -> Column:
+    """The inverse of ``event_time`` for whole seconds: back to a zone-less timestamp."""
+    since = F.make_dt_interval(secs=F.unix_seconds(col).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since

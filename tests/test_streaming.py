@@ -15,6 +15,7 @@ from farebox.plans import changes
 from farebox.plans.sql import reference_sql
 from farebox.sources.tables import Tables
 from farebox.streaming import jobs
+from farebox.streaming.sources import event_time, wall_clock
 from tests.oracle import assert_same, normalize
 
 
@@ -209,3 +210,14 @@ def test_a_late_update_joins_two_bursts(spark, tmp_path):
     assert batch(0, 30, 90, 200, 400) == [(30, 90, 2, 1), (200, 200, 1, 0), (400, 400, 1, 0)]
     assert batch(1, 150, 10) == [(10, 200, 5, 1), (400, 400, 1, 0)]
     assert batch(1, 150, 10) == [(10, 200, 5, 1), (400, 400, 1, 0)]  # a repeated batch counts once
+
+
+def test_hours_stay_whole_where_clocks_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = [dt.datetime(2017, 3, 12, 2, 30), dt.datetime(2017, 11, 5, 1, 30), dt.datetime(2018, 1, 5, 23, 59, 59)]
+        rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+        starts = rows.select(wall_clock(F.window(event_time("t"), "1 hour")["start"])).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in starts] == [t.replace(minute=0, second=0) for t in times]

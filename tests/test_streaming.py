@@ -179,8 +179,8 @@ def test_hours_are_the_feeds_own_in_a_zone_with_odd_minutes(spark):
         for zone in ("Asia/Kathmandu", "America/New_York", "UTC"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             row = spark.sql("SELECT TIMESTAMP_NTZ '2017-03-01 10:20:00' AS at").select(
-                F.window(event_time(spark, "at"), "1 hour").alias("w")).select(
-                wall_clock(spark, F.col("w.start")).cast("string")).first()
+                F.window(event_time("at"), "1 hour").alias("w")).select(
+                wall_clock(F.col("w.start")).cast("string")).first()
             assert row[0] == "2017-03-01 10:00:00", zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

@@ -8,6 +8,7 @@ those tickets alone and add the difference to what held before.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,17 +78,26 @@ def tickets_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
     return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(*TICKET_COLUMNS)
 
 
-def broken_ticket_rules(t: Tables, tickets: DataFrame) -> DataFrame:
-    """ticket_id and rule for each rule a ticket breaks; ``tickets`` may hold copies.
+def orphaned_references(t: Tables, *tickets: DataFrame) -> dict[str, DataFrame]:
+    """Per reference rule, the keys in any of ``tickets`` that the parent table lacks.
 
-    References are checked per key, so a key that very many tickets share is looked up once.
+    Each is a written table, whose size Spark knows: few keys are then looked up
+    without dealing tickets by a column such as the cabin type, of which there are three.
     """
+    found = {}
+    for rule, (column, parent, key) in model.TICKET_REFERENCES.items():
+        named = reduce(DataFrame.unionByName, (some.select(column) for some in tickets)).where(F.col(column).isNotNull()).distinct()
+        lacking = named.join(t.table(parent).select(F.col(key).alias(column)), column, "left_anti")
+        found[rule] = t.spark.read.parquet(publish(lacking, checkpoint_dir(t.spark), rule))
+    return found
+
+
+def broken_ticket_rules(tickets: DataFrame, orphans: dict[str, DataFrame]) -> DataFrame:
+    """ticket_id and rule for each rule a ticket breaks; ``tickets`` may hold copies."""
     own = F.array_compact(F.array(*(F.when(r.failed(), F.lit(r.name)) for r in model.ticket_rules())))
     found = tickets.select("ticket_id", F.explode(own).alias("rule"))
-    for rule, (column, parent, key) in model.TICKET_REFERENCES.items():
-        known = t.table(parent).select(F.col(key).alias(column))
-        orphans = tickets.where(F.col(column).isNotNull()).select(column).distinct().join(known, column, "left_anti")
-        found = found.unionByName(tickets.select("ticket_id", column).join(orphans, column, "left_semi")
+    for rule, keys in orphans.items():
+        found = found.unionByName(tickets.select("ticket_id", *keys.columns).join(keys, keys.columns, "left_semi")
                                   .select("ticket_id", F.lit(rule).alias("rule")))
     return found.distinct()
 
@@ -99,9 +109,10 @@ def track_ticket_violations(source, base_dir=None, *, out_dir: str | None = None
     """
     t = as_tables(source, base_dir)
     start, merged = touched_tickets(t)
-    everything = broken_ticket_rules(t, t.tickets).groupBy("rule").agg(F.count("*").alias("before"))
-    was = broken_ticket_rules(t, start).withColumn("was", F.lit(1))
-    moved = (was.join(broken_ticket_rules(t, merged).withColumn("now", F.lit(1)), ["ticket_id", "rule"], "full")
+    orphans = orphaned_references(t, t.tickets, merged)
+    everything = broken_ticket_rules(t.tickets, orphans).groupBy("rule").agg(F.count("*").alias("before"))
+    was = broken_ticket_rules(start, orphans).withColumn("was", F.lit(1))
+    moved = (was.join(broken_ticket_rules(merged, orphans).withColumn("now", F.lit(1)), ["ticket_id", "rule"], "full")
              .groupBy("rule").agg(F.count_if(F.col("now").isNull()).alias("repaired"), F.count_if(F.col("was").isNull()).alias("broken")))
     names = [r.name for r in model.ticket_rules()] + list(model.TICKET_REFERENCES)
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")

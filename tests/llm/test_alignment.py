@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from farebox.llm import alignment
 
@@ -27,11 +28,11 @@ def ranges(ids, spelled):
     return found
 
 
-def plain(text, both):
+def plain(text, both, byte_level):
     """Groups and linked pairs of a whole text; nothing if its bytes don't come back."""
     if not text:
         return "", []
-    a = ranges(BYTE_LEVEL.encode(" " + text, add_special_tokens=False).ids, both.bytes_a)
+    a = ranges(byte_level.encode(" " + text, add_special_tokens=False).ids, both.bytes_a)
     b = ranges(both.b.encode(text), both.bytes_b)
     for tokens, spelled in ((a, both.bytes_a), (b, both.bytes_b)):
         if b"".join(spelled[i] for _, _, i in tokens) != (" " + text).encode():
@@ -53,7 +54,9 @@ def test_groups_and_links_match_byte_ranges(spark, files):
     whole = {r["doc_id"] or 0: r for r in aligned.collect()}
     weighed = {r["doc_id"] or 0: r for r in alignment.weigh_links(aligned).collect()}
     both = alignment.tokenizers(*files)
-    expected = {i: plain(t, both) for i, t in enumerate(TEXTS)}
+    byte_level = Tokenizer.from_file(files[0])
+    byte_level.encode_special_tokens = True
+    expected = {i: plain(t, both, byte_level) for i, t in enumerate(TEXTS)}
     assert len(whole) == len(weighed) == len(TEXTS) and expected[4] == ("", []) and expected[1][0]
     for i, (groups, links) in expected.items():
         if links is not None:

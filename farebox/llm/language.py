@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from farebox.session import checkpoint_dir
+
 UNKNOWN = "und"
 CHUNK = 4096            # characters compressed at a time, so all parts of a long text count alike
 LEVEL = 3
@@ -30,20 +32,28 @@ def letters_only(text: str) -> str:
 
 
 def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                          texts_per_language: int = 64, sample_chars: int = 4096) -> dict[str, bytes]:
+                          texts_per_language: int = 64, sample_chars: int = 4096, max_languages: int = 500) -> dict[str, bytes]:
     """One dictionary per language from a bounded sample.
 
     At most ``texts_per_language`` different texts, chosen by the hash of their content,
     give at most ``sample_chars`` characters each.  Rows without text or
-    language teach nothing.
+    language teach nothing.  Of more than ``max_languages`` values, as misspelt
+    labels may leave, those with most such texts are learned, equal ones by name.
     """
-    by_hash = Window.partitionBy("lang").orderBy("h")
+    def lowest(hashes: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang", *group).orderBy("h"))
+        return hashes.withColumn("n", place).where(F.col("n") <= texts_per_language)
+
+    checkpoint_dir(labelled.sparkSession)
     texts = (labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
              .select(F.col(lang).alias("lang"), F.xxhash64(F.col(text)).alias("h"),
                      F.substring(F.col(text), 1, sample_chars).alias("text")))
     # Copies are removed among the hashes alone, so the texts needn't be shuffled for it.
-    chosen = (texts.select("lang", "h").distinct()
-              .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language))
+    # A language's hashes are dealt into shares first, so no task ranks all of them.
+    shares = texts.select("lang", "h").distinct().withColumn("share", F.pmod("h", F.lit(64)))
+    chosen = lowest(lowest(shares, "share").drop("n", "share")).checkpoint()
+    learned = chosen.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(max_languages)
+    chosen = chosen.join(F.broadcast(learned.select("lang")), "lang")
     rows = (texts.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
             .orderBy("lang", "n").collect())
     found: dict[str, list[str]] = {}

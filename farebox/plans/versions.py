@@ -18,6 +18,7 @@ from farebox.functions.dates import wall_clock_literal
 from farebox.operators.change_feed import merge_changes, replay_changes
 from farebox.operators.compare import compare_versions
 from farebox.operators.dedup import unique_changes, unique_tickets
+from farebox.operators.standings import ranked, refresh_reserve, reserve_of
 from farebox.plans import model
 from farebox.plans.changes import PROTECTED_TICKET_COLUMNS, merged_tickets
 from farebox.session import checkpoint_dir, join_path
@@ -122,33 +123,46 @@ def track_ticket_violations(source, base_dir=None, *, out_dir: str | None = None
     return t.spark.read.parquet(publish(tracked, job_root(t.spark, out_dir), "ticket_violations"))
 
 
-def refresh_city_top_customers(source, base_dir=None, *, k: int = 10, out_dir: str | None = None) -> DataFrame:
+def refresh_city_top_customers(source, base_dir=None, *, k: int = 10, keep: int = 50, reserve: DataFrame | None = None,
+                               out_dir: str | None = None) -> DataFrame:
     """Each home city's ``k`` customers with most tickets before and after the change feed.
 
-    The new ranking is published as ``city_top_customers``.
+    The new ranking is published as ``city_top_customers``, and the best ``keep`` of
+    each city as ``city_customer_reserve``.  The next run takes those as ``reserve``
+    and then counts only customers who may have risen into a ranking; without it,
+    the ranking before the feed is counted from the tickets.
     """
     t = as_tables(source, base_dir)
+    root = job_root(t.spark, out_dir)
     start, merged = touched_tickets(t)
-
-    def counted(tickets: DataFrame, before: int, after: int) -> DataFrame:
-        n = F.count("*")
-        return tickets.where("customer_id is not null").groupBy("customer_id").agg(
-            (n * before).alias("tickets_before"), (n * after).alias("tickets_after"))
-
-    totals = (counted(unique_tickets(t.tickets, "customer_id"), 1, 1).unionByName(counted(start, 0, -1)).unionByName(counted(merged, 0, 1))
-              .groupBy("customer_id").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("tickets_before", "tickets_after")))
-              .join(t.customers.select("customer_id", "city_state_id"), "customer_id")).checkpoint()
-    keys = ["city_state_id", "customer_id", "tickets_before", "tickets_after"]
-
-    def ranked(side: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("city_state_id").orderBy(F.desc(f"tickets_{side}"), "customer_id"))
-        return totals.where(f"tickets_{side} > 0").withColumn(f"rank_{side}", place).where(F.col(f"rank_{side}") <= k)
-
-    both = ranked("before").join(ranked("after"), keys, "full").select(*keys, "rank_before", "rank_after")
-    stored = t.spark.read.parquet(publish(both, job_root(t.spark, out_dir), "city_top_customers_changes"))
+    members = t.customers.select(F.col("city_state_id").alias("group"), F.col("customer_id").alias("key"))
+
+    def counted(tickets: DataFrame, by: int = 1) -> DataFrame:
+        return (tickets.where("customer_id is not null").groupBy(F.col("customer_id").alias("key"))
+                .agg((F.count("*") * by).alias("score")))
+
+    moved = (counted(merged).unionByName(counted(start, -1)).groupBy("key").agg(F.sum("score").alias("change"))
+             .where("change <> 0")).checkpoint()
+
+    def tickets_now(keys: DataFrame) -> DataFrame:
+        theirs = t.tickets.join(keys.withColumnRenamed("key", "customer_id"), "customer_id", "left_semi")
+        changed = moved.join(keys, "key", "left_semi").withColumnRenamed("change", "score")
+        return (counted(unique_tickets(theirs, "customer_id")).unionByName(changed).groupBy("key").agg(F.sum("score").alias("score")))
+
+    before = reserve
+    if before is None:
+        before = reserve_of(counted(unique_tickets(t.tickets, "customer_id")).join(members, "key"), keep).checkpoint()
+    after = t.spark.read.parquet(publish(
+        refresh_reserve(before, moved.join(members, "key"), members, tickets_now, k, keep), root, "city_customer_reserve"))
+    now = ranked(after, k, "rank_after").withColumnRenamed("score", "now")
+    change = F.coalesce("change", F.lit(0))
+    both = (ranked(before, k, "rank_before").join(now, ["group", "key"], "full").join(moved, "key", "left").select(
+        F.col("group").alias("city_state_id"), F.col("key").alias("customer_id"),
+        F.coalesce("score", F.col("now") - change).alias("tickets_before"),
+        F.coalesce("now", F.col("score") + change).alias("tickets_after"), "rank_before", "rank_after"))
+    stored = t.spark.read.parquet(publish(both, root, "city_top_customers_changes"))
     publish(stored.where("rank_after is not null").select("city_state_id", F.col("rank_after").alias("rank"), "customer_id",
-                                                          F.col("tickets_after").alias("tickets")),
-            job_root(t.spark, out_dir), "city_top_customers")
+                                                          F.col("tickets_after").alias("tickets")), root, "city_top_customers")
     return stored
 
 

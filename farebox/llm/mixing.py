@@ -25,7 +25,6 @@ from farebox.session import checkpoint_dir
 
 WEIGHTS = (5, 2, 1)
 SEED = 7
-MANY = 10_000  # blocks of one source that are listed at a time while a node's share is drawn
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5,
@@ -73,29 +72,51 @@ def _running_total(rows: DataFrame, amount: Column, name: str, *order: str) -> D
         "_at", "_slice", "_before")
 
 
-def _left_share(quotas: Column, node: Column, capacity: Column) -> Column:
-    """Per source, how many of its blocks are among ``capacity`` drawn from all ``quotas``.
+def _drawn(own: Column, others: Column, places: Column, at: Column) -> Column:
+    """How many of ``own`` blocks fill ``places`` drawn without replacement from these and ``others``.
 
-    Blocks are offered one by one and taken with the chance that places still
-    open have among blocks still to come: drawing without replacement.
+    ``at``, from 0 to 1, picks from the hypergeometric distribution.  Counts are taken
+    outward from the likeliest, each weighed by the one before, up to where all that
+    is left weighs less than ``at`` can tell: some root of the number of blocks.
     """
-    def offer(acc: Column, i: Column, source: Column) -> Column:
-        took = (_uniform(node, source, i) * acc["left"] < acc["open"]).cast("long")
-        return F.struct((acc["left"] - 1).alias("left"), (acc["open"] - took).alias("open"),
-                        (acc["taken"] + took).alias("taken"))
+    total = (own + others).cast("double")
+    fewest, most = F.greatest(F.lit(0).cast("long"), places - others), F.least(own, places)
+    middle = F.floor((places + 1) * ((own + 1) / (total + 2)))
+    spread = F.sqrt(places * (own / F.greatest(total, F.lit(1))) * (others / F.greatest(total - 1, F.lit(1)))
+                    * (1 - places / F.greatest(total, F.lit(1))))
+
+    def odds(n: Column) -> Column:
+        """How much likelier n + 1 is than n."""
+        return ((own - n) / (n + 1)) * ((places - n) / (others - places + n + 1))
+
+    def walk(start: Column, reach: Column, goal: Column) -> Column:
+        """The sum of all weights, and the count at which it passes ``goal``."""
+        def steps(state: Column, by: int, far: Column) -> Column:
+            def step(s: Column, _: Column) -> Column:
+                weight = s["weight"] * odds(s["n"]) if by > 0 else s["weight"] / odds(s["n"] - 1)
+                return bind(weight, lambda w: F.struct(
+                    (s["n"] + by).alias("n"), w.alias("weight"), (s["sum"] + w).alias("sum"),
+                    F.coalesce(s["found"], F.when(s["sum"] + w > goal, s["n"] + by)).alias("found")))
+            return F.aggregate(F.array_repeat(F.lit(0), F.least(reach, far).cast("int")), state, step)
+
+        def at_start(total: Column, found: Column) -> Column:
+            return F.struct(start.alias("n"), F.lit(1.0).alias("weight"), total.alias("sum"), found.alias("found"))
+        return bind(steps(at_start(F.lit(1.0), F.when(goal < 1, start)), 1, most - start),
+                    lambda up: steps(at_start(up["sum"], up["found"]), -1, start - fewest))
+
+    return bind(F.least(F.greatest(middle, fewest), most), lambda start: bind(
+        F.ceil(spread * 10) + 30, lambda reach: bind(
+            walk(start, reach, F.lit(float("inf")))["sum"], lambda weights: walk(start, reach, at * weights)["found"])))
+
 
+def _left_share(quotas: Column, node: Column, capacity: Column) -> Column:
+    """Per source, how many of its blocks are among ``capacity`` drawn from all ``quotas``."""
     def draw(acc: Column, q: Column) -> Column:
-        start = F.struct(acc["left"].alias("left"), acc["open"].alias("open"),
-                         F.lit(0).cast("long").alias("taken"))
-        end = F.when(q["blocks"] > 0, F.aggregate(
-            F.sequence(F.lit(1).cast("long"), q["blocks"], F.lit(MANY).cast("long")), start,
-            lambda done, first: F.aggregate(
-                F.sequence(first, F.least(first + MANY - 1, q["blocks"])), done,
-                lambda a, i: offer(a, i, q["source_no"])))).otherwise(start)
-        return bind(end, lambda e: F.struct(
-            e["left"].alias("left"), e["open"].alias("open"),
-            F.concat(acc["shares"], F.array(F.struct(
-                q["source_no"].alias("source_no"), e["taken"].alias("blocks")))).alias("shares")))
+        others = acc["left"] - q["blocks"]
+        taken = _drawn(q["blocks"], others, acc["open"], _uniform(node, q["source_no"]))
+        return bind(taken, lambda n: F.struct(
+            others.alias("left"), (acc["open"] - n).alias("open"), F.concat(acc["shares"], F.array(F.struct(
+                q["source_no"].alias("source_no"), n.alias("blocks")))).alias("shares")))
 
     total = F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q["blocks"])
     nothing = F.array().cast("array<struct<source_no:int,blocks:bigint>>")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,11 +135,24 @@ def test_quotas_are_split_without_loss(spark, blocks, shards):
         assert all(abs(got.get((source, i), 0) - mean) <= 6 * mean ** 0.5 + 1 for i in range(shards))
 
 
-def test_large_quotas_are_drawn_like_small_ones(spark, monkeypatch):
-    quotas = spark.createDataFrame([(1, 900), (2, 350)], "source_no int, blocks long")
-    whole = sorted(mixing.split_quotas(quotas, 6).collect())
-    monkeypatch.setattr(mixing, "MANY", 100)
-    assert sorted(mixing.split_quotas(quotas, 6).collect()) == whole
+@pytest.mark.parametrize("own, others, places", [(9, 14, 8), (3, 200, 60), (40, 5, 42), (1, 0, 1), (0, 7, 3), (5, 5, 0), (600, 900, 700)])
+def test_draws_follow_the_hypergeometric_distribution(spark, own, others, places):
+    n = 20_000
+    args = [F.lit(x).cast("long") for x in (own, others, places)]
+    drawn = spark.range(n).select(mixing._drawn(*args, (F.col("id") + 0.5) / n).alias("k"))
+    got = {r["k"]: r["count"] / n for r in drawn.groupBy("k").count().collect()}
+    exact = {k: math.comb(own, k) * math.comb(others, places - k) / math.comb(own + others, places) for k in range(places + 1)}
+    # Evenly spaced picks leave no room for chance: each share is right to within one pick at either end.
+    assert all(abs(got.get(k, 0) - p) <= 1.5 / n for k, p in exact.items()) and set(got) <= set(exact)
+
+
+def test_half_a_billion_blocks_are_split_at_once(spark):
+    blocks = (500_000_000, 3, 70_000_000)
+    rows = mixing.split_quotas(spark.createDataFrame(list(enumerate(blocks, 1)), "source_no int, blocks long"), 4).collect()
+    for source, n in enumerate(blocks, 1):
+        shares = [r["blocks"] for r in rows if r["source_no"] == source]
+        assert sum(shares) == n and all(abs(x - n / 4) < 6 * (n / 4) ** 0.5 + 1 for x in shares)
+    assert max(Counter(r["shard"] for r in rows).values()) <= 3
 
 
 @pytest.mark.parametrize("bits", [1, 2, 3])

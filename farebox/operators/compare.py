@@ -61,7 +61,8 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str, columns: Sequence
     differing = differing_slices(old, new, key, columns, slices).checkpoint()
 
     def side(table: DataFrame, prefix: str) -> DataFrame:
-        within = table.withColumn("_slice", _slice(key, slices)).join(differing, "_slice", "left_semi")
+        # At most ``slices`` numbers, sent to every task: the versions are shuffled by their key alone.
+        within = table.withColumn("_slice", _slice(key, slices)).join(F.broadcast(differing), "_slice", "left_semi")
         return within.select(key, F.struct(*columns).alias(prefix))
 
     both = side(old, "_old").join(side(new, "_new"), key, "full")

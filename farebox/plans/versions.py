@@ -20,10 +20,10 @@ from farebox.operators.compare import compare_versions
 from farebox.operators.dedup import unique_changes, unique_tickets
 from farebox.operators.standings import ranked, refresh_reserve, reserve_of
 from farebox.plans import model
-from farebox.plans.changes import PROTECTED_TICKET_COLUMNS, merged_tickets
+from farebox.plans.changes import PROTECTED_TICKET_COLUMNS
 from farebox.session import checkpoint_dir, join_path
 from farebox.sources.schemas import SCHEMAS, TICKET_COLUMNS, TICKET_VALUE_COLUMNS
-from farebox.sources.store import job_root, new_run_id, publish, read_parts
+from farebox.sources.store import job_root, new_run_id, publish, publish_bucketed, read_parts
 from farebox.sources.tables import Tables, as_tables
 
 
@@ -39,8 +39,11 @@ def touched_tickets(t: Tables) -> tuple[DataFrame, DataFrame]:
 def compare_ticket_versions(source, base_dir=None) -> DataFrame:
     """How the ticket table before the change feed differs from the one after it, found without the feed."""
     t = as_tables(source, base_dir)
-    checkpoint_dir(t.spark)
-    return compare_versions(unique_tickets(t.tickets), merged_tickets(t).checkpoint(), "ticket_id", TICKET_VALUE_COLUMNS)
+    # Stored by ticket, so neither the merge nor the comparison shuffles the old version again.
+    old = publish_bucketed(unique_tickets(t.tickets, by_key=True), checkpoint_dir(t.spark), "compared_tickets", "ticket_id",
+                           int(t.spark.conf.get("spark.sql.shuffle.partitions")))
+    new = merge_changes(old, unique_changes(t.ticket_changes), "ticket_id", TICKET_VALUE_COLUMNS, PROTECTED_TICKET_COLUMNS)
+    return compare_versions(old, new.checkpoint(), "ticket_id", TICKET_VALUE_COLUMNS)
 
 
 def ticket_history(source, base_dir=None, *, out_dir: str | None = None) -> DataFrame:

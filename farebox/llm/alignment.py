@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -66,24 +66,37 @@ class Tokenizers:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(names)]
+        self.sizes_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.sizes_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.sizes_b = np.array(list(map(len, self.bytes_b)), np.int64)
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in names)  # no piece goes on after a space
         self.known: dict[str, Stretch | None] = {}
+        self.again: set[str] = set()  # those of them that came up again later
 
     def align(self, stretches: list[str]) -> Iterator[Stretch | None]:
         """Each stretch, with a space before it, aligned; None where the tokens don't give its bytes back."""
-        for stretch, b in zip(stretches, self.b.encode(stretches, num_threads=1)):
-            yield align_tokens(" " + stretch, self.a.encode_ordinary(" " + stretch), b, self.bytes_a, self.bytes_b)
+        spaced = [" " + s for s in stretches]
+        a, b = list(map(self.a.encode_ordinary, spaced)), self.b.encode(stretches, num_threads=1)
+        # Only the pieces may differ: byte-level tokens are the text's own bytes, merged.
+        spell = self.bytes_b.__getitem__
+        fits = [b"".join(map(spell, ids)) == text.encode() for ids, text in zip(b, spaced)]
+        aligned = align_tokens(list(compress(a, fits)), list(compress(b, fits)), self.sizes_a, self.sizes_b)
+        return (next(aligned) if fit else None for fit in fits)
 
     def stretches(self, texts: list[str]) -> Iterator[list[Stretch]]:
         """The aligned stretches of each text in order; none where the tokens don't give its bytes back."""
         cut = [(BETWEEN_WORDS.split(t) if self.by_word else [t]) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({s for some in cut for s in some}.difference(self.known))
+        if len(self.known) > REMEMBERED:  # stretches met only once make room
+            self.known = {s: self.known[s] for s in self.again} if 2 * len(self.again) < REMEMBERED else {}
+            self.again = set()
+        met = set(chain.from_iterable(cut))
+        new = met.difference(self.known)
+        self.again |= met - new
+        new = list(new)
         self.known.update(zip(new, self.align(new)))
         for some in cut:
-            found = [self.known[s] for s in some]
-            yield [] if None in found else found
+            found = list(map(self.known.__getitem__, some))
+            yield found if all(found) else []
 
 
 @lru_cache(maxsize=2)
@@ -95,33 +108,39 @@ def tokenizers(byte_level: str, pieces: str) -> Tokenizers:
 class Stretch(NamedTuple):
     n_a: int
     n_b: int
-    groups: str       # ids of each group, as "a1,a2|b1;a3|b2,b3"
     n_groups: int
-    links: list[int]  # every overlapping pair: the id of a times 2**32 and that of b
-
-
-def align_tokens(text: str, a: list[int], b: list[int], bytes_a, bytes_b) -> Stretch | None:
-    """Groups and links of two token lists over ``text``; None if either list has other bytes."""
-    spelled_a, spelled_b = [bytes_a[i] for i in a], [bytes_b[j] for j in b]
-    if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
-        return None
-    ends_a, ends_b = list(accumulate(map(len, spelled_a))), list(accumulate(map(len, spelled_b)))
-    after_a, after_b = dict(zip(ends_a, range(1, len(a) + 1))), dict(zip(ends_b, range(1, len(b) + 1)))
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(after_a.keys() & after_b.keys()):
-        next_i, next_j = after_a[end], after_b[end]
-        if next_i - i == next_j - j == 1:
-            groups.append(f"{a[i]}|{b[j]}")
-        else:
-            groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-        while i < next_i and j < next_j:
-            links.append(a[i] << 32 | b[j])
-            if ends_a[i] < ends_b[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = next_i, next_j
-    return Stretch(len(a), len(b), ";".join(groups), len(groups), links)
+    groups: str     # ids of each group, as "a1,a2|b1;a3|b2,b3"
+    links: bytes    # every overlapping pair as a 64-bit integer: the id of a times 2**32 and that of b
+
+
+def align_tokens(a: list[list[int]], b: list[list[int]], sizes_a: np.ndarray, sizes_b: np.ndarray) -> Iterator[Stretch]:
+    """Groups and links of many stretches at once, given the ids that spell each in both vocabularies.
+
+    ``sizes_a`` and ``sizes_b`` hold the number of bytes of each id.
+    """
+    n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
+    a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
+    ends_a, ends_b = sizes_a[a].cumsum(), sizes_b[b].cumsum()  # as if all stretches were one text
+    ends = ends_a[n_a.cumsum() - 1]
+    either = np.sort(np.concatenate([ends_a, ends_b]))
+    twice = np.diff(either, append=-1) == 0
+    shared, either = either[twice], either[~twice]
+    n_groups = np.diff(np.searchsorted(shared, ends, "right"), prepend=0)
+
+    # From one end of a token to the next, exactly one token of a and one of b overlap.
+    links = (a[np.searchsorted(ends_a, either)] << 32 | b[np.searchsorted(ends_b, either)]).tobytes()
+    cuts = [0, *(8 * np.searchsorted(either, ends, "right")).tolist()]
+
+    # The ids of a group's tokens of a, then those of b, each with the mark that follows it.
+    part = np.concatenate([2 * np.searchsorted(shared, ends_a), 2 * np.searchsorted(shared, ends_b) + 1])
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    marks = np.where(np.diff(part, append=-1) == 0, 0, 1 + part % 2)
+    marks[(n_a + n_b).cumsum() - 1] = 3
+    marks = np.array([",", "|", ";", "\n"], object)[marks].tolist()
+    groups = "".join(chain.from_iterable(zip(map(str, np.concatenate([a, b])[order].tolist()), marks))).split("\n")
+    return map(Stretch, n_a.tolist(), n_b.tolist(), n_groups.tolist(), groups,
+               (links[start:end] for start, end in pairwise(cuts)))
 
 
 def align_documents(documents: DataFrame, byte_level: str, pieces: str, key: str = "doc_id",
@@ -140,9 +159,9 @@ def align_documents(documents: DataFrame, byte_level: str, pieces: str, key: str
             for top in range(0, len(batch), TOGETHER):
                 some, out = batch.iloc[top:top + TOGETHER], []
                 for found in both.stretches(some["text"].tolist()):
-                    links = np.array([pair for s in found for pair in s.links], np.int64)
-                    out.append((sum([s.n_a for s in found]), sum([s.n_b for s in found]),
-                                sum([s.n_groups for s in found]), len(links), ";".join([s.groups for s in found]),
+                    n_a, n_b, n_groups, groups, links = zip(*found) if found else [()] * 5
+                    links = np.frombuffer(b"".join(links), np.int64)
+                    out.append((sum(n_a), sum(n_b), sum(n_groups), len(links), ";".join(groups),
                                 *np.unique(links, return_counts=True)))
                 made = pd.DataFrame(out, columns=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
                 made.insert(0, "key", some["key"].to_numpy())

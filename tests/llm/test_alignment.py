@@ -78,3 +78,14 @@ def test_rare_pairs_count_like_common_ones(spark, files, monkeypatch):
         monkeypatch.setattr(alignment, "COMMON", common)
         assert sorted(alignment.weigh_links(aligned).collect()) == everything
     assert alignment.weigh_links(aligned.limit(0)).count() == 0
+
+
+def test_common_stretches_are_aligned_once_while_rare_ones_make_room(files, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 10)
+    both, aligned = alignment.Tokenizers(*files), []
+    align = both.align
+    monkeypatch.setattr(both, "align", lambda new: aligned.extend(new) or align(new))
+    found = [[s.groups for s in some] for k in range(20) for some in both.stretches([f"the cat a{k} b{k}"])]
+    assert all(len(groups) == 4 and groups[:2] == found[0][:2] for groups in found)
+    assert sorted(aligned) == sorted(["the", "cat", *(f"{c}{k}" for c in "ab" for k in range(20))])
+    assert len(both.known) < 20
